@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from docketflow import params
 from docketflow.operators import cases as cases_op
 from docketflow.operators import feed as feed_op
+from docketflow.operators import index as index_op
+from docketflow.operators import search as search_op
 from docketflow.sources import tables
 
 
@@ -87,3 +89,48 @@ def all_days_case_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return cases.select(tables.feed_file_date(F.col("feed_file")).alias("file_date"),
                         "id", "defendant", "date", "time", "room",
                         F.col("n_citations").cast("int"), "payable", "first_line_no")
+
+
+# ---------------------------------------------------------------- search and lookup
+
+def _first_citation_id(cases: DataFrame) -> str:
+    """A sample citation id for lookups: the first kept id of the earliest case."""
+    row = (cases.orderBy("first_line_no").select(F.get(F.col("citations.id"), 0).alias("c"))
+           .first())
+    return row["c"] if row else ""
+
+
+def citation_index(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return index_op.citation_index(_file_cases(spark, root, feed_file)).select(
+        "citation_id", "case_id", "first_line_no", "n_cases")
+
+
+def citation_lookup(spark: SparkSession, root: str, citation: str | None = None,
+                    feed_file: str | None = None) -> DataFrame:
+    cases = _file_cases(spark, root, feed_file)
+    wanted = citation if citation is not None else _first_citation_id(cases).lower()
+    return (cases_op.flag_payable(index_op.lookup_cases(cases, wanted))
+            .select("id", "defendant", "date", "time", "room", "payable", "first_line_no"))
+
+
+def citation_resolution(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    stats = index_op.citation_stats(_file_cases(spark, root, feed_file))
+    return (index_op.resolve_citations(tables.queued(spark, root), stats)
+            .select("queued_id", "n_matches", "first_case_id"))
+
+
+def case_search_batch(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return search_op.search_batch(tables.searches(spark, root), snapshot_cases(spark, root, as_of))
+
+
+def case_search(spark: SparkSession, root: str, q: str = "kalo",
+                feed_file: str | None = None) -> DataFrame:
+    return search_op.search_one(_file_cases(spark, root, feed_file), q)
+
+
+def search_match_counts(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return search_op.match_counts(tables.searches(spark, root), _file_cases(spark, root, feed_file))
+
+
+def search_zero_hits(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return search_op.zero_hits(tables.searches(spark, root), _file_cases(spark, root, feed_file))
