@@ -9,15 +9,21 @@ and ``as_of`` at noon UTC the day after it.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow import params
+from docketflow.functions import json as json_fn
 from docketflow.operators import cases as cases_op
 from docketflow.operators import feed as feed_op
 from docketflow.operators import index as index_op
+from docketflow.operators import present as present_op
+from docketflow.operators import privacy as privacy_op
 from docketflow.operators import search as search_op
+from docketflow.session import work_root
 from docketflow.sources import tables
 
 
@@ -134,3 +140,70 @@ def search_match_counts(spark: SparkSession, root: str, feed_file: str | None =
 
 def search_zero_hits(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
     return search_op.zero_hits(tables.searches(spark, root), _file_cases(spark, root, feed_file))
+
+
+# ---------------------------------------------------------------- presentation and JSON
+
+def defendant_display_names(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return present_op.display_names(_file_cases(spark, root, feed_file))
+
+
+def readable_hearing_dates(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return present_op.readable_dates(_file_cases(spark, root, feed_file))
+
+
+def case_json_export(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return present_op.cases_json(_file_cases(spark, root, feed_file))
+
+
+def case_json_import(spark: SparkSession, root: str, feed_file: str | None = None,
+                     folder: str | None = None) -> DataFrame:
+    """Write the export as JSON lines, then read the documents back."""
+    target = folder or f"{work_root(spark)}/case_json/{uuid.uuid4().hex}"
+    present_op.write_cases_json(_file_cases(spark, root, feed_file), target)
+    return present_op.read_cases_json(spark.read.text(target))
+
+
+def citation_ids_from_json(spark: SparkSession, root: str) -> DataFrame:
+    return tables.reminders(spark, root).select(
+        "reminder_id",
+        json_fn.pluck_json_array(F.col("original_case"), "citations", "id").alias("citation_ids"))
+
+
+# ---------------------------------------------------------------- phone protection
+
+# Passphrase of the sample request tables; set ``docketflow.phone.passphrase``
+# on the session to use another.
+SAMPLE_PASSPHRASE = "sample-phone-key"
+PASSPHRASE_CONF = "docketflow.phone.passphrase"
+
+
+def _passphrase(spark: SparkSession, given: str | None) -> str:
+    return given or spark.conf.get(PASSPHRASE_CONF, None) or SAMPLE_PASSPHRASE
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return privacy_op.request_phones(tables.reminders(spark, root), tables.queued(spark, root))
+
+
+def phone_decrypt(spark: SparkSession, root: str, passphrase: str | None = None) -> DataFrame:
+    key = _passphrase(spark, passphrase)
+    return (privacy_op.decrypt_phones(_requests(spark, root), key, spark)
+            .select("source", "id", F.col("plain").alias("phone")))
+
+
+def phone_encrypt(spark: SparkSession, root: str, passphrase: str | None = None) -> DataFrame:
+    key = _passphrase(spark, passphrase)
+    return privacy_op.encrypt_message_phones(tables.messages(spark, root), key, spark)
+
+
+def undecryptable_phones(spark: SparkSession, root: str, passphrase: str | None = None) -> DataFrame:
+    return privacy_op.undecryptable(_requests(spark, root), _passphrase(spark, passphrase), spark)
+
+
+def phone_key_rotation(spark: SparkSession, root: str, old_passphrase: str | None = None,
+                       new_key: bytes | None = None) -> DataFrame:
+    """Rows re-encrypted under ``new_key`` (a fresh random key when none is given)."""
+    rotated, _ = privacy_op.rotate_phones(_requests(spark, root), _passphrase(spark, old_passphrase),
+                                          new_key or os.urandom(32), spark)
+    return rotated.select("source", "id", "new_phone")
