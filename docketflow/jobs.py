@@ -23,6 +23,9 @@ from docketflow.operators import index as index_op
 from docketflow.operators import present as present_op
 from docketflow.operators import privacy as privacy_op
 from docketflow.operators import search as search_op
+from docketflow.operators import sweeps as sweeps_op
+from docketflow.plans import outbox as outbox_plan
+from docketflow.plans import sweeps as sweep_plan
 from docketflow.session import work_root
 from docketflow.sources import tables
 
@@ -207,3 +210,89 @@ def phone_key_rotation(spark: SparkSession, root: str, old_passphrase: str | Non
     rotated, _ = privacy_op.rotate_phones(_requests(spark, root), _passphrase(spark, old_passphrase),
                                           new_key or os.urandom(32), spark)
     return rotated.select("source", "id", "new_phone")
+
+
+# ---------------------------------------------------------------- sweeps
+
+def _as_of(spark: SparkSession, root: str, as_of: dt.datetime | None) -> dt.datetime:
+    return as_of or params.default_as_of(tables.feed_lines(spark, root))
+
+
+def pending_reminders(spark: SparkSession, root: str) -> DataFrame:
+    return sweeps_op.pending(tables.reminders(spark, root)).select(
+        "reminder_id", "created_at", "case_id", "phone")
+
+
+def reminders_due(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    when = _as_of(spark, root, as_of)
+    return (sweeps_op.reminders_due(tables.reminders(spark, root), snapshot_cases(spark, root, when),
+                                    when)
+            .select("reminder_id", "case_id", "date", "time", "room"))
+
+
+def reminder_sweep(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    when = _as_of(spark, root, as_of)
+    return sweeps_op.reminder_notices(tables.reminders(spark, root),
+                                      snapshot_cases(spark, root, when),
+                                      tables.reply_templates(spark, root), when)
+
+
+def _watches(spark: SparkSession, root: str, as_of: dt.datetime | None, max_days: int):
+    when = _as_of(spark, root, as_of)
+    return sweeps_op.classify_watches(tables.queued(spark, root), snapshot_cases(spark, root, when),
+                                      when, max_days)
+
+
+def queue_found(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return (_watches(spark, root, as_of, sweeps_op.MAX_WAIT_DAYS)
+            .filter(F.col("n_matches") >= 1)
+            .select("queued_id", "citation_id", "n_matches", "case_id"))
+
+
+def queue_unmatched(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                    max_days: int = sweeps_op.MAX_WAIT_DAYS) -> DataFrame:
+    return (_watches(spark, root, as_of, max_days)
+            .filter(F.col("n_matches") == 0)
+            .select("queued_id", "citation_id", "days_waiting", "status"))
+
+
+def queue_sweep(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    when = _as_of(spark, root, as_of)
+    return (sweeps_op.queue_notices(tables.queued(spark, root), snapshot_cases(spark, root, when),
+                                    tables.reply_templates(spark, root), when)
+            .select("queued_id", "status", "n_matches", "case_id", "days_waiting", "phone", "body"))
+
+
+def queue_backlog_by_age(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return (_watches(spark, root, as_of, sweeps_op.MAX_WAIT_DAYS)
+            .groupBy("days_waiting", "status").agg(F.count(F.lit(1)).alias("n")))
+
+
+def outbox_append(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                  outbox_root: str | None = None) -> DataFrame:
+    """Run both sweeps into an outbox folder (a fresh one unless given) and
+    return the outbox content."""
+    when = _as_of(spark, root, as_of)
+    target = outbox_root or f"{work_root(spark)}/outbox/{uuid.uuid4().hex}"
+    sweep_plan.run_daily_sweeps(spark, tables.reminders(spark, root), tables.queued(spark, root),
+                                snapshot_cases(spark, root, when),
+                                tables.reply_templates(spark, root), when, target)
+    return outbox_plan.read_outbox(spark, target)
+
+
+def request_sent_marking(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                         outbox_root: str | None = None) -> DataFrame:
+    outbox = outbox_append(spark, root, as_of, outbox_root)
+    requests = privacy_op.request_phones(tables.reminders(spark, root), tables.queued(spark, root))
+    return sweeps_op.sent_state(requests, outbox)
+
+
+def reminder_sweep_backfill(spark: SparkSession, root: str, first_day: dt.date | None = None,
+                            last_day: dt.date | None = None) -> DataFrame:
+    """Defaults to every day that has a snapshot: the day after each file."""
+    lines = tables.feed_lines(spark, root)
+    first = first_day or tables.earliest_feed_date(lines) + dt.timedelta(days=1)
+    last = last_day or tables.latest_feed_date(lines) + dt.timedelta(days=1)
+    snapshots = cases_op.cases_from_lines(lines).withColumn(
+        "file_date", tables.feed_file_date(F.col("feed_file")))
+    return sweeps_op.backfill_notices(tables.reminders(spark, root), snapshots, first, last)
