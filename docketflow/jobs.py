@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from docketflow import params
 from docketflow.functions import json as json_fn
 from docketflow.operators import cases as cases_op
+from docketflow.operators import dialog as dialog_op
 from docketflow.operators import feed as feed_op
 from docketflow.operators import index as index_op
+from docketflow.operators import messages as messages_op
 from docketflow.operators import present as present_op
 from docketflow.operators import privacy as privacy_op
 from docketflow.operators import search as search_op
 from docketflow.operators import sweeps as sweeps_op
 from docketflow.plans import outbox as outbox_plan
+from docketflow.plans import requests as requests_plan
 from docketflow.plans import sweeps as sweep_plan
 from docketflow.session import work_root
 from docketflow.sources import tables
@@ -296,3 +299,72 @@ def reminder_sweep_backfill(spark: SparkSession, root: str, first_day: dt.date |
     snapshots = cases_op.cases_from_lines(lines).withColumn(
         "file_date", tables.feed_file_date(F.col("feed_file")))
     return sweeps_op.backfill_notices(tables.reminders(spark, root), snapshots, first, last)
+
+
+# ---------------------------------------------------------------- dialog and messages
+
+def _classified(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    stats = index_op.citation_stats(_file_cases(spark, root, feed_file))
+    return dialog_op.classify(dialog_op.dedup_messages(tables.messages(spark, root)), stats)
+
+
+def message_classes(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return _classified(spark, root, feed_file).select("msg_id", "phone", "ts", "class",
+                                                      "n_matches", "case_id")
+
+
+REPLY_COLUMNS = ["msg_id", "phone", "ts", "reply_kind", "reminder_case_id", "watch_citation_id"]
+
+
+def sms_dialog_replay(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return dialog_op.replay(_classified(spark, root, feed_file)).select(*REPLY_COLUMNS)
+
+
+def message_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return dialog_op.dedup_messages(tables.messages(spark, root)).select(
+        "msg_id", "ts", "received_at", "phone", "body", "n_copies")
+
+
+def late_messages(spark: SparkSession, root: str, threshold_seconds: int = 3600) -> DataFrame:
+    return messages_op.late_messages(tables.messages(spark, root), threshold_seconds)
+
+
+def sender_activity(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return messages_op.sender_activity(tables.messages(spark, root),
+                                       sms_dialog_replay(spark, root, feed_file))
+
+
+def dialog_funnel_daily(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return messages_op.funnel_daily(sms_dialog_replay(spark, root, feed_file))
+
+
+def unknown_citation_requests(spark: SparkSession, root: str,
+                              feed_file: str | None = None) -> DataFrame:
+    return messages_op.unknown_citations(_classified(spark, root, feed_file))
+
+
+def notice_render(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    replies = dialog_op.replay(_classified(spark, root, feed_file))
+    return requests_plan.render_replies(replies, _file_cases(spark, root, feed_file),
+                                        tables.reply_templates(spark, root))
+
+
+def reminder_requests_append(spark: SparkSession, root: str, feed_file: str | None = None,
+                             passphrase: str | None = None, target: str | None = None) -> DataFrame:
+    """Append the reminders the replayed dialog accepts to a reminders folder
+    (a fresh one unless given) and return the rows added."""
+    cases = _file_cases(spark, root, feed_file)
+    replies = dialog_op.replay(_classified(spark, root, feed_file))
+    rows = requests_plan.new_reminder_rows(spark, replies, cases, _passphrase(spark, passphrase))
+    folder = target or f"{work_root(spark)}/reminders/{uuid.uuid4().hex}"
+    return requests_plan.append_requests(spark, rows, folder, tables.reminders(spark, root),
+                                         "reminder_id")
+
+
+def queue_requests_append(spark: SparkSession, root: str, feed_file: str | None = None,
+                          passphrase: str | None = None, target: str | None = None) -> DataFrame:
+    replies = dialog_op.replay(_classified(spark, root, feed_file))
+    rows = requests_plan.new_queue_rows(spark, replies, _passphrase(spark, passphrase))
+    folder = target or f"{work_root(spark)}/queued/{uuid.uuid4().hex}"
+    return requests_plan.append_requests(spark, rows, folder, tables.queued(spark, root),
+                                         "queued_id")
