@@ -31,6 +31,8 @@ from docketflow.plans import requests as requests_plan
 from docketflow.plans import sweeps as sweep_plan
 from docketflow.session import work_root
 from docketflow.sources import tables
+from docketflow.streaming import dialog as stream_dialog
+from docketflow.streaming import messages as stream_msgs
 
 
 def _lines_of(spark: SparkSession, root: str, feed_file: str | None):
@@ -368,3 +370,77 @@ def queue_requests_append(spark: SparkSession, root: str, feed_file: str | None
     folder = target or f"{work_root(spark)}/queued/{uuid.uuid4().hex}"
     return requests_plan.append_requests(spark, rows, folder, tables.queued(spark, root),
                                          "queued_id")
+
+
+# ---------------------------------------------------------------- streams
+# Each stream job reads the messages table as a stream, runs to the end of
+# the available input into a fresh folder of the work root (or the folders
+# given), and returns the table it wrote.
+
+def _stream_folders(spark: SparkSession, name: str, out: str | None):
+    base = out or f"{work_root(spark)}/streams/{name}/{uuid.uuid4().hex}"
+    return base, f"{base}/_checkpoint"
+
+
+def _message_stream(spark: SparkSession, root: str, landing: str | None = None):
+    schema = tables.messages(spark, root).schema
+    if landing:
+        return stream_msgs.read_message_stream(spark, landing, schema, files_per_trigger=1)
+    return stream_msgs.read_message_stream(spark, root, schema, file_pattern="messages.parquet")
+
+
+def message_dedup_stream(spark: SparkSession, root: str, out: str | None = None,
+                         landing: str | None = None) -> DataFrame:
+    base, checkpoint = _stream_folders(spark, "message_dedup", out)
+    frame = stream_msgs.dedup_stream(_message_stream(spark, root, landing)).select(
+        "msg_id", "ts", "received_at", "phone", "body")
+    stream_msgs.run_to_table(frame, f"{base}/table", checkpoint).awaitTermination()
+    return spark.read.parquet(f"{base}/table")
+
+
+def sms_lookup_stream(spark: SparkSession, root: str, feed_file: str | None = None,
+                      out: str | None = None, landing: str | None = None) -> DataFrame:
+    base, checkpoint = _stream_folders(spark, "sms_lookup", out)
+    stats = index_op.citation_stats(_file_cases(spark, root, feed_file))
+    frame = stream_msgs.lookup_stream(_message_stream(spark, root, landing), stats).select(
+        "msg_id", "phone", "ts", "class", "n_matches", "case_id")
+    stream_msgs.run_to_table(frame, f"{base}/table", checkpoint).awaitTermination()
+    return spark.read.parquet(f"{base}/table")
+
+
+def sms_dialog_stream(spark: SparkSession, root: str, feed_file: str | None = None,
+                      out: str | None = None, landing: str | None = None) -> DataFrame:
+    base, checkpoint = _stream_folders(spark, "sms_dialog", out)
+    stats = index_op.citation_stats(_file_cases(spark, root, feed_file))
+    replies = stream_dialog.dialog_stream(
+        stream_msgs.lookup_stream(_message_stream(spark, root, landing), stats))
+    stream_msgs.run_to_table(replies, f"{base}/table", checkpoint).awaitTermination()
+    return spark.read.parquet(f"{base}/table").select(*REPLY_COLUMNS)
+
+
+def subscriptions_stream_sink(spark: SparkSession, root: str, feed_file: str | None = None,
+                              passphrase: str | None = None, out: str | None = None,
+                              landing: str | None = None) -> DataFrame:
+    base, checkpoint = _stream_folders(spark, "subscriptions", out)
+    cases = _file_cases(spark, root, feed_file)
+    replies = stream_dialog.dialog_stream(
+        stream_msgs.lookup_stream(_message_stream(spark, root, landing),
+                                  index_op.citation_stats(cases)))
+    writer = stream_dialog.subscription_batch_writer(spark, base, _passphrase(spark, passphrase),
+                                                     cases, tables.reply_templates(spark, root))
+    stream_dialog.run_with_batches(replies, writer, checkpoint).awaitTermination()
+    path = f"{base}/subscriptions"
+    if not outbox_plan._exists(spark, path):
+        return spark.createDataFrame([], "kind string, source_msg_id bigint, created_at timestamp, "
+                                         "target string, phone string, sent boolean")
+    return spark.read.parquet(path).select("kind", "source_msg_id", "created_at", "target",
+                                           "phone", "sent")
+
+
+def message_volume_stream(spark: SparkSession, root: str, out: str | None = None,
+                          landing: str | None = None) -> DataFrame:
+    base, checkpoint = _stream_folders(spark, "message_volume", out)
+    deduped = stream_msgs.dedup_stream(_message_stream(spark, root, landing))
+    stream_dialog.run_with_batches(deduped, stream_msgs.volume_batch_writer(spark, base),
+                                   checkpoint).awaitTermination()
+    return stream_msgs.hourly_volume(spark, base)
