@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docketflow import params
 from docketflow.functions import json as json_fn
+from docketflow.operators import calendar as calendar_op
 from docketflow.operators import cases as cases_op
 from docketflow.operators import dialog as dialog_op
 from docketflow.operators import feed as feed_op
@@ -24,6 +25,7 @@ from docketflow.operators import index as index_op
 from docketflow.operators import messages as messages_op
 from docketflow.operators import present as present_op
 from docketflow.operators import privacy as privacy_op
+from docketflow.operators import quality as quality_op
 from docketflow.operators import search as search_op
 from docketflow.operators import sweeps as sweeps_op
 from docketflow.plans import outbox as outbox_plan
@@ -444,3 +446,46 @@ def message_volume_stream(spark: SparkSession, root: str, out: str | None = None
     stream_dialog.run_with_batches(deduped, stream_msgs.volume_batch_writer(spark, base),
                                    checkpoint).awaitTermination()
     return stream_msgs.hourly_volume(spark, base)
+
+
+# ---------------------------------------------------------------- feed quality and calendar
+
+def feed_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality_op.file_quality(tables.feed_lines(spark, root))
+
+
+def duplicate_feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality_op.duplicate_lines(tables.feed_lines(spark, root))
+
+
+def rescheduled_cases(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    lines, _ = _lines_of(spark, root, feed_file)
+    return quality_op.rescheduled(lines).drop("feed_file")
+
+
+def case_key_collisions(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    lines, _ = _lines_of(spark, root, feed_file)
+    return quality_op.key_collisions(lines).drop("feed_file")
+
+
+def defendant_spelling_variants(spark: SparkSession, root: str,
+                                feed_file: str | None = None) -> DataFrame:
+    lines, _ = _lines_of(spark, root, feed_file)
+    return quality_op.spelling_variants(lines).drop("feed_file")
+
+
+def ambiguous_citation_ids(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return calendar_op.ambiguous_ids(_file_cases(spark, root, feed_file))
+
+
+def courtroom_daily_load(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return calendar_op.courtroom_load(_file_cases(spark, root, feed_file))
+
+
+def defendant_case_counts(spark: SparkSession, root: str, feed_file: str | None = None,
+                          k: int = 20) -> DataFrame:
+    return calendar_op.top_defendants(_file_cases(spark, root, feed_file), k)
+
+
+def violation_frequency(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    return calendar_op.violation_frequency(_file_cases(spark, root, feed_file))
