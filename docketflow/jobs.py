@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 
 from docketflow import params
 from docketflow.functions import json as json_fn
+from docketflow.operators import approx as approx_op
+from docketflow.operators import audit as audit_op
 from docketflow.operators import calendar as calendar_op
 from docketflow.operators import cases as cases_op
 from docketflow.operators import dialog as dialog_op
 from docketflow.operators import feed as feed_op
+from docketflow.operators import history as history_op
 from docketflow.operators import index as index_op
+from docketflow.operators import likelihood as likelihood_op
+from docketflow.operators import links as links_op
 from docketflow.operators import messages as messages_op
 from docketflow.operators import present as present_op
 from docketflow.operators import privacy as privacy_op
@@ -489,3 +494,72 @@ def defendant_case_counts(spark: SparkSession, root: str, feed_file: str | None
 
 def violation_frequency(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
     return calendar_op.violation_frequency(_file_cases(spark, root, feed_file))
+
+
+# ---------------------------------------------------------------- history, links, audits
+
+def _history_inputs(spark: SparkSession, root: str):
+    lines = tables.feed_lines(spark, root)
+    return history_op.daily_snapshots(lines), history_op.landed_dates(lines)
+
+
+def daily_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    snapshots, dates = _history_inputs(spark, root)
+    return history_op.snapshot_diff(snapshots, dates)
+
+
+def case_date_history_merge(spark: SparkSession, root: str) -> DataFrame:
+    snapshots, dates = _history_inputs(spark, root)
+    return history_op.date_history(snapshots, dates)
+
+
+def citation_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    snapshots, _ = _history_inputs(spark, root)
+    return history_op.arrival_delay(tables.queued(spark, root), snapshots)
+
+
+def citation_linked_case_groups(spark: SparkSession, root: str,
+                                feed_file: str | None = None) -> DataFrame:
+    return links_op.linked_groups(_file_cases(spark, root, feed_file))
+
+
+def distinct_senders_daily_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx_op.senders_daily(tables.messages(spark, root))
+
+
+def distinct_citations_per_file_approx(spark: SparkSession, root: str) -> DataFrame:
+    return approx_op.citations_per_file(tables.feed_lines(spark, root))
+
+
+def queue_wait_quantiles_approx(spark: SparkSession, root: str,
+                                as_of: dt.datetime | None = None) -> DataFrame:
+    when = _as_of(spark, root, as_of)
+    return approx_op.wait_quantiles(_watches(spark, root, when, sweeps_op.MAX_WAIT_DAYS),
+                                    sweeps_op.as_of_lit(when))
+
+
+def reminder_date_changes(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return audit_op.reminder_date_changes(tables.reminders(spark, root),
+                                          snapshot_cases(spark, root, as_of))
+
+
+def orphan_reminders(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    when = _as_of(spark, root, as_of)
+    return audit_op.orphan_reminders(tables.reminders(spark, root),
+                                     snapshot_cases(spark, root, when), when)
+
+
+def duplicate_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return audit_op.duplicate_subscriptions(tables.reminders(spark, root))
+
+
+def queue_found_likelihood(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Open (waiting) watches scored by how likely their id is to appear in
+    time, learned from past watches over every landed file."""
+    lines = tables.feed_lines(spark, root)
+    when = _as_of(spark, root, as_of)
+    history = likelihood_op.outcomes(tables.queued(spark, root), history_op.daily_snapshots(lines),
+                                     tables.latest_feed_date(lines))
+    open_watches = _watches(spark, root, when, sweeps_op.MAX_WAIT_DAYS).filter(
+        F.col("status") == "waiting")
+    return likelihood_op.score(open_watches, likelihood_op.fit(history))

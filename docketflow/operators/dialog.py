@@ -73,7 +73,7 @@ def classify(messages: DataFrame, stats: DataFrame) -> DataFrame:
     return answers.unionByName(lookups)
 
 
-def replay(classified: DataFrame, order_col: str = "ts", bucket: str = "hour") -> DataFrame:
+def replay(classified: DataFrame, order_col: str = "ts", bucket_seconds: int = 3600) -> DataFrame:
     """Replies and subscriptions for a whole classified log.
 
     Messages are processed per phone in (order_col, msg_id) order.  Output:
@@ -90,7 +90,9 @@ def replay(classified: DataFrame, order_col: str = "ts", bucket: str = "hour") -
                      F.struct(F.col(order_col).alias("o"), F.col("msg_id").alias("m"),
                               F.col("text").alias("v")))
 
-    msgs = classified.withColumn("bucket", F.date_trunc(bucket, F.col(order_col)))
+    width = F.lit(bucket_seconds * 1_000_000)
+    msgs = classified.withColumn(
+        "bucket", F.floor(F.unix_micros(F.col(order_col)) / width).cast("bigint"))
     before = (Window.partitionBy("phone", "bucket").orderBy(order_col, "msg_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     msgs = (msgs.withColumn("ans_in", F.max(answer_pos).over(before))

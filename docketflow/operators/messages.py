@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketflow.functions.time import utc_date
 from docketflow.operators import dialog as dialog_sql
 from docketflow.operators import feed as feed_sql
 from docketflow.operators.dialog import dedup_messages
@@ -30,14 +31,14 @@ def late_messages(messages: DataFrame, threshold_seconds: int = 3600) -> DataFra
                          F.col("received_at").alias("o_recv"))
 
     window_days = late.select("msg_id", "phone", "ts", "received_at", F.explode(
-        F.sequence(F.to_date("ts"), F.to_date("received_at"))).alias("day"))
-    in_window = (window_days.join(others.withColumn("day", F.to_date("o_ts")), ["phone", "day"])
+        F.sequence(utc_date(F.col("ts")), utc_date(F.col("received_at")))).alias("day"))
+    in_window = (window_days.join(others.withColumn("day", utc_date(F.col("o_ts"))), ["phone", "day"])
                  .filter((F.col("o_ts") > F.col("ts")) & (F.col("o_recv") < F.col("received_at")))
                  .select("msg_id", "o_id"))
     early_arrivals = others.filter(F.col("o_recv") < F.col("o_ts"))
     outside = (late.select("msg_id", "phone", "ts", "received_at")
                .join(early_arrivals, "phone")
-               .filter((F.to_date("o_ts") > F.to_date("received_at"))
+               .filter((utc_date(F.col("o_ts")) > utc_date(F.col("received_at")))
                        & (F.col("o_ts") > F.col("ts"))
                        & (F.col("o_recv") < F.col("received_at")))
                .select("msg_id", "o_id"))
@@ -70,7 +71,7 @@ def sender_activity(messages: DataFrame, replies: DataFrame) -> DataFrame:
 
 def funnel_daily(replies: DataFrame) -> DataFrame:
     """Per UTC day of ts and reply kind: messages and distinct senders."""
-    return (replies.withColumn("day", F.to_date("ts"))
+    return (replies.withColumn("day", utc_date(F.col("ts")))
             .groupBy("day", "reply_kind")
             .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("phone").alias("n_senders")))
 

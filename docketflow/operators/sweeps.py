@@ -15,29 +15,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.functions.text import display_name, readable_date
+from docketflow.functions.time import whole_days
+from docketflow.params import utc_date as utc_day
 from docketflow.operators import feed as feed_sql
 from docketflow.operators.index import citation_stats
 from docketflow.operators.present import render
 
 MAX_WAIT_DAYS = 16
-MICROS_PER_DAY = 86_400_000_000
 
 
 def pending(requests: DataFrame) -> DataFrame:
     return requests.filter(F.col("sent").eqNullSafe(F.lit(False)))
 
 
-def whole_days(later: Column, earlier: Column) -> Column:
-    """Floor of elapsed time over 24 hours, in whole days (null when either is)."""
-    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(MICROS_PER_DAY)).cast("bigint")
-
-
 def as_of_lit(as_of: dt.datetime) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
 def tomorrow(as_of: dt.datetime) -> Column:
-    return F.date_add(F.to_date(as_of_lit(as_of)), 1)
+    return F.lit(utc_day(as_of) + dt.timedelta(days=1))
 
 
 def wording(templates: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docketflow.functions.time import utc_hour
 from docketflow.operators.dialog import classify
 from docketflow.plans.outbox import _exists
 
@@ -67,7 +68,7 @@ def volume_batch_writer(spark: SparkSession, out_root: str, late_after_seconds:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(late_after_seconds * 1_000_000)
-        rows = batch.select(F.date_trunc("hour", "ts").alias("window_start"), "phone", "msg_id",
+        rows = batch.select(utc_hour(F.col("ts")).alias("window_start"), "phone", "msg_id",
                             late.alias("late")).persist()
         pairs = rows.select("window_start", "phone").distinct()
         if _exists(spark, pairs_path):

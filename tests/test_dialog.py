@@ -69,9 +69,9 @@ def test_replay_equals_sequential_model(spark, root, order):
 
 def test_replay_bucket_size_does_not_matter(spark, root):
     classified = jobs._classified(spark, root)
-    hourly = dialog.replay(classified, bucket="hour")
-    daily = dialog.replay(classified, bucket="day")
-    minute = dialog.replay(classified, bucket="minute")
+    hourly = dialog.replay(classified, bucket_seconds=3600)
+    daily = dialog.replay(classified, bucket_seconds=86400)
+    minute = dialog.replay(classified, bucket_seconds=60)
     assert hourly.exceptAll(daily).count() == 0 and hourly.exceptAll(minute).count() == 0
 
 

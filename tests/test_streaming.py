@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketflow import jobs
+from docketflow.functions.time import utc_hour
 from docketflow.operators import dialog
 from tests.conftest import normalized_rows
 
@@ -69,7 +70,7 @@ def test_subscription_sink_exactly_once(spark, root, scratch):
 def test_volume_stream(spark, root, scratch):
     msgs = jobs.message_dedup(spark, root)
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(3_600_000_000)
-    want = (msgs.groupBy(F.date_trunc("hour", "ts").alias("window_start"))
+    want = (msgs.groupBy(utc_hour(F.col("ts")).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n_messages"), F.countDistinct("phone").alias("n_senders"),
                  F.count(F.when(late, 1)).alias("n_late")))
     _same(_run_in_two_parts(spark, root, scratch, "message_volume_stream"), want)
