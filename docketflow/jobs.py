@@ -81,7 +81,7 @@ def docket_case_keys(spark: SparkSession, root: str, feed_file: str | None = Non
 
 def citation_keep_flags(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
     lines, _ = _lines_of(spark, root, feed_file)
-    return (feed_op.keep_flags(feed_op.docket(lines))
+    return (cases_op.keep_flags(feed_op.docket(lines))
             .select("line_no", "first_of_case", "first_of_key", "keep"))
 
 

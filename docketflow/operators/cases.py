@@ -3,9 +3,9 @@
 Per case the hearing date is the latest over all its lines, defendant, room
 and time come from its first line, and the citations are the kept ones
 (first line of the case, or first line of a citation key in the file) in
-file order.  The plan is three partially aggregated shuffles: firsts per
-citation key, headers per case, and kept-citation lists per case, the last
-two co-partitioned on (feed_file, case_id) so their join adds no exchange.
+file order.  The lines are scanned once: one partially aggregated group-by
+finds the first line of every case and of every citation key, and a second
+gathers each case's header and kept citations.
 """
 
 from __future__ import annotations
@@ -14,20 +14,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.operators import feed as feed_sql
-from docketflow.operators.feed import citation_struct, docket, first_of_key
+from docketflow.operators.feed import citation_struct, docket
 
 CASE_COLUMNS = ["id", "defendant", "date", "time", "room", "citations", "first_line_no"]
 
 
 def case_headers(keyed: DataFrame) -> DataFrame:
     """Per file and case: latest date, first-line fields, first line, line count."""
-    first = F.min_by(F.struct("defendant", "room", "time"), F.col("line_no"))
-    return (keyed.groupBy("feed_file", "case_id")
-            .agg(F.max("date").alias("date"), first.alias("h"),
-                 F.min("line_no").alias("first_line_no"),
-                 F.count(F.lit(1)).alias("n_lines"))
-            .select("feed_file", "case_id", "date", "h.defendant", "h.room", "h.time",
-                    "first_line_no", "n_lines"))
+    return (firsts(keyed).filter(F.col("tag") == CASE_TAG)
+            .select("feed_file", F.col("key").alias("case_id"), "date", "f.defendant", "f.room",
+                    "f.time", F.col("f.line_no").alias("first_line_no"), "n_lines"))
+
+
+CASE_TAG, KEY_TAG = 0, 1
+
+def firsts(keyed: DataFrame) -> DataFrame:
+    """First line of every case and of every citation key, in one pass.
+
+    Each line is emitted twice, under (CASE_TAG, case_id) and (KEY_TAG,
+    citation_key), and one group-by keeps the latest date and the first
+    line's fields per (feed_file, tag, key).  The input is scanned once and
+    combined map-side, so a hot case or key costs one row per map task.
+    """
+    first_line = F.struct("line_no", "case_id", "defendant", "room", "time",
+                          citation_struct().alias("citation"))
+    keys = F.array(F.struct(F.lit(CASE_TAG).alias("tag"), F.col("case_id").alias("key")),
+                   F.struct(F.lit(KEY_TAG).alias("tag"), F.col("citation_key").alias("key")))
+    return (keyed.select("feed_file", "date", first_line.alias("f"), F.explode(keys).alias("k"))
+            .groupBy("feed_file", F.col("k.tag").alias("tag"), F.col("k.key").alias("key"))
+            .agg(F.max("date").alias("date"), F.min("f").alias("f"),
+                 F.count(F.lit(1)).alias("n_lines")))
 
 
 def build_cases(keyed: DataFrame) -> DataFrame:
@@ -35,27 +51,45 @@ def build_cases(keyed: DataFrame) -> DataFrame:
 
     Columns: feed_file, id, defendant, date, time, room, citations
     (array of id, violation, description, location, payable), first_line_no.
+    A citation is kept when its line is the first of its case or the first of
+    its citation key in the file; kept citations are listed in file order.
+
+    Every first (of a case or of a key) is grouped by the case of its line:
+    a case's group holds its own header row and the key-firsts that fell on
+    its lines, which together are exactly its kept citations.  Two shuffles,
+    one scan, no join.
+    """
+    is_case = F.col("tag") == CASE_TAG
+    ordered = F.struct(F.col("f.line_no").alias("line_no"), F.col("f.citation").alias("citation"))
+    per_case = (firsts(keyed)
+                .groupBy("feed_file", F.col("f.case_id").alias("id"))
+                .agg(F.max(F.when(is_case, F.col("date"))).alias("date"),
+                     F.min(F.when(is_case, F.col("f"))).alias("h"),
+                     F.collect_list(ordered).alias("kept")))
+    kept = F.array_sort(F.array_distinct(F.col("kept")))
+    return per_case.select("feed_file", "id", F.col("h.defendant").alias("defendant"), "date",
+                           F.col("h.time").alias("time"), F.col("h.room").alias("room"),
+                           F.transform(kept, lambda x: x["citation"]).alias("citations"),
+                           F.col("h.line_no").alias("first_line_no"))
+
+
+def keep_flags(keyed: DataFrame) -> DataFrame:
+    """Per valid line: first_of_case, first_of_key and keep.
+
+    The reference fold keeps a line's citation when the case is new or the
+    citation key was never seen earlier in the file; both maps are global to
+    the file, so "seen" means "on an earlier line" and no sequential pass is
+    needed.  The firsts come from one grouped minimum (see ``firsts``) joined back on the unique (feed_file, line_no), which
+    is skew-free.
     """
-    ordered_citation = F.struct("line_no", citation_struct().alias("citation"))
-    headers = (keyed.groupBy("feed_file", "case_id")
-               .agg(F.max("date").alias("date"),
-                    F.min_by(F.struct("defendant", "room", "time",
-                                      ordered_citation.alias("c")), F.col("line_no")).alias("h"),
-                    F.min("line_no").alias("first_line_no")))
-    key_firsts = (first_of_key(keyed)
-                  .groupBy("feed_file", "case_id")
-                  .agg(F.collect_list(F.struct("line_no", "citation")).alias("key_firsts")))
-    merged = F.array_sort(F.array_union(
-        F.coalesce(F.col("key_firsts"), F.array().cast("array<struct<line_no:bigint,citation:"
-                                                         "struct<id:string,violation:string,"
-                                                         "description:string,location:string,"
-                                                         "payable:string>>>")),
-        F.array(F.col("h.c"))))
-    return (headers.join(key_firsts, ["feed_file", "case_id"], "left")
-            .select("feed_file", F.col("case_id").alias("id"), "h.defendant", "date",
-                    "h.time", "h.room",
-                    F.transform(merged, lambda x: x["citation"]).alias("citations"),
-                    "first_line_no"))
+    first = firsts(keyed).select("feed_file", "tag", F.col("f.line_no").alias("line_no"))
+    flags = (first.groupBy("feed_file", "line_no")
+             .agg(F.max((F.col("tag") == CASE_TAG).cast("int")).cast("boolean").alias("first_of_case"),
+                  F.max((F.col("tag") == KEY_TAG).cast("int")).cast("boolean").alias("first_of_key")))
+    return (keyed.join(flags, ["feed_file", "line_no"], "left")
+            .withColumn("first_of_case", F.coalesce("first_of_case", F.lit(False)))
+            .withColumn("first_of_key", F.coalesce("first_of_key", F.lit(False)))
+            .withColumn("keep", F.col("first_of_case") | F.col("first_of_key")))
 
 
 def cases_from_lines(lines: DataFrame) -> DataFrame:

@@ -124,43 +124,6 @@ def citation_struct() -> Column:
                     "location", "payable")
 
 
-def first_of_key(keyed: DataFrame) -> DataFrame:
-    """The first line of every citation key in each file.
-
-    A grouped minimum with map-side partial aggregation, so a hot key (a
-    placeholder id repeated on many lines) costs one row per map task in the
-    shuffle instead of a whole window partition in one task.
-    """
-    first = F.min_by(F.struct("line_no", "case_id", citation_struct().alias("citation")),
-                     F.col("line_no"))
-    return (keyed.groupBy("feed_file", "citation_key").agg(first.alias("f"))
-            .select("feed_file", "citation_key", "f.line_no", "f.case_id", "f.citation"))
-
-
-def first_of_case(keyed: DataFrame) -> DataFrame:
-    """The first line number of every case in each file."""
-    return keyed.groupBy("feed_file", "case_id").agg(F.min("line_no").alias("line_no"))
-
-
-def keep_flags(keyed: DataFrame) -> DataFrame:
-    """Per valid line: first_of_case, first_of_key and keep.
-
-    The reference fold keeps a line's citation when the case is new or the
-    citation key was never seen earlier in the file; both maps are global to
-    the file, so "seen" means "on an earlier line" and no sequential pass is
-    needed.  Both firsts come from grouped minima joined back on the unique
-    (feed_file, line_no), which is skew-free.
-    """
-    fk = first_of_key(keyed).select("feed_file", "line_no", F.lit(True).alias("first_of_key"))
-    fc = first_of_case(keyed).select("feed_file", "line_no", F.lit(True).alias("first_of_case"))
-    return (keyed
-            .join(fc, ["feed_file", "line_no"], "left")
-            .join(fk, ["feed_file", "line_no"], "left")
-            .withColumn("first_of_case", F.coalesce("first_of_case", F.lit(False)))
-            .withColumn("first_of_key", F.coalesce("first_of_key", F.lit(False)))
-            .withColumn("keep", F.col("first_of_case") | F.col("first_of_key")))
-
-
 # DuckDB statement of the parse, validation, key and keep rules over the
 # ``feed_lines`` table, used by the tests as an independent check.  It reads
 # the newest landed file; ``{file_filter}`` may widen it to every file.

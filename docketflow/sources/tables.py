@@ -14,7 +14,20 @@ FEED_FILE_SUFFIX = ".csv"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is returned as it is; a small
+    one stored as a single row group would otherwise leave every per-line
+    expression to one task.  Filters above the repartition still reach the
+    scan."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
