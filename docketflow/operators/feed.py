@@ -34,17 +34,19 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     Blank lines are dropped, fields are kept exactly (empty stays empty), a
     tenth field and beyond are ignored and missing fields are null.  Adds
     ``text`` (the line without its carriage return) and ``n_fields``.
+
+    The fields leave a one-row generator.  Filters on them (validation) then
+    stay above the split: otherwise the optimizer substitutes each field with
+    its split expression and evaluates the filter at the scan, splitting every
+    line once per field reference.
     """
     text = strip_cr(F.col("line"))
-    parts = F.split(F.col("text"), r"\|", -1)
-    out = (lines.withColumn("text", text)
-           .filter(F.col("text") != "")
-           .withColumn("_parts", parts)
-           .withColumn("n_fields", F.size("_parts")))
-    return out.select(
-        *[c for c in lines.columns if c != "line"], "text", "n_fields",
-        *[F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(FIELDS)],
-    )
+    parts = F.split(text, r"\|", -1)
+    parsed = F.struct(text.alias("text"), F.size(parts).alias("n_fields"),
+                      *[F.get(parts, i).alias(name) for i, name in enumerate(FIELDS)])
+    keep = [c for c in lines.columns if c != "line"]
+    return (lines.select(*keep, F.inline(F.array(parsed)))
+            .filter(F.col("text") != ""))
 
 
 def is_iso_date(value: Column) -> Column:

@@ -158,3 +158,12 @@ def test_key_is_redacted_from_plans(spark, root):
     assert key.hex() not in text.lower()
     legacy_key, _ = crypto.legacy_key_iv(jobs.SAMPLE_PASSPHRASE)
     assert legacy_key.hex() not in text.lower()
+
+
+def test_sql_json_function(spark):
+    from docketflow.functions.json import register_sql_functions
+    register_sql_functions(spark)
+    row = spark.sql("""SELECT json_array_values('[{"id":"A1"},{"x":1},{"id":7}]', 'id') AS a,
+                              json_array_values('[]', 'id') AS b,
+                              json_array_values('not json', 'id') AS c""").first()
+    assert row.a == ["A1", None, "7"] and row.b is None and row.c is None
