@@ -8,8 +8,8 @@ else literal), or when the first token equals one of its kept citation ids.
 The batch form never pairs every search with every case.  Searches are first
 reduced to distinct (t0, t1) patterns, so a popular fragment is matched once.
 The citation arm is an equi-join on the citation index.  The name arm draws
-candidates through an n-gram equi-join (every literal n-gram of the pattern
-must occur in the name) and then checks the exact LIKE on candidates only.
+candidates through an n-gram equi-join (the names holding the pattern's
+rarest literal n-gram) and then checks the exact LIKE on candidates only.
 Patterns with no literal character at all constrain only the name length
 and join on it.
 """
@@ -67,13 +67,12 @@ def queries_to_patterns(searches: DataFrame) -> DataFrame:
 
 def _pattern_grams(patterns: DataFrame) -> DataFrame:
     """Per pattern: gram size n (3, or shorter when no literal run is that
-    long, 0 when there is no literal character) and the grams required."""
+    long, 0 when there is no literal character) and its literal grams."""
     segments = F.concat(F.split(F.col("t0"), "[%_]", -1), F.split(F.col("t1"), "[%_]", -1))
     longest = F.array_max(F.transform(segments, lambda s: F.length(s)))
     n = F.least(F.lit(GRAM), longest)
     grams = F.array_distinct(F.flatten(F.transform(segments, lambda s: _grams(s, F.col("n")))))
-    return (patterns.withColumn("n", n).withColumn("grams", grams)
-            .withColumn("need", F.size("grams")))
+    return patterns.withColumn("n", n).withColumn("grams", grams)
 
 
 def name_gram_index(cases: DataFrame) -> DataFrame:
@@ -91,14 +90,21 @@ def match_patterns(patterns: DataFrame, cases: DataFrame) -> DataFrame:
     pats = _pattern_grams(patterns.select("t0", "t1").distinct())
     names = cases.select("id", "defendant", "first_line_no")
 
-    # Name arm, patterns with literal text: all their grams must occur.
-    wanted = pats.filter(F.col("n") > 0).select("t0", "t1", "n", "need",
-                                                F.explode("grams").alias("gram"))
-    gram_hits = (wanted.join(name_gram_index(cases), ["n", "gram"])
-                 .groupBy("t0", "t1", "defendant")
-                 .agg(F.count(F.lit(1)).alias("hits"), F.first("need").alias("need"))
-                 .filter(F.col("hits") == F.col("need"))
-                 .select("t0", "t1", "defendant"))
+    # Name arm, patterns with literal text: every match contains each of the
+    # pattern's grams, so the postings of its rarest gram are a complete
+    # candidate set.  A gram found in no name leaves the pattern without
+    # candidates.
+    postings = name_gram_index(cases)
+    frequency = postings.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("names"))
+    rarest = (pats.filter(F.col("n") > 0)
+              .select("t0", "t1", "n", F.explode("grams").alias("gram"))
+              .join(frequency, ["n", "gram"], "left")
+              .groupBy("t0", "t1", "n")
+              .agg(F.min_by(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "gram"),
+                            F.coalesce("names", F.lit(0))).alias("r"))
+              .filter(F.col("r.names") > 0)
+              .select("t0", "t1", "n", F.col("r.gram").alias("gram")))
+    gram_hits = rarest.join(postings, ["n", "gram"]).select("t0", "t1", "defendant")
 
     # Name arm, patterns of wildcards only: LIKE '%...%' then only bounds the
     # length from below by the count of '_'.  Names are at most
