@@ -549,6 +549,12 @@ def orphan_reminders(spark: SparkSession, root: str, as_of: dt.datetime | None =
                                      snapshot_cases(spark, root, when), when)
 
 
+def reminder_forecast(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    when = _as_of(spark, root, as_of)
+    return audit_op.reminder_forecast(tables.reminders(spark, root),
+                                      snapshot_cases(spark, root, when), when)
+
+
 def duplicate_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     return audit_op.duplicate_subscriptions(tables.reminders(spark, root))
 

@@ -11,6 +11,7 @@ from docketflow.functions.time import whole_days
 from docketflow.operators import feed as feed_sql
 from docketflow.operators import sweeps as sweeps_sql
 from docketflow.operators.sweeps import as_of_lit, pending
+from docketflow.params import utc_date as utc_day
 
 
 def reminder_date_changes(reminders: DataFrame, cases: DataFrame) -> DataFrame:
@@ -33,6 +34,19 @@ def orphan_reminders(reminders: DataFrame, cases: DataFrame, as_of: dt.datetime)
                     whole_days(as_of_lit(as_of), F.col("created_at")).alias("days_pending")))
 
 
+def reminder_forecast(reminders: DataFrame, cases: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Pending reminders that today's snapshot will fire, per notice day (the
+    day before each upcoming hearing): reminders, cases and distinct phones."""
+    upcoming = cases.filter(F.col("date") > F.lit(utc_day(as_of) + dt.timedelta(days=1))) \
+        .select(F.col("id").alias("case_id"), F.col("date").alias("hearing_date"))
+    return (pending(reminders).join(upcoming, "case_id")
+            .groupBy("hearing_date")
+            .agg(F.count(F.lit(1)).alias("n_reminders"), F.countDistinct("case_id").alias("n_cases"),
+                 F.countDistinct("phone").alias("n_phones"))
+            .select(F.date_sub("hearing_date", 1).alias("notice_day"), "hearing_date",
+                    "n_reminders", "n_cases", "n_phones"))
+
+
 def duplicate_subscriptions(reminders: DataFrame) -> DataFrame:
     """(case, phone ciphertext) pairs subscribed two or more times."""
     return (reminders.filter(F.col("case_id").isNotNull() & F.col("phone").isNotNull())
@@ -67,3 +81,10 @@ SELECT case_id, phone, count(*) AS n_reminders, count(*) FILTER (WHERE sent = fa
        min(created_at) AS first_created_at, max(created_at) AS last_created_at
 FROM reminders WHERE case_id IS NOT NULL AND phone IS NOT NULL
 GROUP BY case_id, phone HAVING count(*) >= 2"""
+
+REMINDER_FORECAST_SQL = feed_sql.docket_sql() + sweeps_sql._SWEEP_CTES + """
+SELECT c.date - 1 AS notice_day, c.date AS hearing_date, count(*) AS n_reminders,
+       count(DISTINCT r.case_id) AS n_cases, count(DISTINCT r.phone) AS n_phones
+FROM reminders r JOIN file_cases c ON r.case_id = c.id, run_at
+WHERE r.sent = false AND c.date > run_at.tomorrow
+GROUP BY c.date"""

@@ -65,12 +65,28 @@ def feed_file_for(day) -> str:
     return f"{FEED_FILE_PREFIX}{day:%m%d%Y}{FEED_FILE_SUFFIX}"
 
 
+# Feed date bounds already computed, keyed by the table's plan and files.
+# Parquet files are immutable, so new data means new files and a new key.
+_DATE_BOUNDS: dict[tuple, tuple] = {}
+
+
+def _date_bounds(lines: DataFrame):
+    files = tuple(sorted(lines.inputFiles()))
+    key = (lines.semanticHash(), files) if files else None
+    if key is not None and key in _DATE_BOUNDS:
+        return _DATE_BOUNDS[key]
+    day = feed_file_date(F.col("feed_file"))
+    row = lines.select(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    bounds = (row["lo"], row["hi"]) if row else (None, None)
+    if key is not None:
+        _DATE_BOUNDS[key] = bounds
+    return bounds
+
+
 def latest_feed_date(lines: DataFrame):
     """Newest file date in a feed table, as a ``datetime.date`` (one scalar)."""
-    row = lines.select(F.max(feed_file_date(F.col("feed_file"))).alias("d")).first()
-    return row["d"] if row else None
+    return _date_bounds(lines)[1]
 
 
 def earliest_feed_date(lines: DataFrame):
-    row = lines.select(F.min(feed_file_date(F.col("feed_file"))).alias("d")).first()
-    return row["d"] if row else None
+    return _date_bounds(lines)[0]

@@ -17,6 +17,7 @@ CASES = [
     ("reminder_date_changes", audit.REMINDER_DATE_CHANGES_SQL),
     ("orphan_reminders", audit.ORPHAN_REMINDERS_SQL),
     ("duplicate_subscriptions", audit.DUPLICATE_SUBSCRIPTIONS_SQL),
+    ("reminder_forecast", audit.REMINDER_FORECAST_SQL),
 ]
 
 
