@@ -76,10 +76,9 @@ def build_cases(keyed: DataFrame) -> DataFrame:
 def keep_flags(keyed: DataFrame) -> DataFrame:
     """Per valid line: first_of_case, first_of_key and keep.
 
-    The reference fold keeps a line's citation when the case is new or the
-    citation key was never seen earlier in the file; both maps are global to
-    the file, so "seen" means "on an earlier line" and no sequential pass is
-    needed.  The firsts come from one grouped minimum (see ``firsts``) joined back on the unique (feed_file, line_no), which
+    A line's citation is kept when its case is new or its citation key was
+    never seen earlier in the file.  Both "seen" sets are global to the file,
+    so "seen" means "on an earlier line" and no sequential pass is needed.  The firsts come from one grouped minimum (see ``firsts``) joined back on the unique (feed_file, line_no), which
     is skew-free.
     """
     first = firsts(keyed).select("feed_file", "tag", F.col("f.line_no").alias("line_no"))

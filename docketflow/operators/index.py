@@ -1,7 +1,7 @@
 """The citation lookup table and the joins that use it.
 
-The reference kept an inverted index over citation ids inside the database
-and ran one lookup per request.  Here the index is a table with one row per
+A transactional store would keep an inverted index over citation ids and
+run one lookup per request.  Here the index is a table with one row per
 (citation id, case), and every lookup is an equi-join against it, so a
 whole table of requests resolves in one pass.
 """

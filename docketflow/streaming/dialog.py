@@ -8,9 +8,11 @@ only the two offer slots; it is dropped when both are empty.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,6 +23,11 @@ from docketflow.plans.outbox import _exists
 from docketflow.plans.requests import render_replies
 from docketflow.session import work_root
 
+# The state function runs in Python workers.  Pickling this module's
+# functions by value ships them with the job, so executors need pandas but
+# not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REPLY_SCHEMA = ("msg_id long, phone string, ts timestamp, reply_kind string, "
                 "reminder_case_id string, watch_citation_id string, case_id string")
 STATE_SCHEMA = "r_case string, q_text string"

@@ -85,6 +85,7 @@ DIALOGS = [
 
 
 def _dialog_messages(spark, bucket_hours=1):
+    # Senders and messages are made up for the tests.
     rows = []
     base = dt.datetime(2024, 1, 30, 8, 0)
     for k, (bodies, _, _, _) in enumerate(DIALOGS):

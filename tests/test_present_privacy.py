@@ -95,6 +95,7 @@ def test_citation_ids_from_json(spark, duck, root):
 
 
 def test_legacy_cipher_vector(spark):
+    # A made-up phone number and passphrase with a known OpenSSL result.
     df = spark.createDataFrame([("+15555550100",)], "p string")
     got = df.select(crypto.legacy_encrypt(F.col("p"), "fixture-key").alias("c")).first().c
     assert got == "9a7f49878a551af7786316fad4bc1b95"

@@ -42,6 +42,7 @@ def test_sent_marking(spark, duck, root, scratch):
 
 def test_expiry_boundary(spark):
     as_of = dt.datetime(2024, 1, 31, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up watches around the 16-day expiry boundary.
     rows = [(1, dt.datetime(2024, 1, 14, 12, 0, 0), "Z99999", "x", False),
             (2, dt.datetime(2024, 1, 14, 12, 0, 1), "Z99999", "x", False),
             (3, None, "Z99999", "x", False),
