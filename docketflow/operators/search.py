@@ -137,6 +137,17 @@ def match_patterns(patterns: DataFrame, cases: DataFrame) -> DataFrame:
                  F.max("by_citation").alias("by_citation")))
 
 
+def limit_results(matches: DataFrame, k: int = RESULT_LIMIT, per: list[str] | None = None) -> DataFrame:
+    """At most k rows, lowest first_line_no first (ties by id), ranked 1..k:
+    overall, or within each group of ``per`` columns."""
+    order = ["first_line_no", "id"]
+    if not per:
+        top = matches.orderBy(*order).limit(k)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    ranked = matches.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k)
+
+
 def display_fields(cases: DataFrame) -> DataFrame:
     return cases.select("id", "defendant", "date", "time", "room",
                         readable_date(F.col("date")).alias("readable_date"),
@@ -147,10 +158,7 @@ def search_batch(searches: DataFrame, cases: DataFrame, k: int = RESULT_LIMIT) -
     """Up to k cases per search, lowest first_line_no first, ranked 1..k."""
     queries = queries_to_patterns(searches)
     matches = match_patterns(queries, cases)
-    order = Window.partitionBy("t0", "t1").orderBy("first_line_no", "id")
-    top = (matches.withColumn("rank", F.row_number().over(order))
-           .filter(F.col("rank") <= k)
-           .join(display_fields(cases), "id"))
+    top = limit_results(matches, k, per=["t0", "t1"]).join(display_fields(cases), "id")
     return (queries.select("query_id", "t0", "t1").join(top, ["t0", "t1"])
             .select("query_id", F.col("rank").cast("int"), "id", "defendant", "date", "time",
                     "room", "readable_date", "payable"))
@@ -165,11 +173,9 @@ def search_one(cases: DataFrame, q: str | None, k: int = RESULT_LIMIT) -> DataFr
     t0, t1 = search_terms(F.lit(q))
     hit = (name_matches(F.col("defendant"), t0, t1)
            | F.array_contains(F.col("citations.id"), t0))
-    top = (display_fields(cases.filter(hit)).join(cases.select("id", "first_line_no"), "id")
-           .orderBy("first_line_no", "id").limit(k))
-    order = Window.orderBy("first_line_no", "id")
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), "id", "defendant",
-                      "date", "time", "room", "readable_date", "payable")
+    matches = display_fields(cases.filter(hit)).join(cases.select("id", "first_line_no"), "id")
+    return limit_results(matches, k).select(F.col("rank").cast("int"), "id", "defendant", "date",
+                                            "time", "room", "readable_date", "payable")
 
 
 def match_counts(searches: DataFrame, cases: DataFrame, k: int = RESULT_LIMIT) -> DataFrame:

@@ -109,3 +109,43 @@ def test_golden_dialogs(spark, spacing):
         assert [r.reply_kind for r in got] == kinds, k
         assert [r.reminder_case_id for r in got if r.reminder_case_id] == reminders, k
         assert [r.watch_citation_id for r in got if r.watch_citation_id] == watches, k
+
+
+def test_golden_sweeps(spark, scratch):
+    from docketflow.operators import sweeps
+    from docketflow.plans.sweeps import run_daily_sweeps
+    cases = golden_cases(spark)
+    as_of = dt.datetime(2024, 1, 31, 12, tzinfo=dt.timezone.utc)
+    # Made-up subscriptions; phones are placeholder ciphertext.
+    reminders = spark.createDataFrame([
+        (1, dt.datetime(2024, 1, 20), POE, "aa", False, None),
+        (2, dt.datetime(2024, 1, 21), POE, "aa", False, None),
+        (3, dt.datetime(2024, 1, 20), ROE, "bb", True, None),
+        (4, dt.datetime(2024, 1, 20), DOE, "cc", False, None),
+        (5, dt.datetime(2024, 1, 20), "0" * 40, "dd", False, None),
+    ], "reminder_id bigint, created_at timestamp, case_id string, phone string, sent boolean, "
+       "original_case string")
+    queued = spark.createDataFrame([
+        (11, dt.datetime(2024, 1, 1), "B200001", "ee", False),
+        (12, dt.datetime(2024, 1, 30), "A100001", "ff", False),
+        (13, dt.datetime(2024, 1, 14, 12, 0, 0), "Z99999", "gg", False),
+        (14, dt.datetime(2024, 1, 14, 12, 0, 1), "Z99999", "hh", False),
+    ], "queued_id bigint, created_at timestamp, citation_id string, phone string, sent boolean")
+    templates = spark.createDataFrame([
+        ("reminder_due", "Tomorrow at {time} in {room}."),
+        ("queue_found", "Found {name} on {date} at {time} in {room}."),
+        ("queue_expired", "Not found."),
+    ], "kind string, template string")
+    due = sweeps.reminder_notices(reminders, cases, templates, as_of).collect()
+    assert sorted(r.reminder_id for r in due) == [1, 2]
+    assert due[0].body == "Tomorrow at 01:00:00 PM in 5E."
+    notes = {r.queued_id: r for r in sweeps.queue_notices(queued, cases, templates, as_of).collect()}
+    assert notes[11].status == "found" and notes[11].case_id == POE
+    assert notes[12].status == "found" and notes[12].case_id == DOE and notes[12].n_matches == 2
+    assert notes[12].body == "Found Jane Doe on Monday, Feb 12th at 08:00:00 AM in 1A."
+    assert (notes[13].status, notes[13].days_waiting) == ("expired", 17)
+    assert (notes[14].status, notes[14].days_waiting, notes[14].body) == ("waiting", 16, None)
+    outbox = f"{scratch}/outbox"
+    first = run_daily_sweeps(spark, reminders, queued, cases, templates, as_of, outbox).count()
+    again = run_daily_sweeps(spark, reminders, queued, cases, templates, as_of, outbox).count()
+    assert (first, again) == (5, 0)

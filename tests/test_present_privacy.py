@@ -168,3 +168,16 @@ def test_sql_json_function(spark):
                               json_array_values('[]', 'id') AS b,
                               json_array_values('not json', 'id') AS c""").first()
     assert row.a == ["A1", None, "7"] and row.b is None and row.c is None
+
+
+def test_phone_column_modes(spark):
+    from docketflow.operators.privacy import decrypt_phones_column, encrypt_phones
+    # Made-up phone numbers.
+    df = spark.createDataFrame([(1, "+15550000001"), (2, "+15550000002"), (3, None)],
+                               "id int, phone string")
+    key = bytes(range(32))
+    for mode, secret in (("legacy", "fixture-key"), ("gcm", key)):
+        sealed = encrypt_phones(df, secret, mode)
+        assert sealed.filter(F.col("phone").startswith("+")).count() == 0
+        back = decrypt_phones_column(sealed, secret, mode).orderBy("id").collect()
+        assert [r.phone for r in back] == ["+15550000001", "+15550000002", None]
