@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketflow.operators.cases import cases_from_lines
 from docketflow.sources.landing import read_landed, select_daily_feed
-from tests.golden import GOLDEN_FILE, GOLDEN_LINES, golden_lines
+from tests.golden import GOLDEN_FILE, GOLDEN_LINES
 from tests.conftest import normalized_rows
 
 
