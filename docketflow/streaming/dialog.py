@@ -34,10 +34,15 @@ STATE_SCHEMA = "r_case string, q_text string"
 KEY_SALT = "docketflow-dialog"
 
 
+def _text(value):
+    return value if isinstance(value, str) else None
+
+
 def _step(rows: pd.DataFrame, r_case, q_text):
     """Apply one sender's messages in order; returns output rows and slots."""
     kinds, reminders, watches = [], [], []
-    for cls, text, case_id in zip(rows["class"], rows["text"], rows["case_id"]):
+    for cls, text, case_id in zip(rows["class"].tolist(), rows["text"].tolist(),
+                                  rows["case_id"].tolist()):
         reminder = watch = None
         if cls in ("yes", "no"):
             if r_case is not None:
@@ -54,25 +59,25 @@ def _step(rows: pd.DataFrame, r_case, q_text):
         else:
             kind = cls
             if cls == "offer_reminder":
-                r_case = case_id
+                r_case = _text(case_id)
             elif cls == "offer_queue":
-                q_text = text
+                q_text = _text(text)
         kinds.append(kind)
         reminders.append(reminder)
         watches.append(watch)
-    out = pd.DataFrame({"msg_id": rows["msg_id"].values, "phone": rows["phone"].values,
-                        "ts": rows["ts"].values, "reply_kind": kinds,
+    out = pd.DataFrame({"msg_id": rows["msg_id"].to_numpy(), "phone": rows["phone"].to_numpy(),
+                        "ts": rows["ts"].to_numpy(), "reply_kind": kinds,
                         "reminder_case_id": reminders, "watch_citation_id": watches,
-                        "case_id": rows["case_id"].values})
+                        "case_id": rows["case_id"].to_numpy()})
     return out, r_case, q_text
 
 
 def _dialog_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     r_case, q_text = state.get if state.exists else (None, None)
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["received_at", "msg_id"], kind="stable")
-    for column in ("text", "case_id"):
-        rows[column] = rows[column].astype(object).where(rows[column].notna(), None)
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        rows = rows.sort_values(["received_at", "msg_id"], kind="stable")
     out, r_case, q_text = _step(rows, r_case, q_text)
     if r_case is None and q_text is None:
         if state.exists:
