@@ -2,11 +2,8 @@
 
 Two cases are linked when they hold a common kept citation id; groups are
 the connected components.  Only ids held by two or more cases can link
-anything, so the graph is the bipartite (case, shared id) edge list.
-Components come from min-label propagation: each id takes the smallest
-label of its cases, each case the smallest label of its ids, until nothing
-changes.  Every step is a partially aggregated group-by, so a hot id costs
-one row per map task, and lineage is cut with reliable checkpoints.
+anything, and each such id links its cases to the smallest of them, so an id
+shared by many cases adds one edge per case.
 """
 
 from __future__ import annotations
@@ -14,36 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketflow.operators.components import connected_components
 from docketflow.operators.index import citation_index
-from docketflow.session import work_root
+from docketflow.sources.work import store
 
-MAX_ROUNDS = 200
 
-
-def linked_groups(cases: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def linked_groups(cases: DataFrame) -> DataFrame:
     """case_id, group_id (smallest case id), group_size, n_shared_ids for
     every case in a group of two or more."""
-    spark = cases.sparkSession
-    work_root(spark)
-    edges = (citation_index(cases).filter(F.col("n_cases") >= 2)
-             .select("case_id", "citation_id")).checkpoint(eager=True)
-    labels = edges.select("case_id").distinct().withColumn("label", F.col("case_id"))
-    for _ in range(max_rounds):
-        id_label = (edges.join(labels, "case_id").groupBy("citation_id")
-                    .agg(F.min("label").alias("label")))
-        new = (edges.join(id_label, "citation_id").groupBy("case_id")
-               .agg(F.min("label").alias("label")))
-        new = (new.join(labels.withColumnRenamed("label", "old"), "case_id")
-               .select("case_id", F.least("label", "old").alias("label"), "old"))
-        new = new.checkpoint(eager=True)
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("case_id", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"citation links did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    shared = (edges.join(labels, "case_id").select("label", "citation_id").distinct()
-              .groupBy("label").agg(F.count(F.lit(1)).alias("n_shared_ids")))
-    return (labels.join(sizes, "label").join(shared, "label")
-            .select("case_id", F.col("label").alias("group_id"), "group_size", "n_shared_ids"))
+    held = store(citation_index(cases).filter(F.col("n_cases") >= 2)
+                 .select("case_id", "citation_id"), "shared-ids")
+    first = held.groupBy("citation_id").agg(F.min("case_id").alias("first_case"))
+    edges = held.join(first, "citation_id").select(F.col("case_id").alias("a"),
+                                                   F.col("first_case").alias("b"))
+    groups = store(connected_components(edges), "groups")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    # All cases of an id are in one group, so its smallest case stands for it.
+    shared = (first.join(groups, F.col("first_case") == F.col("node"))
+              .groupBy("component").agg(F.count(F.lit(1)).alias("n_shared_ids")))
+    return (groups.join(sizes, "component").join(shared, "component")
+            .select(F.col("node").alias("case_id"), F.col("component").alias("group_id"),
+                    "group_size", "n_shared_ids"))
