@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm import mixing, quality_rules, sharding, url_filter
+from docketflow.llm import (mixing, page_text, quality_model, quality_rules, secret_scan, sharding,
+                            simhash, url_filter)
 
 #: Site rules of the crawl: host, path, verdict.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -43,3 +44,34 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     return (quality_rules.judge_quality(table(spark, folder, "documents"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates each document is in."""
+    return (simhash.near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
+            .select("doc_id", "fingerprint", "component_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, learned from the labelled ones."""
+    return quality_model.score_documents(table(spark, folder, "documents").select("doc_id", "text"),
+                                         table(spark, folder, "labels"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts by rule, a digest of what the rules
+    found, and all spans."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    ratio = secret_scan.train_ratio(secret_scan.labelled_tokens(docs))
+    found = secret_scan.find_secrets(docs, ratio).select("doc_id", "secrets")
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    ruled = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select("doc_id", of_kind("assign").alias("n_assign"), of_kind("access").alias("n_access"),
+                        of_kind("hex").alias("n_hex"), F.sha2(secret_scan.listed(ruled), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("secrets")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return (page_text.extract_text(table(spark, folder, "pages"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

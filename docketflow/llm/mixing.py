@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketflow.llm.text import n_words
+from docketflow.llm.text import n_words, row_hash
 from docketflow.sources.work import store
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -78,8 +78,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
     source is a source.  Rows that are equal in every column share one draw.
     No rows give no rows.
     """
-    sized = store(docs.select("doc_id", "source", row_hash(docs).alias("row_hash"), n_words(F.col("text")).alias("size"),
-                              F.length("text").alias("chars"),
+    sized = store(docs.select("doc_id", "source", row_hash(docs).alias("row_hash"),
+                              n_words(F.col("text")).alias("size"), F.length("text").alias("chars"),
                               *([F.col(quality).alias("weight")] if quality else [])), "sizes")
     if not quality:
         sized = sized.withColumn("weight", prose_weight(F.col("size"), F.col("chars")))
@@ -124,11 +124,6 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
-def row_hash(docs: DataFrame) -> Column:
-    """A hash of every column, equal for repeated rows."""
-    return F.xxhash64(*[F.col(f"`{c}`").cast("string") for c in docs.columns])
-
-
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as ``mix_sources`` takes them."""
     copies = (mix_sources(docs, **options).filter("copies > 0")
