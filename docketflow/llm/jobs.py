@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm import (mixing, page_text, quality_model, quality_rules, secret_scan, sharding,
-                            simhash, url_filter)
+from docketflow.llm import (mixing, page_text, quality_model, quality_rules, repeats, secret_scan,
+                            sharding, simhash, url_filter)
 
 #: Site rules of the crawl: host, path, verdict.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -75,3 +75,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     return (page_text.extract_text(table(spark, folder, "pages"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that stand elsewhere too."""
+    found = repeats.find_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
