@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.llm import (mixing, page_text, quality_model, quality_rules, repeats, secret_scan,
-                            sharding, simhash, url_filter)
+from docketflow.llm import (decontaminate, mixing, page_text, quality_model, quality_rules, repeats,
+                            secret_scan, sharding, simhash, url_filter)
 
 #: Site rules of the crawl: host, path, verdict.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -83,3 +83,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold benchmark passages, with the items (ids joined by
+    commas) and the largest share of an item found."""
+    leaks = decontaminate.find_leaks(table(spark, folder, "documents").select("doc_id", "text"),
+                                     table(spark, folder, "benchmark"))
+    return leaks.groupBy("doc_id").agg(
+        F.array_join(F.sort_array(F.collect_set("item_id")), ",").alias("items"), F.max("overlap").alias("overlap"))
