@@ -40,6 +40,8 @@ MIN_COSINE = 0.6
 #: The latent space is fitted to the passages of about so many documents, those
 #: with the smallest hashes; every passage is searched.
 FIT_DOCUMENTS = 10_000
+#: Windows hold most of a passage, not all; they need so much of what it must share.
+SLACK = 0.7
 #: Windows begin at every so-many-th word.
 STEP = 4
 #: Texts are handled in pieces of about so many bytes or words, which fit in a core's cache.
@@ -255,7 +257,7 @@ def _search(numbered: DataFrame, items: Items, weights: np.ndarray, latent: np.n
                 wide = max(1, round(length / STEP))
                 start = np.arange(0, max(len(blocks) - wide, 0) + 1, max(1, wide // 4))
                 end = np.minimum(start + wide, len(blocks))
-                heavy = carried[end] - carried[start] >= MIN_PARAPHRASE * least
+                heavy = carried[end] - carried[start] >= SLACK * MIN_PARAPHRASE * least
                 start = start[heavy]
                 inside = upto[end[heavy]] - upto[start]
                 norm = np.sqrt(np.einsum("ij,ij->i", inside, inside)) + np.float32(1e-9)
@@ -263,7 +265,7 @@ def _search(numbered: DataFrame, items: Items, weights: np.ndarray, latent: np.n
                 at, item = start[window] * STEP, members[which]
                 # An item must share enough words with a window before their order is looked at.
                 reach = np.minimum(at[:, None] + np.arange(length), len(words) - 1)
-                likely = member[item[:, None], words[reach]].mean(axis=1) >= MIN_PARAPHRASE * 0.8
+                likely = member[item[:, None], words[reach]].mean(axis=1) >= SLACK * MIN_PARAPHRASE
                 for k in np.flatnonzero(likely):
                     _confirm(items, int(item[k]), int(at[k]), words, first, found)
             if found:
