@@ -43,11 +43,11 @@ PART = 4096
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
-def stretches(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> pd.DataFrame:
-    """The stretches of a text: gram (hash of the anchor), span (hash of the
-    stretch), start and end.  Each window lies in exactly one, by its start."""
+def stretches(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> np.ndarray:
+    """The stretches of a text, a row each for gram (hash of the anchor), span
+    (hash of the stretch), start and end.  Each window lies in exactly one, by its start."""
     if len(data) < length:
-        return pd.DataFrame({"gram": [], "span": [], "start": [], "end": []}, dtype=np.int64)
+        return np.zeros((4, 0), np.int64)
     prefixes = prefix_hashes(data)
     grams = window_hashes(prefixes, anchor)
     width = length - anchor + 1
@@ -61,8 +61,8 @@ def stretches(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> p
     low = np.minimum(ahead[:n], behind[width - 1:width - 1 + n])
     start = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
     end = np.append(start[1:], n) - 1 + length
-    return pd.DataFrame({"gram": grams[(low[start] & _POSITION).astype(np.int64)].view(np.int64),
-                         "span": substring_hashes(prefixes, start, end).view(np.int64), "start": start, "end": end})
+    return np.stack((grams[(low[start] & _POSITION).astype(np.int64)].view(np.int64),
+                     substring_hashes(prefixes, start, end).view(np.int64), start, end))
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -130,13 +130,13 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> D
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, value in zip(batch["text_key"], batch["text"]):
-                found = stretches(_bytes(value), length, anchor)
-                if len(found):
-                    yield (found.groupby(["gram", "span"], sort=False).size().rename("n").reset_index()
-                           .assign(text_key=key))
+            found = [stretches(_bytes(value), length, anchor) for value in batch["text"]]
+            gram, span, _, _ = np.concatenate((np.zeros((4, 0), np.int64), *found), axis=1)
+            rows = pd.DataFrame({"gram": gram, "span": span,
+                                 "text_key": np.repeat(batch["text_key"].to_numpy(), [f.shape[1] for f in found])})
+            yield rows.groupby(["gram", "span", "text_key"], sort=False).size().rename("n").reset_index()
 
-    grams = keyed.select("text_key", "text").mapInPandas(anchors, "gram long, span long, n int, text_key long")
+    grams = keyed.select("text_key", "text").mapInPandas(anchors, "gram long, span long, text_key long, n int")
     repeated = (grams.groupBy("gram").agg(F.sum("n").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
                 .filter("n > 1").select("gram", (F.col("low") == F.col("high")).alias("equal")))
     # Both lists are bounded by the length of their text.
@@ -157,11 +157,9 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> D
                     continue
                 raw = zstandard.decompress(packed)
                 found = stretches(np.frombuffer(raw, np.uint8), length, anchor)
-                done = found[found["span"].isin(whole)]
-                edge = found[found["span"].isin(open_)]
-                rows.append((merged(list(zip(done["start"], done["end"]))),
-                             [{"gram": g, "span": s, "start": a, "data": raw[a:b]}
-                              for g, s, a, b in edge.itertuples(index=False)]))
+                done, edge = found[:, np.isin(found[1], whole)], found[:, np.isin(found[1], open_)]
+                rows.append((merged(done[2:].T.tolist()),
+                             [{"gram": g, "span": s, "start": a, "data": raw[a:b]} for g, s, a, b in edge.T.tolist()]))
             spans, edges = zip(*rows) if rows else ((), ())
             yield pd.DataFrame({"row": batch["row"], "text_key": batch["text_key"], "packed": batch["packed"],
                                 "spans": spans, "edges": edges})
@@ -196,14 +194,14 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> D
             .select(*[F.col("row")[c].alias(c) for c in others], "n_bytes", "spans", "kept"))
 
 
-def merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+def merged(spans: list) -> list[dict[str, int]]:
     """Maximal runs covered by the spans, in order."""
     runs: list[dict[str, int]] = []
     for start, end in sorted(spans):
         if runs and start <= runs[-1]["end"]:
-            runs[-1]["end"] = max(runs[-1]["end"], int(end))
+            runs[-1]["end"] = max(runs[-1]["end"], end)
         else:
-            runs.append({"start": int(start), "end": int(end)})
+            runs.append({"start": start, "end": end})
     return runs
 
 
