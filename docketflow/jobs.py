@@ -384,6 +384,10 @@ def queue_requests_append(spark: SparkSession, root: str, feed_file: str | None
 # the available input into a fresh folder of the work root (or the folders
 # given), and returns the table it wrote.
 
+#: Bounds a batch, also the first one over a long backlog.
+FILES_PER_BATCH = 100
+
+
 def _stream_folders(spark: SparkSession, name: str, out: str | None):
     base = out or f"{work_root(spark)}/streams/{name}/{uuid.uuid4().hex}"
     return base, f"{base}/_checkpoint"
@@ -393,7 +397,8 @@ def _message_stream(spark: SparkSession, root: str, landing: str | None = None):
     schema = tables.messages(spark, root).schema
     if landing:
         return stream_msgs.read_message_stream(spark, landing, schema, files_per_trigger=1)
-    return stream_msgs.read_message_stream(spark, root, schema, file_pattern="messages.parquet")
+    return stream_msgs.read_message_stream(spark, f"{root.rstrip('/')}/messages.parquet*", schema,
+                                           files_per_trigger=FILES_PER_BATCH)
 
 
 def message_dedup_stream(spark: SparkSession, root: str, out: str | None = None,

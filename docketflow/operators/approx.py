@@ -19,9 +19,11 @@ ACCURACY = 10_000
 
 
 def senders_daily(messages: DataFrame) -> DataFrame:
-    return (messages.groupBy(utc_date(F.col("ts")).alias("day"))
-            .agg(F.approx_count_distinct("phone", RSD).alias("n_senders"),
-                 F.countDistinct("msg_id").alias("n_messages")))
+    # One row per message first: an exact and a sketched distinct count in one
+    # aggregation would carry a sketch for every message.
+    return (messages.groupBy(utc_date(F.col("ts")).alias("day"), "msg_id").agg(F.min("phone").alias("phone"))
+            .groupBy("day").agg(F.approx_count_distinct("phone", RSD).alias("n_senders"),
+                                F.count("msg_id").alias("n_messages")))
 
 
 def citations_per_file(lines: DataFrame) -> DataFrame:

@@ -65,8 +65,10 @@ def build_cases(keyed: DataFrame) -> DataFrame:
                 .groupBy("feed_file", F.col("f.case_id").alias("id"))
                 .agg(F.max(F.when(is_case, F.col("date"))).alias("date"),
                      F.min(F.when(is_case, F.col("f"))).alias("h"),
-                     F.collect_list(ordered).alias("kept")))
-    kept = F.array_sort(F.array_distinct(F.col("kept")))
+                     F.collect_list(F.when(~is_case, ordered)).alias("kept")))
+    # The case's first line may also be the first of its citation key: count it once.
+    header = F.struct(F.col("h.line_no").alias("line_no"), F.col("h.citation").alias("citation"))
+    kept = F.array_sort(F.concat(F.array(header), F.filter("kept", lambda x: x["line_no"] != F.col("h.line_no"))))
     return per_case.select("feed_file", "id", F.col("h.defendant").alias("defendant"), "date",
                            F.col("h.time").alias("time"), F.col("h.room").alias("room"),
                            F.transform(kept, lambda x: x["citation"]).alias("citations"),

@@ -58,8 +58,9 @@ def classify(messages: DataFrame, stats: DataFrame) -> DataFrame:
                .withColumn("n_matches", F.lit(0).cast("bigint"))
                .withColumn("case_id", F.lit(None).cast("string")))
     lookups = (msgs.filter(~answer)
-               .join(stats.select(F.col("citation_id").alias("text"), "n_matches",
-                                  "first_case_id", "first_payable"), "text", "left")
+               .join(stats.filter("citation_id != ''")  # an empty message names no citation
+                     .select(F.col("citation_id").alias("text"), "n_matches",
+                             "first_case_id", "first_payable"), "text", "left")
                .withColumn("n_matches", F.coalesce("n_matches", F.lit(0).cast("bigint"))))
     one = F.col("n_matches") == 1
     queue_len = F.length("text").between(QUEUE_ID_MIN_CHARS, QUEUE_ID_MAX_CHARS)

@@ -54,7 +54,7 @@ def fit(history: DataFrame) -> DataFrame:
     unmatched after that wait)."""
     counts = history.groupBy("shape", "first_day").agg(F.count(F.lit(1)).alias("c"))
     # A watch first found on day d informs every wait w < d.
-    spread = counts.select("shape", "first_day", "c", F.explode(F.sequence(
+    spread = counts.filter("first_day > 0").select("shape", "first_day", "c", F.explode(F.sequence(
         F.lit(0), F.least(F.col("first_day") - 1, F.lit(MAX_WAIT)))).alias("waited"))
     found = F.when(F.col("first_day") <= MAX_WAIT, F.col("c")).otherwise(F.lit(0))
     per_shape = (spread.groupBy("shape", "waited")

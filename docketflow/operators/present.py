@@ -41,12 +41,16 @@ def read_cases_json(docs: DataFrame, column: str = "value") -> DataFrame:
 
 
 def render(template: Column, fields: dict[str, Column]) -> Column:
-    """Literal placeholder replacement: ``{name}`` -> value.  Values are
-    inserted as text, so braces inside them stay as they are."""
-    out = template
-    for name, value in fields.items():
-        out = F.replace(out, F.lit("{" + name + "}"), F.coalesce(value, F.lit("")))
-    return out
+    """Fill the placeholders ``{name}`` of a template in one pass, so that
+    braces inside a value stay as they are.  Unknown placeholders stay too."""
+    def fill(part: Column, place: Column) -> Column:
+        # Each part but the first stood behind an opening brace.
+        out = F.when(place == 0, part)
+        for name, value in fields.items():
+            out = out.when(F.startswith(part, F.lit(name + "}")), F.concat(
+                F.coalesce(value, F.lit("")), F.substring(part, len(name) + 2, 1 << 30)))
+        return out.otherwise(F.concat(F.lit("{"), part))
+    return F.array_join(F.transform(F.split(template, r"\{"), fill), "")
 
 
 # DuckDB statements for testing (see feed.DOCKET_SQL for the shared CTEs).

@@ -29,7 +29,8 @@ def pending(requests: DataFrame) -> DataFrame:
 
 
 def as_of_lit(as_of: dt.datetime) -> Column:
-    return F.lit(as_of).cast("timestamp")
+    """``as_of`` as an instant; without a zone it is UTC."""
+    return F.lit(as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
 def tomorrow(as_of: dt.datetime) -> Column:

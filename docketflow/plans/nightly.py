@@ -27,8 +27,6 @@ from docketflow.operators.feed import key_docket, parse_feed, validate_feed
 from docketflow.operators.index import citation_index
 from docketflow.plans.outbox import _exists
 
-INDEX_FILES = 8
-
 
 def publish_snapshot(spark: SparkSession, lines: DataFrame, as_of: dt.datetime, store: str,
                      strict: bool = False) -> str:
@@ -52,7 +50,7 @@ def publish_snapshot(spark: SparkSession, lines: DataFrame, as_of: dt.datetime,
     folder = f"{store}/snapshots/file_date={file_date}/run={uuid.uuid4().hex}"
     build_cases(key_docket(valid)).drop("feed_file").write.parquet(f"{folder}/cases")
     cases = spark.read.parquet(f"{folder}/cases")
-    (citation_index(cases).repartitionByRange(INDEX_FILES, "citation_id")
+    (citation_index(cases).repartitionByRange("citation_id")
      .sortWithinPartitions("citation_id", "case_id").write.parquet(f"{folder}/citation_index"))
     (spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), file_date, as_of, folder)],
                            "published_at timestamp, file_date date, as_of timestamp, folder string")

@@ -14,20 +14,7 @@ FEED_FILE_SUFFIX = ".csv"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A large table arrives in many splits and is returned as it is; a small
-    one stored as a single row group would otherwise leave every per-line
-    expression to one task.  Filters above the repartition still reach the
-    scan."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def feed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -65,22 +52,10 @@ def feed_file_for(day) -> str:
     return f"{FEED_FILE_PREFIX}{day:%m%d%Y}{FEED_FILE_SUFFIX}"
 
 
-# Feed date bounds already computed, keyed by the table's plan and files.
-# Parquet files are immutable, so new data means new files and a new key.
-_DATE_BOUNDS: dict[tuple, tuple] = {}
-
-
 def _date_bounds(lines: DataFrame):
-    files = tuple(sorted(lines.inputFiles()))
-    key = (lines.semanticHash(), files) if files else None
-    if key is not None and key in _DATE_BOUNDS:
-        return _DATE_BOUNDS[key]
     day = feed_file_date(F.col("feed_file"))
-    row = lines.select(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    bounds = (row["lo"], row["hi"]) if row else (None, None)
-    if key is not None:
-        _DATE_BOUNDS[key] = bounds
-    return bounds
+    row = lines.select("feed_file").distinct().select(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    return row["lo"], row["hi"]
 
 
 def latest_feed_date(lines: DataFrame):

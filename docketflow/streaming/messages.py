@@ -1,11 +1,7 @@
 """Reading, deduplicating, classifying and counting the message stream.
 
-Repeated deliveries are identical rows, so deduplication keys on msg_id with
-an arrival-time watermark: state for a message id is kept until arrivals have
-moved a full ``DEDUP_DELAY`` past it, which bounds the state while every
-repeat arriving within that delay is dropped.  Event-time lateness (a
-message sent long before it arrived) does not matter to it, so late
-messages are kept.
+Repeated deliveries are identical rows, so deduplication keys on msg_id.  It
+has no time limit: files may land in any order and late messages are kept.
 """
 
 from __future__ import annotations
@@ -18,25 +14,23 @@ from docketflow.functions.time import utc_hour
 from docketflow.operators.dialog import classify
 from docketflow.plans.outbox import _exists
 
-DEDUP_DELAY = "1 day"
 LATE_AFTER_SECONDS = 3600
 
 
 def read_message_stream(spark: SparkSession, folder: str, schema: StructType,
-                        file_pattern: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream (optionally only the
-    files matching ``file_pattern``)."""
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream.  ``folder`` may be a
+    pattern, which then matches files or folders of files."""
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
 
 
 def dedup_stream(stream: DataFrame) -> DataFrame:
-    return (stream.withWatermark("received_at", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark(["msg_id"]))
+    """The first copy of every message, however late it lands.  All ids stay in
+    the state store, which keeps them on disk (``session.DEFAULT_CONF``)."""
+    return stream.dropDuplicates(["msg_id"])
 
 
 def lookup_stream(stream: DataFrame, stats: DataFrame) -> DataFrame:
