@@ -21,7 +21,11 @@ def test_nightly_publish_and_switch(spark, root, scratch):
     lines = tables.feed_lines(spark, root)
     as_of = params.default_as_of(lines)
     store = f"{scratch}/store"
+    # The number of index files follows the data; without merging, this small one has several too.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
     first = nightly.publish_snapshot(spark, lines, as_of, store)
+    spark.conf.set(merge, "true")
     assert nightly.current_folder(spark, store) == first
     want = jobs.nightly_case_load(spark, root, as_of)
     assert normalized_rows(nightly.read_current(spark, store).select(*want.columns).collect()) == \
