@@ -10,7 +10,9 @@ total favour the random model.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -52,8 +54,12 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
 
 def other_tokens(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, str]]:
     """Start and text of long tokens that overlap none of the spans."""
+    ordered = sorted((start, end) for _, start, end in spans)
+    starts = [start for start, _ in ordered]
+    reach = list(accumulate((end for _, end in ordered), max))
     for m in _TOKEN.finditer(text):
-        if not any(start < m.end() and m.start() < end for _, start, end in spans):
+        before = bisect_left(starts, m.end())
+        if not before or reach[before - 1] <= m.start():
             yield m.start(), m.group()
 
 
