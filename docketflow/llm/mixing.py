@@ -12,7 +12,7 @@ order while their running size fits.  One further document, whose size is
 closest to the gap that is left, closes it.
 
 Running sizes are summed in two levels.  Each source is cut into consecutive
-ranges of keys of about ``ROWS_PER_RANGE`` documents; sizes add up inside a
+ranges of keys of at most about ``ROWS_PER_RANGE`` documents; sizes add up inside a
 range, and the totals of earlier ranges are added to them.  A source with a
 third of all documents is thus spread over many tasks.
 """
@@ -27,7 +27,7 @@ from docketflow.sources.work import store
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 5_000
 
 
 def prose_weight(size: Column, chars: Column) -> Column:
@@ -73,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
     (copies times size) for every row of ``docs``.
 
     ``docs`` has doc_id, source and text; ``quality`` names a column with a
-    positive weight per row (default: ``prose_weight``).  Null and empty texts
+    weight above 0 and up to 1 per row (default: ``prose_weight``).  Null and empty texts
     have size 0 and are repeated as often as their source is in full.  A null
     source is a source.  Rows that are equal in every column share one draw.
     No rows give no rows.
@@ -96,8 +96,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
     keyed = (sized.alias("d").join(targets.alias("t"), same_source)
              .select("d.*", "source_size", "target", "epochs", "rest", "n_docs")
              .withColumn("key", -F.log(uniform) / F.greatest(F.col("weight"), F.lit(1e-9)))
-             # Keys with weight 1 are spread evenly over the ranges by their distribution function.
-             .withColumn("range", F.floor((1 - F.exp(-F.col("key")))
+             # On this scale keys lie at most as densely as one source per unit, whatever
+             # their weights, so no range is expected to hold more than ROWS_PER_RANGE.
+             .withColumn("range", F.floor(F.when(F.col("key") < 1, F.col("key")).otherwise(1 + F.log("key"))
                                           * F.ceil(F.col("n_docs") / ROWS_PER_RANGE))))
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     earlier = (Window.partitionBy("source").orderBy("range")
