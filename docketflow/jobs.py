@@ -134,6 +134,11 @@ def citation_lookup(spark: SparkSession, root: str, citation: str | None = None,
             .select("id", "defendant", "date", "time", "room", "payable", "first_line_no"))
 
 
+def citation_lookup_batch(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
+    """Every case that holds a citation id which someone has texted in."""
+    return index_op.lookup_batch(_file_cases(spark, root, feed_file), tables.messages(spark, root), "body")
+
+
 def citation_resolution(spark: SparkSession, root: str, feed_file: str | None = None) -> DataFrame:
     stats = index_op.citation_stats(_file_cases(spark, root, feed_file))
     return (index_op.resolve_citations(tables.queued(spark, root), stats)
@@ -292,6 +297,15 @@ def outbox_append(spark: SparkSession, root: str, as_of: dt.datetime | None = No
     return outbox_plan.read_outbox(spark, target)
 
 
+def outbox_export(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
+                  passphrase: str | None = None, outbox_root: str | None = None) -> DataFrame:
+    """One day's notices with readable phones, from the given outbox or from
+    one that both sweeps fill first."""
+    when = _as_of(spark, root, as_of)
+    outbox = outbox_plan.read_outbox(spark, outbox_root) if outbox_root else outbox_append(spark, root, when)
+    return outbox_plan.export_notices(spark, outbox, when, _passphrase(spark, passphrase))
+
+
 def request_sent_marking(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
                          outbox_root: str | None = None) -> DataFrame:
     outbox = outbox_append(spark, root, as_of, outbox_root)
@@ -364,7 +378,8 @@ def reminder_requests_append(spark: SparkSession, root: str, feed_file: str | No
     (a fresh one unless given) and return the rows added."""
     cases = _file_cases(spark, root, feed_file)
     replies = dialog_op.replay(_classified(spark, root, feed_file))
-    rows = requests_plan.new_reminder_rows(spark, replies, cases, _passphrase(spark, passphrase))
+    rows = requests_plan.new_reminder_rows(
+        requests_plan.seal_phones(spark, replies, _passphrase(spark, passphrase)), cases)
     folder = target or f"{work_root(spark)}/reminders/{uuid.uuid4().hex}"
     return requests_plan.append_requests(spark, rows, folder, tables.reminders(spark, root),
                                          "reminder_id")
@@ -373,7 +388,8 @@ def reminder_requests_append(spark: SparkSession, root: str, feed_file: str | No
 def queue_requests_append(spark: SparkSession, root: str, feed_file: str | None = None,
                           passphrase: str | None = None, target: str | None = None) -> DataFrame:
     replies = dialog_op.replay(_classified(spark, root, feed_file))
-    rows = requests_plan.new_queue_rows(spark, replies, _passphrase(spark, passphrase))
+    rows = requests_plan.new_queue_rows(
+        requests_plan.seal_phones(spark, replies, _passphrase(spark, passphrase)))
     folder = target or f"{work_root(spark)}/queued/{uuid.uuid4().hex}"
     return requests_plan.append_requests(spark, rows, folder, tables.queued(spark, root),
                                          "queued_id")
@@ -554,6 +570,11 @@ def orphan_reminders(spark: SparkSession, root: str, as_of: dt.datetime | None =
                                      snapshot_cases(spark, root, when), when)
 
 
+def missed_reminders(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return audit_op.missed_reminders(tables.reminders(spark, root), tables.feed_lines(spark, root),
+                                     _as_of(spark, root, as_of))
+
+
 def reminder_forecast(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     when = _as_of(spark, root, as_of)
     return audit_op.reminder_forecast(tables.reminders(spark, root),

@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.functions.time import whole_days
+from docketflow.functions.time import utc_date, whole_days
 from docketflow.operators import feed as feed_sql
 from docketflow.operators import sweeps as sweeps_sql
 from docketflow.operators.sweeps import as_of_lit, pending
 from docketflow.params import utc_date as utc_day
+from docketflow.sources.tables import feed_file_date
 
 
 def reminder_date_changes(reminders: DataFrame, cases: DataFrame) -> DataFrame:
@@ -58,7 +59,43 @@ def duplicate_subscriptions(reminders: DataFrame) -> DataFrame:
             .filter(F.col("n_reminders") >= 2))
 
 
+def missed_reminders(reminders: DataFrame, lines: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Pending reminders whose hearing has come: reminder_id, case_id,
+    hearing_date, last_file_date (the newest file that lists the case) and
+    sweep_missed: whether the file two days before the hearing listed it, so
+    that a sweep on the day between would have sent the notice.
+
+    Reminders made on the hearing's day or later could not be served and are
+    left out.  Case dates come straight from the lines, without nested cases.
+    """
+    today = F.lit(utc_day(as_of))
+    listed = (feed_sql.docket(lines).groupBy("feed_file", F.col("case_id"))
+              .agg(F.max("date").alias("date"))
+              .withColumn("file_date", feed_file_date(F.col("feed_file"))).filter(F.col("file_date") < today))
+    in_time = F.when(F.col("date") == F.date_add("file_date", 2), F.col("date"))
+    hearings = (listed.groupBy("case_id")
+                .agg(F.max_by("date", "file_date").alias("hearing_date"), F.max("file_date").alias("last_file_date"),
+                     F.collect_set(in_time).alias("served"))  # one date per file at most
+                .filter(F.col("hearing_date") <= today))
+    in_reach = F.coalesce(utc_date(F.col("created_at")) < F.col("hearing_date"), F.lit(True))
+    return (pending(reminders).join(hearings, "case_id").filter(in_reach)
+            .select("reminder_id", "case_id", "hearing_date", "last_file_date",
+                    F.array_contains("served", F.col("hearing_date")).alias("sweep_missed")))
+
+
 # DuckDB statements for testing (see sweeps._SWEEP_CTES for ``run_at``).
+MISSED_REMINDERS_SQL = feed_sql.docket_sql(all_files=True) + """,
+snaps AS (SELECT """ + sweeps_sql._FILE_DATE + """ AS file_date, id, date FROM file_cases),
+run_at AS (SELECT max(""" + sweeps_sql._FILE_DATE + """) + 1 AS today FROM feed_lines),
+latest AS (
+  SELECT id, max(file_date) AS last_file_date, arg_max(date, file_date) AS hearing_date
+  FROM snaps, run_at WHERE file_date < today GROUP BY id)
+SELECT r.reminder_id, r.case_id, l.hearing_date, l.last_file_date,
+       (r.case_id, l.hearing_date) IN (SELECT (id, date) FROM snaps WHERE date = file_date + 2) AS sweep_missed
+FROM reminders r JOIN latest l ON r.case_id = l.id, run_at
+WHERE r.sent = false AND l.hearing_date <= run_at.today
+  AND (r.created_at IS NULL OR CAST(r.created_at AS DATE) < l.hearing_date)"""
+
 REMINDER_DATE_CHANGES_SQL = feed_sql.docket_sql() + """,
 offered AS (
   SELECT reminder_id, case_id,

@@ -15,13 +15,14 @@ from docketflow.operators import feed as feed_sql
 from docketflow.operators.cases import payable
 
 
-def citation_index(cases: DataFrame) -> DataFrame:
+def citation_index(cases: DataFrame, *per: str) -> DataFrame:
     """One row per distinct (kept citation id, case): citation_id, case_id,
-    first_line_no, n_cases (cases holding that id)."""
-    pairs = (cases.select(F.explode(F.array_distinct(F.col("citations.id"))).alias("citation_id"),
+    first_line_no, n_cases (cases holding that id).  Columns named in ``per``,
+    such as feed_file, keep the indexes of several snapshots apart."""
+    pairs = (cases.select(*per, F.explode(F.array_distinct(F.col("citations.id"))).alias("citation_id"),
                           F.col("id").alias("case_id"), "first_line_no"))
-    counts = pairs.groupBy("citation_id").agg(F.count(F.lit(1)).alias("n_cases"))
-    return pairs.join(counts, "citation_id")
+    counts = pairs.groupBy(*per, "citation_id").agg(F.count(F.lit(1)).alias("n_cases"))
+    return pairs.join(counts, [*per, "citation_id"])
 
 
 def citation_stats(cases: DataFrame) -> DataFrame:
@@ -46,6 +47,16 @@ def lookup_cases(cases: DataFrame, citation: str) -> DataFrame:
     return cases.filter((F.lit(citation) != "") & F.array_contains(F.col("citations.id"), wanted))
 
 
+def lookup_batch(cases: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """``lookup_cases`` for a whole column of ids: one row per distinct
+    upper-cased id and case that holds it.  Null and empty texts find nothing."""
+    wanted = texts.select(F.upper(column).alias("citation_id")).filter("citation_id <> ''").distinct()
+    held = cases.select("id", "defendant", "date", "time", "room", payable(F.col("citations")).alias("payable"),
+                        "first_line_no", F.explode(F.array_distinct("citations.id")).alias("citation_id"))
+    return held.join(wanted, "citation_id").select(
+        "citation_id", "id", "defendant", "date", "time", "room", "payable", "first_line_no")
+
+
 def resolve_citations(requests: DataFrame, stats: DataFrame, column: str = "citation_id") -> DataFrame:
     """Add n_matches (0 when none) and first_case_id to each request.
 
@@ -78,6 +89,13 @@ SELECT id, defendant, date, time, room,
 FROM file_cases, wanted
 WHERE wanted.cid <> '' AND list_contains(list_transform(citations, lambda c: c.id), wanted.cid)"""
 
+CITATION_LOOKUP_BATCH_SQL = feed_sql.docket_sql() + _INDEX_CTE + """
+SELECT i.citation_id, c.id, c.defendant, c.date, c.time, c.room,
+       len(list_filter(c.citations, lambda x: x.payable IS DISTINCT FROM '1')) = 0 AS payable,
+       c.first_line_no
+FROM idx i JOIN file_cases c ON i.case_id = c.id
+WHERE i.citation_id IN (SELECT upper(body) FROM messages WHERE body <> '')"""
+
 CITATION_RESOLUTION_SQL = feed_sql.docket_sql() + _INDEX_CTE + """
 SELECT q.queued_id, count(i.case_id) AS n_matches,
        arg_min(i.case_id, i.first_line_no) AS first_case_id

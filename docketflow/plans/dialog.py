@@ -11,29 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketflow.functions import crypto
 from docketflow.operators.dialog import classify, dedup_messages, replay
 from docketflow.operators.index import citation_stats
 from docketflow.plans.outbox import append_outbox
 from docketflow.session import work_root
 from docketflow.plans.requests import (append_requests, new_queue_rows, new_reminder_rows,
-                                       render_replies)
+                                       render_replies, seal_phones)
 
 
 def run_replay(spark: SparkSession, messages: DataFrame, cases: DataFrame, templates: DataFrame,
                reminders: DataFrame, queued: DataFrame, passphrase: str, store: str) -> DataFrame:
-    """Replay the log against ``cases``; returns the replies."""
-    work = replay(classify(dedup_messages(messages), citation_stats(cases)))
+    """Replay the log against ``cases``; returns the replies, phones as ciphertext."""
+    work = seal_phones(spark, replay(classify(dedup_messages(messages), citation_stats(cases))), passphrase)
     work_root(spark)
     work = work.checkpoint(eager=True)
-    append_requests(spark, new_reminder_rows(spark, work, cases, passphrase),
+    append_requests(spark, new_reminder_rows(work, cases),
                     f"{store}/reminders", reminders, "reminder_id")
-    append_requests(spark, new_queue_rows(spark, work, passphrase), f"{store}/queued", queued,
+    append_requests(spark, new_queue_rows(work), f"{store}/queued", queued,
                     "queued_id")
     notes = (render_replies(work, cases, templates)
              .join(work.select("msg_id", "phone", "ts"), "msg_id")
-             .select(F.lit("dialog").alias("source"), F.col("msg_id").alias("source_id"), "kind",
-                     crypto.legacy_encrypt(F.col("phone"), passphrase, spark).alias("phone"),
+             .select(F.lit("dialog").alias("source"), F.col("msg_id").alias("source_id"), "kind", "phone",
                      "body", F.col("ts").alias("created_at")))
     append_outbox(spark, notes, f"{store}/outbox")
     return work

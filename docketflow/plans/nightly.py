@@ -7,8 +7,8 @@ Store layout under ``store``:
 * ``published/``                     one row per publish (append-only).
 
 A run writes its snapshot into a folder no reader knows yet, then appends
-one row naming it to ``published``; readers take the newest row.  Readers
-therefore never see a half-written snapshot, the previous snapshot stays
+one row naming it to ``published``; readers take the newest file's last row,
+so reloading an old day never puts old cases back in service.  Readers never see a half-written snapshot, the previous snapshot stays
 readable until the switch, and a rerun for the same ``as_of`` publishes
 identical content under a new run id.
 """
@@ -62,7 +62,7 @@ def current_folder(spark: SparkSession, store: str) -> str | None:
     if not _exists(spark, f"{store}/published"):
         return None
     row = (spark.read.parquet(f"{store}/published")
-           .orderBy(F.desc("published_at"), F.desc("folder")).select("folder").first())
+           .orderBy(F.desc("file_date"), F.desc("published_at"), F.desc("folder")).select("folder").first())
     return row["folder"] if row else None
 
 

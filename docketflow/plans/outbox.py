@@ -9,10 +9,15 @@ sent when its stored flag is true or it has an outbox row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketflow.functions.crypto import legacy_decrypt
+from docketflow.functions.time import utc_date
 from docketflow.operators.sweeps import new_outbox_rows
+from docketflow.params import utc_date as utc_day
 from docketflow.session import work_root
 
 OUTBOX_SCHEMA = ("source string, source_id bigint, kind string, phone string, body string, "
@@ -43,6 +48,16 @@ def read_outbox(spark: SparkSession, outbox_root: str, source: str | None = None
     return out.select("source", "source_id", "kind", "phone", "body", "created_at")
 
 
+def export_notices(spark: SparkSession, outbox: DataFrame, as_of: dt.datetime,
+                   passphrase: str) -> DataFrame:
+    """The notices written on the UTC day of ``as_of``, with readable phones for
+    the SMS gateway.  A phone that is missing or cannot be opened is null; its
+    notice stays, for someone to follow up.  Nothing is stored."""
+    return (outbox.filter(utc_date(F.col("created_at")) == F.lit(utc_day(as_of)))
+            .select("source", "source_id", "kind", legacy_decrypt(F.col("phone"), passphrase, spark).alias("phone"),
+                    "body"))
+
+
 def append_outbox(spark: SparkSession, rows: DataFrame, outbox_root: str) -> DataFrame:
     """Append rows not yet in the outbox, per source folder; returns what was
     new.  The new rows are materialized once so the anti-join and the write

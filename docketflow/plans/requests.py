@@ -34,8 +34,14 @@ def render_replies(replies: DataFrame, cases: DataFrame, templates: DataFrame) -
             .select("msg_id", "kind", filled.alias("body")))
 
 
-def new_reminder_rows(spark: SparkSession, replies: DataFrame, cases: DataFrame,
-                      passphrase: str) -> DataFrame:
+def seal_phones(spark: SparkSession, replies: DataFrame, passphrase: str) -> DataFrame:
+    """Replies with phones as the request tables store them.  Seal before
+    anything is written, checkpoints included."""
+    return replies.withColumn("phone", crypto.legacy_encrypt(F.col("phone"), passphrase, spark))
+
+
+def new_reminder_rows(replies: DataFrame, cases: DataFrame) -> DataFrame:
+    """Reminder rows for the accepted offers among replies with sealed phones."""
     snapshot = cases.select(F.col("id").alias("reminder_case_id"),
                             case_json(F.col("id"), F.col("defendant"), F.col("date"),
                                       F.col("time"), F.col("room"), F.col("citations"))
@@ -43,18 +49,16 @@ def new_reminder_rows(spark: SparkSession, replies: DataFrame, cases: DataFrame,
     return (replies.filter(F.col("reminder_case_id").isNotNull())
             .join(snapshot, "reminder_case_id", "left")
             .select(F.col("msg_id").alias("reminder_id"), F.col("msg_id").alias("source_msg_id"),
-                    F.col("ts").alias("created_at"), F.col("reminder_case_id").alias("case_id"),
-                    crypto.legacy_encrypt(F.col("phone"), passphrase, spark).alias("phone"),
+                    F.col("ts").alias("created_at"), F.col("reminder_case_id").alias("case_id"), "phone",
                     F.lit(False).alias("sent"), "original_case"))
 
 
-def new_queue_rows(spark: SparkSession, replies: DataFrame, passphrase: str) -> DataFrame:
+def new_queue_rows(replies: DataFrame) -> DataFrame:
+    """Watch rows for the accepted offers among replies with sealed phones."""
     return (replies.filter(F.col("watch_citation_id").isNotNull())
             .select(F.col("msg_id").alias("queued_id"), F.col("msg_id").alias("source_msg_id"),
                     F.col("ts").alias("created_at"),
-                    F.col("watch_citation_id").alias("citation_id"),
-                    crypto.legacy_encrypt(F.col("phone"), passphrase, spark).alias("phone"),
-                    F.lit(False).alias("sent")))
+                    F.col("watch_citation_id").alias("citation_id"), "phone", F.lit(False).alias("sent")))
 
 
 def append_requests(spark: SparkSession, rows: DataFrame, folder: str, base: DataFrame,

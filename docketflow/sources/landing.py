@@ -28,8 +28,8 @@ from docketflow.sources.tables import feed_file_for
 ROW_INDEX_BITS = 33
 
 
-def read_landed(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """Landed docket files under ``folder`` (optionally only names matching
+def read_landed(spark: SparkSession, folder: str | list[str], pattern: str | None = None) -> DataFrame:
+    """Landed docket files under ``folder``, or at a list of paths (optionally only names matching
     ``pattern``) as feed_file, line_no, line.  Only ``\\n`` ends a line, so a
     carriage return stays in the line for the parser to handle."""
     reader = spark.read.option("lineSep", "\n")
