@@ -7,7 +7,8 @@ neighbours are aligned by longest common subsequence, and lines that both have
 
 Two checks keep articles whole.  Markup that names its purpose decides first:
 lines inside ``article`` or ``main`` stay even if a neighbour quotes them, and
-lines inside menus, forms, adverts and the like go even if no neighbour has them.
+lines inside menus, forms, adverts and the like go even if no neighbour has them,
+unless such an element wraps the page's content.
 And a neighbour that shares nearly everything is a copy of the page, not a page
 with the same template; it deletes nothing.
 """
@@ -40,49 +41,64 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _BLOCKS = frozenset("""address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
-_ARTICLE = frozenset(("article", "main"))
-_BOILERPLATE = frozenset("aside button dialog fieldset footer form header menu nav".split())
-#: Words in a class, id or role that name boilerplate.
-_BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment
-comments consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter
-notice popup promo promoted related respond search share sharing sidebar social sponsor sponsored subscribe toolbar
-widget""".split())
+#: Elements that are boilerplate wherever they stand.
+_BOILERPLATE = frozenset("aside button dialog footer header menu nav".split())
+#: Elements that are boilerplate unless they hold the main content.
+_DOUBTFUL = frozenset(("fieldset", "form"))
+#: Words in a class, id or role that name boilerplate; the same holds for these.
+_BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs consent
+contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice popup promo
+promoted search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that name what readers or other articles say, which can be longer than the article.
+_TALK_NAMES = frozenset("comment comments disqus related respond".split())
 _NO_END = frozenset(("hr", "br", "img", "input", "meta", "link", "wbr"))
 #: Elements that a new block ends if they were left open.
 _ENDED_BY_BLOCK = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6"))
 
 BOILERPLATE, OPEN, ARTICLE = 0, 1, 2
+#: What the markup of an element says about it.
+_IS_PAGE, _IS_MAIN, _IS_ARTICLE, _IS_BOILERPLATE, _IS_DOUBTFUL, _IS_TALK = range(6)
 
 
 def page_lines(html: str | None) -> list[tuple[int, str]]:
     """(zone, text) of each block of a page that has text, in page order.
 
     The zone is that of the innermost element whose markup tells: ``ARTICLE``,
-    ``BOILERPLATE`` (which everything inside keeps), or else ``OPEN``.
+    ``BOILERPLATE``, or else ``OPEN``.
     """
     lines: list[tuple[int, str]] = []
     parts: list[str] = []
     stack: list[tuple[str, int]] = []
-    zone, at = OPEN, 0
+    # Elements whose markup tells something, the page first.
+    kinds, parents, prose, titled = [_IS_PAGE], [0], [0], [False]
+    inside = at = 0
+    linked = False
     html = html or ""
 
+    def add(text: str) -> None:
+        parts.append(unescape(text) if "&" in text else text)
+        if not linked:
+            prose[inside] += len(text.strip())
+
     def end_block() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            lines.append((zone, text))
+            lines.append((inside, text))
 
     for token in _TOKEN.finditer(html):
         if token.start() > at:
-            text = html[at:token.start()]
-            parts.append(unescape(text) if "&" in text else text)
+            add(html[at:token.start()])
         at = token.end()
         name = (token[3] or "").lower()
         if name == "br":
             parts.append(" ")
+        elif name == "a":
+            linked = not token[2]
         if name not in _BLOCKS:
             continue
         end_block()
+        linked = False
         if token[2]:
             if any(opened == name for opened, _ in stack):
                 while stack.pop()[0] != name:
@@ -90,25 +106,84 @@ def page_lines(html: str | None) -> list[tuple[int, str]]:
         else:
             while stack and stack[-1][0] in _ENDED_BY_BLOCK:
                 stack.pop()
-            outer = stack[-1][1] if stack else OPEN
+            outer = stack[-1][1] if stack else 0
             if name not in _NO_END:
-                inner = (BOILERPLATE if outer == BOILERPLATE or _boilerplate(name, token[4])
-                         else ARTICLE if name in _ARTICLE else outer)
-                stack.append((name, inner))
-        zone = stack[-1][1] if stack else OPEN
+                kind = _kind(name, token[4])
+                if kind != _IS_PAGE:
+                    kinds.append(kind)
+                    parents.append(outer)
+                    prose.append(0)
+                    titled.append(False)
+                    outer = len(kinds) - 1
+                titled[outer] |= name == "h1"
+                stack.append((name, outer))
+        inside = stack[-1][1] if stack else 0
     if at < len(html):
-        parts.append(unescape(html[at:]))
+        add(html[at:])
     end_block()
-    return lines
+    zones = _zones(kinds, parents, prose, titled)
+    return [(zones[element], text) for element, text in lines]
 
 
-def _boilerplate(name: str, attributes: str) -> bool:
+def _kind(name: str, attributes: str) -> int:
+    if name == "main":
+        return _IS_MAIN
+    if name == "article":
+        return _IS_ARTICLE
     if name in _BOILERPLATE:
-        return True
-    if "=" not in attributes or name in ("html", "body", "article", "main"):
-        return False
-    return any(not _BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", "".join(m.groups("")).lower()))
-               for m in _NAMED.finditer(attributes))
+        return _IS_BOILERPLATE
+    if "=" in attributes and name not in ("html", "body"):
+        words = {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z0-9]+", "".join(m.groups("")).lower())}
+        if not _TALK_NAMES.isdisjoint(words):
+            return _IS_TALK
+        if not _BOILERPLATE_NAMES.isdisjoint(words):
+            return _IS_DOUBTFUL
+    return _IS_DOUBTFUL if name in _DOUBTFUL else _IS_PAGE
+
+
+def _zones(kinds: list[int], parents: list[int], prose: list[int], titled: list[bool]) -> list[int]:
+    """The zone of each element; ``prose`` is the length of its text outside links.
+
+    A form, or an element with a name like ``has-sidebar``, can wrap the whole
+    content.  It does if it has no less prose than what stands beside it in
+    plain elements, and at least half of that of any other such element there.
+    Comments can be longer than their article, so elements named like these must
+    have the title as well, or all there is.  ``main`` is never boilerplate.  An
+    ``article`` in a named element that wraps less may be a teaser or the
+    content: it is left open, for a marked article or the neighbours to decide.
+    """
+    held, plain, most = prose[:], prose[:], [0] * len(kinds)
+    for k in range(len(kinds) - 1, 0, -1):
+        outer, kind = parents[k], kinds[k]
+        if kind == _IS_BOILERPLATE:
+            continue
+        held[outer] += held[k]
+        titled[outer] |= titled[k]
+        if kind in (_IS_MAIN, _IS_ARTICLE):
+            plain[outer] += held[k]
+        else:
+            most[outer] = max(most[outer], held[k])
+    named = -1  # boilerplate by its name only
+    zones = [OPEN]
+    for k in range(1, len(kinds)):
+        outer, kind = parents[k], kinds[k]
+        zone = zones[outer]
+        if kind == _IS_MAIN:
+            zone = ARTICLE
+        elif kind == _IS_BOILERPLATE:
+            zone = BOILERPLATE
+        elif kind == _IS_ARTICLE:
+            zone = {BOILERPLATE: BOILERPLATE, named: OPEN}.get(zone, ARTICLE)
+        elif zone not in (BOILERPLATE, named):
+            wraps = held[k] >= plain[outer] and 2 * held[k] >= most[outer]
+            if kind == _IS_TALK:
+                wraps = wraps and (titled[k] or held[k] == held[outer])
+            if not wraps:
+                zone = BOILERPLATE if kind == _IS_TALK else named
+        elif kind == _IS_TALK:
+            zone = BOILERPLATE
+        zones.append(zone)
+    return [max(zone, BOILERPLATE) for zone in zones]
 
 
 def main_lines(html: str | None) -> tuple[list[str], bool]:

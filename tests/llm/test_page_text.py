@@ -24,6 +24,24 @@ def test_cut_off_and_odd_pages():
     assert main_lines('<p title="a>b">x</p></div><p>y')[0] == ["x", "y"]
 
 
+def test_wrappers_named_like_boilerplate_keep_the_content():
+    text = "<p>A long enough story about a town.<p>It has a second part."
+    want = ["A long enough story about a town.", "It has a second part."]
+    menu = '<div id="menu"><a href="/">Home page of the town</a> <a href="/all">All the stories there are</a></div>'
+    for wrapper in ('<form id="aspnetForm">{}</form>', '<div class="has-sidebar">{}</div>',
+                    '<form><div class="no-ads"><div class="comments-open"><h1></h1>{}</div></div></form>'):
+        for inner in ("<div>{}</div>", "<article>{}</article>", "<main>{}</main>"):
+            page = menu + wrapper.format(inner.format(text) + '<div class="sidebar"><p>Short note</div>')
+            assert main_lines(page)[0] == want, page
+            assert main_lines(f"<main>{wrapper.format(inner.format(text))}</main>")[0] == want
+    talk = '<div id="comments"><article><p>{}</article></div>'.format("So much to say. " * 50)
+    teaser = '<div class="widget"><article>Read this</article></div>'
+    assert main_lines(f"<article>{text}</article>{talk}{teaser}") == (want, True)
+    assert main_lines(f"<article>{text}{talk}</article>") == (want, True)
+    assert main_lines(f"<div>{text}</div>{talk}") == (want, False)
+    assert main_lines(f"<div>{text}</div>{teaser}")[0][:2] == want
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     rng = random.Random(4)
 
