@@ -37,9 +37,6 @@ BLOCK = 2_000
 DIMENSIONS = 48
 PASSAGE_WORDS = 64
 MIN_COSINE = 0.6
-#: The latent space is fitted to the passages of about so many documents, those
-#: with the smallest hashes; every passage is searched.
-FIT_DOCUMENTS = 10_000
 #: Windows hold most of a passage, not all; they need so much of what it must share.
 SLACK = 0.7
 #: Windows begin at every so-many-th word.
@@ -224,7 +221,10 @@ def overlap(item: np.ndarray, answer: np.ndarray, words: np.ndarray) -> float:
 
 def _search(numbered: DataFrame, items: Items, weights: np.ndarray, latent: np.ndarray) -> DataFrame:
     """doc_id, row_hash, item (its number) and overlap of each leak."""
-    vectors = (latent * weights[:, None]).astype(np.float32)
+    # Rare words have short vectors in the latent space.  At one length, they count
+    # by their weight beside the common words around them.
+    length = np.linalg.norm(latent, axis=1, keepdims=True)
+    vectors = (latent / np.where(length > 0, length, 1) * weights[:, None]).astype(np.float32)
     # Items of like length share their windows.
     classes: dict[int, list[int]] = {}
     for k, words in enumerate(items.words):
@@ -309,9 +309,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             continue
         numbered = store(_numbered(docs, items.vocabulary), "numbered")
         weights = term_weights(numbered, len(items.vocabulary))
-        share = min(1.0, FIT_DOCUMENTS / max(numbered.count(), 1))
-        fitted = numbered.filter(F.pmod("row_hash", F.lit(1 << 30)) < int(share * (1 << 30)))
-        found = _search(numbered, items, weights, latent_terms(fitted, weights))
+        found = _search(numbered, items, weights, latent_terms(numbered, weights))
         names = spark.createDataFrame(list(enumerate(items.ids)), f"item int, item_id {kinds['item_id']}")
         leaks = leaks.union(found.join(F.broadcast(names), "item")  # at most BLOCK rows
                             .select("doc_id", "row_hash", "item_id", "overlap"))

@@ -69,3 +69,18 @@ def test_a_paraphrase_needs_its_answer(spark):
     benchmark = spark.createDataFrame([(7, " ".join(question), " ".join(answer))],
                                       "item_id long, text string, answer string")
     assert [r.doc_id for r in find_leaks(docs, benchmark).collect()] == [1]
+
+
+def test_items_of_words_that_hardly_any_document_holds(spark):
+    rng = random.Random(8)
+    items = [[f"rare{k}x{n}" for n in range(20)] for k in range(40)]
+    common = [f"word{n}" for n in range(50)]
+    rows = [(k, " ".join(rng.choices(common, k=12))) for k in range(20_000)]
+    for k, item in enumerate(items):
+        around = rng.choices(common, k=30)
+        rows.append((100_000 + k, " ".join(around + item[:9] + ["changed"] + item[10:] + around)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate([*items, common])],
+                                      "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {
+        (100_000 + k, k) for k in range(len(items))}
