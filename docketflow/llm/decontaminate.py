@@ -11,10 +11,14 @@ carry enough weight is projected into the latent space, and items with a close
 enough cosine become candidates.  Then the words themselves decide: the longest
 common subsequence must cover ``MIN_OVERLAP`` of the item, or, for a paraphrase,
 ``MIN_PARAPHRASE`` of it if the item's answer follows word for word as well.
+
+Word-for-word copies are also looked up directly, by the heaviest few words of
+each item.  Items of fewer than ``MIN_WORDS`` words are found only in this way.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -24,13 +28,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.llm.rolling import prefix_hashes, substring_hashes
+from docketflow.llm.rolling import mixed, prefix_hashes, substring_hashes
 from docketflow.llm.text import row_hash
 from docketflow.sources.work import store
 
 MIN_OVERLAP = 0.8
 MIN_PARAPHRASE = 0.6
-#: Items with fewer words are too common to be told from chance and are not sought.
+#: Items with fewer words must occur word for word; a part of them says nothing.
 MIN_WORDS = 5
 #: Items that are sought in one pass over the corpus; bounds what tasks hold.
 BLOCK = 2_000
@@ -48,22 +52,54 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
+#: What characters beyond ASCII are: letters, marks and digits of a word, words of
+#: their own (in scripts without spaces), or gaps.
+_GAP, _LETTER, _ALONE = 0, 1, 2
+_KIND = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(1 << 16)], np.uint8)
+for _low, _high in ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF),
+                    (0x2E80, 0x312F), (0x31A0, 0x9FFF), (0xA000, 0xA4CF), (0xA9E0, 0xA9FF), (0xAA60, 0xAA7F),
+                    (0xF900, 0xFAFF), (0xFF66, 0xFF9F)):
+    _KIND[_low:_high + 1] *= _ALONE
 
 
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of several texts, and the number of the text of each.
-    Words are runs of letters and digits; A-Z count as a-z."""
+    Words are runs of letters and digits; A-Z count as a-z.  In scripts without
+    spaces, such as Chinese, Japanese and Thai, every character is a word."""
     raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = _FOLD[np.frombuffer(b" ".join(raw) + b" ", np.uint8)]
     inside = _IN_WORD[data]
-    turns = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    if inside[0]:
-        turns = np.concatenate(([0], turns))
-    starts, ends = turns[::2], turns[1::2]
+    turns = inside[1:] != inside[:-1]
+    wide = np.flatnonzero(data >= 0xC2)
+    if len(wide):
+        kind, size = _wide_characters(data, wide)
+        gaps, sizes = wide[kind == _GAP], size[kind == _GAP]
+        for k in range(4):
+            inside[gaps[sizes > k] + k] = False
+        turns = inside[1:] != inside[:-1]
+    starts, ends = inside & np.append(True, turns), inside & np.append(turns, True)
+    if len(wide):
+        alone, sizes = wide[kind == _ALONE], size[kind == _ALONE]
+        starts[alone] = ends[alone + sizes - 1] = True
+        # What stands before and behind such a character ends and begins there.
+        before, behind = alone[alone > 0] - 1, alone + sizes
+        ends[before] |= inside[before]
+        starts[behind] |= inside[behind]
+    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     bounds = np.cumsum([len(r) + 1 for r in raw])
     return substring_hashes(prefix_hashes(data), starts, ends), np.searchsorted(bounds, starts, side="right")
 
 
+def _wide_characters(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Kind and number of bytes of the characters of several bytes that begin at ``at``."""
+    lead = data[at].astype(np.int32)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    second, third = (data[np.minimum(at + k, len(data) - 1)].astype(np.int32) & 63 for k in (1, 2))
+    point = np.where(size == 2, (lead & 31) << 6 | second, (lead & 15) << 12 | second << 6 | third)
+    # Beyond 16 bits, the planes from 2 on hold Chinese characters; emoji and rare scripts come before.
+    return np.where(size < 4, _KIND[point & 0xFFFF], np.where((lead & 7) << 2 | second >> 4 >= 2, _ALONE, _LETTER)), size
+
+
 @dataclass(frozen=True)
 class Items:
     """A block of benchmark items as sequences of word numbers."""
@@ -219,6 +255,50 @@ def overlap(item: np.ndarray, answer: np.ndarray, words: np.ndarray) -> float:
     return share if share >= MIN_OVERLAP or share >= MIN_PARAPHRASE and _holds(words, answer) else 0.0
 
 
+class Copies:
+    """Finds items word for word, by the ``MIN_WORDS`` words of each that weigh
+    most together, or all if it has fewer."""
+
+    def __init__(self, items: list[np.ndarray], weights: np.ndarray):
+        self.items = items
+        self.anchors = []
+        by_size: dict[int, list[tuple[int, int, int]]] = {}
+        for k, words in enumerate(items):
+            if size := min(len(words), MIN_WORDS):
+                at = int(np.convolve(weights[words], np.ones(size), "valid").argmax())
+                by_size.setdefault(size, []).append((int(self._keys(words, size)[at]), k, at))
+        for size, rows in by_size.items():
+            rows.sort()
+            keys, item, at = zip(*rows)
+            self.anchors.append((size, np.array(keys, np.uint64), np.array(item), np.array(at)))
+
+    @staticmethod
+    def _keys(words: np.ndarray, size: int) -> np.ndarray:
+        """A hash of every ``size`` words in a row."""
+        n = len(words) - size + 1
+        keys = np.zeros(max(n, 0), np.uint64)
+        for k in range(size if n > 0 else 0):
+            keys = mixed(keys + words[k:k + n].astype(np.uint64) + np.uint64(1))
+        return keys
+
+    def find(self, words: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
+        """(row, item) of the items in rows that begin at the places ``first``."""
+        found: set[tuple[int, int]] = set()
+        for size, keys, items, offsets in self.anchors:
+            places = number_words(self._keys(words, size), np.unique(keys))
+            hits = np.flatnonzero(places >= 0)
+            wanted = np.unique(keys)[places[hits]]
+            low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, side="right")
+            which = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
+            item, start = items[which], np.repeat(hits, high - low) - offsets[which]
+            row = np.searchsorted(first, start, side="right") - 1
+            for r, k, at in zip(row.tolist(), item.tolist(), start.tolist()):
+                if (r, k) not in found and at >= 0 and at + len(self.items[k]) <= first[r + 1] and np.array_equal(
+                        words[at:at + len(self.items[k])], self.items[k]):
+                    found.add((r, k))
+        return found
+
+
 def _search(numbered: DataFrame, items: Items, weights: np.ndarray, latent: np.ndarray) -> DataFrame:
     """doc_id, row_hash, item (its number) and overlap of each leak."""
     # Rare words have short vectors in the latent space.  At one length, they count
@@ -244,6 +324,7 @@ def _search(numbered: DataFrame, items: Items, weights: np.ndarray, latent: np.n
             sought.append((np.array(members), (aims / (np.linalg.norm(aims, axis=1, keepdims=True) + 1e-12)).T,
                            int(np.median([len(items.words[k]) for k in members])),
                            min(weight_of[items.words[k]].sum() for k in members)))
+        copies = Copies(items.words, weights)
         for rows, words, first in _joined(batches):
             if not len(words):
                 continue
@@ -252,7 +333,7 @@ def _search(numbered: DataFrame, items: Items, weights: np.ndarray, latent: np.n
             upto = np.zeros((len(blocks) + 1, blocks.shape[1]), np.float32)
             np.cumsum(blocks, axis=0, out=upto[1:])
             carried = np.concatenate(([0.0], np.cumsum(weight_of[padded])))[::STEP]
-            found: dict[tuple[int, int], float] = {}
+            found: dict[tuple[int, int], float] = dict.fromkeys(copies.find(words, first), 1.0)
             for members, aims, length, least in sought:
                 wide = max(1, round(length / STEP))
                 start = np.arange(0, max(len(blocks) - wide, 0) + 1, max(1, wide // 4))

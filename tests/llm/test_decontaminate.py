@@ -84,3 +84,21 @@ def test_items_of_words_that_hardly_any_document_holds(spark):
                                       "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {
         (100_000 + k, k) for k in range(len(items))}
+
+
+def test_scripts_without_spaces_are_split_into_characters():
+    def count(text):
+        return len(word_hashes([text])[0])
+    assert count("今日は、いい天気。") == 7 and count("ภาษาไทย") == 7 and count("𠀀𠀁") == 2
+    assert count("été “naïve” Straße") == 3 and count("안녕하세요 세계") == 2 and count("第3章abc") == 4
+    hashes, owner = word_hashes(["中文", "x中", "文"])
+    assert owner.tolist() == [0, 0, 1, 1, 2] and hashes[0] == hashes[3] and hashes[1] == hashes[4]
+
+
+def test_short_items_and_items_without_spaces(spark):
+    question = "地球から月までの距離はおよそ何キロメートルですか"
+    docs = spark.createDataFrame([
+        (1, f"昨日の試験に{question}という問題が出ました。"), (2, "地球は丸い。月も丸い。"), (3, "They asked: who WROTE Hamlet? Nobody knew."),
+        (4, "Hamlet, who wrote letters"), (5, "who wrote"), (6, "Hamlet"), (7, "一加一等于几？")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, question), (2, "Who wrote Hamlet?"), (3, "一加一")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(1, 1), (3, 2), (7, 3)}
