@@ -177,22 +177,26 @@ def _passages(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def term_weights(numbered: DataFrame, n_terms: int) -> np.ndarray:
-    """Inverse document frequency of each word, with passages as documents.
-
-    Words are counted over the whole corpus.  The share of passages that hold a
-    word follows from its count as if it fell on passages at random.
-    """
+    """Inverse document frequency of each word, with the passages of the whole
+    corpus as documents.  A word counts once in each passage that holds it."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The first place counts the passages.
         seen = np.zeros(n_terms + 1, np.int64)
-        for _, words, _ in _joined(batches):
-            seen += np.bincount(words + 1, minlength=n_terms + 1)
+        for _, words, first in _joined(batches):
+            if len(words):
+                passage = _passages(words, first)
+                known = words >= 0
+                held = np.sort(passage[known] * n_terms + words[known])
+                held = held[np.diff(held, prepend=-1) > 0]
+                seen[1:] += np.bincount(held % n_terms, minlength=n_terms)
+                seen[0] += passage[-1] + 1
         yield pd.DataFrame({"term": np.arange(n_terms + 1), "n": seen})
 
     sums = (numbered.select("words").mapInPandas(count, "term int, n long").filter("n > 0")
             .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
     seen = np.zeros(n_terms + 1)
     seen[sums["term"]] = sums["n"]
-    return -np.log(-np.expm1(-(seen[1:] + 1) / (seen.sum() / PASSAGE_WORDS + 1)))
+    return np.log((seen[0] + 2) / (seen[1:] + 1))
 
 
 def latent_terms(numbered: DataFrame, weights: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from docketflow.llm.decontaminate import clean_documents, common_length, find_leaks, word_hashes
+from docketflow.llm.decontaminate import clean_documents, common_length, find_leaks, term_weights, word_hashes
 
 
 def test_words_ignore_case_and_marks():
@@ -102,3 +102,10 @@ def test_short_items_and_items_without_spaces(spark):
         (4, "Hamlet, who wrote letters"), (5, "who wrote"), (6, "Hamlet"), (7, "一加一等于几？")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, question), (2, "Who wrote Hamlet?"), (3, "一加一")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(1, 1), (3, 2), (7, 3)}
+
+
+def test_a_word_counts_once_in_a_passage(spark):
+    texts = [[0] * 60 + [1], [1, -1], [1] * 65, [2], []]
+    rows = [(np.array(words, np.int32).tobytes(),) for words in texts]
+    weights = term_weights(spark.createDataFrame(rows, "words binary"), 4)
+    assert np.allclose(weights, np.log(7 / (np.array([1, 4, 1, 0]) + 1)))
