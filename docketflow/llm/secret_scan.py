@@ -28,6 +28,10 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Words and numbers within a token; capitals before small letters belong to them.
+_PART = re.compile(r"[A-Z]*[a-z]+|[A-Z]+|[0-9]+")
+#: Letters and digits a part of an identifier has on average; random strings have about 2.5.
+PART_LENGTH = 4
 
 #: The models' characters; any other counts as one more.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
@@ -35,6 +39,11 @@ _STATES = len(ALPHABET) + 1
 _STATE_OF = np.full(128, _STATES - 1, np.int64)
 _STATE_OF[[ord(c) for c in ALPHABET]] = range(len(ALPHABET))
 
+#: Each distinct sample counts as so many character pairs, however long it is.
+SAMPLE_PAIRS = 24
+#: Pairs are summed as whole numbers of this fraction, so that sums do not depend on their order.
+_UNIT = 1 << 20
+
 MIN_PER_PAIR = 0.4
 MIN_TOTAL = 9.0
 
@@ -63,9 +72,16 @@ def other_tokens(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple
             yield m.start(), m.group()
 
 
+def is_identifier(token: str) -> bool:
+    """Whether a token consists of words and numbers, or of separators alone.
+    Encoded data, such as images in base64, does not."""
+    parts = _PART.findall(token)
+    return sum(map(len, parts)) >= PART_LENGTH * len(parts)
+
+
 def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """token, secret: strings that the rules find in any text are samples of
-    secrets; its other long tokens are samples of ordinary ones."""
+    secrets; identifiers among its other long tokens are samples of ordinary ones."""
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -73,7 +89,7 @@ def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
                 value = value or ""
                 spans = rule_spans(value)
                 rows += [(re.split(r"[:=\x20\"']", value[a:b])[-1], True) for _, a, b in spans]
-                rows += [(token, False) for _, token in other_tokens(value, spans)]
+                rows += [(token, False) for _, token in other_tokens(value, spans) if is_identifier(token)]
             yield pd.DataFrame(rows, columns=["token", "secret"])
     return docs.select(text).mapInPandas(label, "token string, secret boolean")
 
@@ -90,9 +106,10 @@ def _pairs(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def train_ratio(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio, random over ordinary, of each character pair.
 
-    ``samples`` has token and secret.  Pairs are counted where the samples are;
-    only the sums, one row per pair and label, reach the driver.  Every pair
-    starts with one count.  Without samples all ratios are 0.
+    ``samples`` has token and secret.  Repeated samples count once, and long ones
+    no more than short ones.  Pairs are counted where the samples are; only the
+    sums, one row per pair and label, reach the driver.  Every pair starts with
+    one count.  Without samples all ratios are 0.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, _STATES ** 2), np.int64)
@@ -101,15 +118,17 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
             for secret in (0, 1):
                 tokens = batch["token"][batch["secret"] == bool(secret)].tolist()
                 if tokens:
-                    total[secret] += np.bincount(_pairs(tokens)[0], minlength=_STATES ** 2)
+                    pairs, owner = _pairs(tokens)
+                    share = SAMPLE_PAIRS * _UNIT // np.maximum([len(t) - 1 for t in tokens], 1)
+                    np.add.at(total[secret], pairs, share[owner])
         secret, pair = np.nonzero(total)
         yield pd.DataFrame({"secret": secret, "pair": pair, "n": total[secret, pair]})
 
-    sums = (samples.select("token", "secret").mapInPandas(count, "secret int, pair int, n long")
+    sums = (samples.select("token", "secret").distinct().mapInPandas(count, "secret int, pair int, n long")
             .groupBy("secret", "pair").agg(F.sum("n").alias("n")).collect())
     counts = np.ones((2, _STATES, _STATES))
     for row in sums:
-        counts[row["secret"], row["pair"] // _STATES, row["pair"] % _STATES] += row["n"]
+        counts[row["secret"], row["pair"] // _STATES, row["pair"] % _STATES] += row["n"] / _UNIT
     chance = np.log(counts / counts.sum(axis=2, keepdims=True))
     return (chance[1] - chance[0]).ravel()
 
