@@ -9,8 +9,9 @@ Two checks keep articles whole.  Markup that names its purpose decides first:
 lines inside ``article`` or ``main`` stay even if a neighbour quotes them, and
 lines inside menus, forms, adverts and the like go even if no neighbour has them,
 unless such an element wraps the page's content.
-And a neighbour that shares nearly everything is a copy of the page, not a page
-with the same template; it deletes nothing.
+And a neighbour that differs in nothing, or in little beside the long lines that
+both have, is a copy of the page, not a page with the same template.  It deletes
+nothing; the next pages that are no copies are compared instead.
 """
 
 from __future__ import annotations
@@ -28,8 +29,12 @@ from pyspark.sql import functions as F
 from docketflow.llm.url_filter import url_host, url_path
 from docketflow.sources.work import store
 
-#: Lines shared with a neighbour count as template only up to this share.
+#: A copy shares more than this part of the text that is in long lines or its own.
 COPY_SHARE = 0.8
+#: Characters from which a line is long: a sentence or more, seldom a menu entry.
+LONG_LINE = 80
+#: A line's number ends in its length, up to this.
+_MAX_LENGTH = (1 << 12) - 1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -217,6 +222,20 @@ def common_lines(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
     return pairs
 
 
+def line_number(text: str) -> int:
+    """A hash of a line with its length in the last 12 bits."""
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 13 << 12 | min(len(text), _MAX_LENGTH)
+
+
+def are_copies(a: np.ndarray, b: np.ndarray, shared: tuple[list[int], list[int]]) -> bool:
+    """Whether one of two pages has no lines of its own, or little text in them
+    compared with the long lines that both have."""
+    own = min(int((np.delete(lines, places) & _MAX_LENGTH).sum()) for lines, places in zip((a, b), shared))
+    length = a[shared[0]] & _MAX_LENGTH
+    both = int(length[length >= LONG_LINE].sum())
+    return own == 0 or both > COPY_SHARE * (both + own)
+
+
 def shared_lines(pages: DataFrame) -> DataFrame:
     """row, shared: the positions among ``main_lines`` that a page shares with
     a neighbour, for pages that have any.
@@ -229,8 +248,7 @@ def shared_lines(pages: DataFrame) -> DataFrame:
         for batch in batches:
             lines = [[] if marked else page for page, marked in map(main_lines, batch["html"])]
             yield pd.DataFrame({"row": batch["row"], "host": batch["host"], "path": batch["path"],
-                                "lines": [[xxhash.xxh64_intdigest(t.encode("utf-8", "surrogatepass")) >> 1
-                                           for t in page] for page in lines]})
+                                "lines": [[line_number(t) for t in page] for page in lines]})
 
     measured = store(pages.select("row", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
                      .mapInPandas(measure, "row long, host string, path string, lines array<long>")
@@ -241,24 +259,46 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     ordered = store(template.repartitionByRange("host", "path", "first")
                     .withColumn("range", F.spark_partition_id()), "page-order")
     by_path = Window.partitionBy("range").orderBy("host", "path", "first")
-    page = F.struct("host", "first", "lines")
+    page = F.struct("host", "lines")
     last = ordered.groupBy("range").agg(F.max_by(page, F.struct("host", "path", "first")).alias("last"))
     carried = last.select("range", F.lag("last").over(Window.orderBy("range")).alias("carried"))
-    pairs = (ordered.withColumn("before", F.lag(page).over(by_path)).join(carried, "range", "left")
-             .withColumn("before", F.coalesce("before", "carried")).filter("before.host = host")
-             .select("first", "lines", F.col("before.first").alias("other"), F.col("before.lines").alias("other_lines")))
+
+    @F.pandas_udf("boolean")
+    def differs(lines: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([other is None or not are_copies(mine, other, common_lines(mine, other))
+                          for mine, other in zip(lines, others)], dtype=bool)
+
+    # Copies in a row form a group; groups are numbered in order.
+    begun = store(ordered.withColumn("before", F.lag(page).over(by_path)).join(carried, "range", "left")
+                  .withColumn("before", F.coalesce("before", "carried"))
+                  .withColumn("before", F.when(F.col("before.host") == F.col("host"), F.col("before.lines")))
+                  .select("range", "host", "path", "first", "lines", differs("lines", "before").cast("long").alias("begins")),
+                  "page-copies")
+    earlier = (begun.groupBy("range").agg(F.sum("begins").alias("groups"))
+               .select("range", F.sum("groups").over(Window.orderBy("range")).alias("upto"), "groups")
+               .select("range", (F.col("upto") - F.col("groups")).alias("earlier")))
+    grouped = (begun.withColumn("place", F.sum("begins").over(by_path.rowsBetween(Window.unboundedPreceding, 0)))
+               .join(earlier, "range").withColumn("group", F.col("place") + F.col("earlier")))
+    # One page stands for its group and is a neighbour of every page in the groups beside it.
+    near = (grouped.groupBy("host", "group").agg(F.min_by("lines", "first").alias("lines"))
+            .select("host", F.explode(F.array(F.col("group") - 1, F.col("group") + 1)).alias("group"), "lines")
+            .groupBy("host", "group").agg(F.collect_list("lines").alias("near")))  # two pages at most
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for first, lines, other, other_lines in batch.itertuples(index=False):
-                mine, theirs = common_lines(np.asarray(lines), np.asarray(other_lines))
-                if mine and len(mine) <= COPY_SHARE * min(len(lines), len(other_lines)):
-                    rows += [(first, mine), (other, theirs)]
+            for first, lines, near in batch.itertuples(index=False):
+                times = np.zeros(len(lines), int)
+                for other in near:
+                    shared = common_lines(lines, other)
+                    if not are_copies(lines, other, shared):
+                        times[shared[0]] += 1
+                if times.any():
+                    rows.append((first, np.flatnonzero(times)))
             yield pd.DataFrame(rows, columns=["first", "shared"])
 
-    shared = (pairs.mapInPandas(align, "first long, shared array<int>").groupBy("first")
-              .agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared")))  # two lists at most
+    shared = (grouped.join(near, ["host", "group"]).select("first", "lines", "near")
+              .mapInPandas(align, "first long, shared array<int>"))
     members = (measured.join(template.withColumnRenamed("path", "first_path"), ["host", "lines"])
                .select("row", "first"))
     return members.join(shared, "first").select("row", "shared").distinct()

@@ -86,3 +86,18 @@ def test_lines_of_the_template_go_and_articles_stay(spark):
     assert text[30] == text[31] == text[32] == "Copied\neverywhere"
     assert text[40] == "Quoted\nOwn 40"
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_short_articles_in_a_long_template_and_copies_of_articles(spark):
+    menu = "".join(f"<div>Entry {k}</div>" for k in range(10))
+    rows = [(k, f"http://a.net/{k:02d}", f"{menu}<p>Story {k}<p>More on {k}") for k in range(6)]
+    long = "<p>" + "The same story stands on several pages of this host. " * 4
+    rows += [(k, f"http://b.net/{k}", f"{menu}{long}<p>Read {k} times") for k in (10, 11, 12)]
+    rows += [(13, "http://b.net/13", f"{menu}<p>Another story")]
+    text = {r.page_id: r.text for r in extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k in range(6):
+        assert text[k] == f"Story {k}\nMore on {k}"
+    for k in (10, 11, 12):
+        assert text[k] == f"{long[3:].strip()}\nRead {k} times"
+    assert text[13] == "Another story"
