@@ -6,7 +6,8 @@ neighbours are aligned by longest common subsequence, and lines that both have
 (menus, notices, standing phrases) are deleted.
 
 Two checks keep articles whole.  Markup that names its purpose decides first:
-lines inside ``article`` or ``main`` stay even if a neighbour quotes them, and
+lines inside ``article`` or ``main`` stay even if a neighbour quotes them, unless
+a second one has them too, as with a notice that stands in every article, and
 lines inside menus, forms, adverts and the like go even if no neighbour has them,
 unless such an element wraps the page's content.
 And a neighbour that differs in nothing, or in little beside the long lines that
@@ -241,26 +242,26 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     a neighbour, for pages that have any.
 
     ``pages`` has row (a hash of url and html), url and html.  Pages with a marked
-    article take no part; neither do repeated pages of a host, which stand behind
-    the first of them.
+    article have each other for neighbours, two on either side, and two of these
+    must have a line.  Repeated pages of a host stand behind the first of them.
     """
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lines = [[] if marked else page for page, marked in map(main_lines, batch["html"])]
-            yield pd.DataFrame({"row": batch["row"], "host": batch["host"], "path": batch["path"],
+            lines, marked = zip(*map(main_lines, batch["html"])) if len(batch) else ((), ())
+            yield pd.DataFrame({"row": batch["row"], "host": batch["host"], "marked": marked, "path": batch["path"],
                                 "lines": [[line_number(t) for t in page] for page in lines]})
 
     measured = store(pages.select("row", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
-                     .mapInPandas(measure, "row long, host string, path string, lines array<long>")
+                     .mapInPandas(measure, "row long, host string, marked boolean, path string, lines array<long>")
                      .filter(F.size("lines") > 0), "page-lines")
-    template = measured.groupBy("host", "lines").agg(F.min("path").alias("path"), F.min("row").alias("first"))
+    template = measured.groupBy("host", "marked", "lines").agg(F.min("path").alias("path"), F.min("row").alias("first"))
     # Neighbours within a range of the order come from a window over that range,
     # and the last page of the range before from one row per range.
-    ordered = store(template.repartitionByRange("host", "path", "first")
+    ordered = store(template.repartitionByRange("host", "marked", "path", "first")
                     .withColumn("range", F.spark_partition_id()), "page-order")
-    by_path = Window.partitionBy("range").orderBy("host", "path", "first")
-    page = F.struct("host", "lines")
-    last = ordered.groupBy("range").agg(F.max_by(page, F.struct("host", "path", "first")).alias("last"))
+    by_path = Window.partitionBy("range").orderBy("host", "marked", "path", "first")
+    page = F.struct("host", "marked", "lines")
+    last = ordered.groupBy("range").agg(F.max_by(page, F.struct("host", "marked", "path", "first")).alias("last"))
     carried = last.select("range", F.lag("last").over(Window.orderBy("range")).alias("carried"))
 
     @F.pandas_udf("boolean")
@@ -271,8 +272,10 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     # Copies in a row form a group; groups are numbered in order.
     begun = store(ordered.withColumn("before", F.lag(page).over(by_path)).join(carried, "range", "left")
                   .withColumn("before", F.coalesce("before", "carried"))
-                  .withColumn("before", F.when(F.col("before.host") == F.col("host"), F.col("before.lines")))
-                  .select("range", "host", "path", "first", "lines", differs("lines", "before").cast("long").alias("begins")),
+                  .withColumn("before", F.when((F.col("before.host") == F.col("host"))
+                                                 & (F.col("before.marked") == F.col("marked")), F.col("before.lines")))
+                  .select("range", "host", "marked", "path", "first", "lines",
+                          differs("lines", "before").cast("long").alias("begins")),
                   "page-copies")
     earlier = (begun.groupBy("range").agg(F.sum("begins").alias("groups"))
                .select("range", F.sum("groups").over(Window.orderBy("range")).alias("upto"), "groups")
@@ -280,26 +283,29 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     grouped = (begun.withColumn("place", F.sum("begins").over(by_path.rowsBetween(Window.unboundedPreceding, 0)))
                .join(earlier, "range").withColumn("group", F.col("place") + F.col("earlier")))
     # One page stands for its group and is a neighbour of every page in the groups beside it.
-    near = (grouped.groupBy("host", "group").agg(F.min_by("lines", "first").alias("lines"))
-            .select("host", F.explode(F.array(F.col("group") - 1, F.col("group") + 1)).alias("group"), "lines")
-            .groupBy("host", "group").agg(F.collect_list("lines").alias("near")))  # two pages at most
+    beside = F.when(F.col("marked"), F.array(*map(F.lit, (-2, -1, 1, 2)))).otherwise(F.array(F.lit(-1), F.lit(1)))
+    near = (grouped.groupBy("host", "marked", "group").agg(F.min_by("lines", "first").alias("lines"))
+            .withColumn("beside", F.explode(beside))
+            .groupBy("host", "marked", (F.col("group") + F.col("beside")).alias("group"))
+            .agg(F.collect_list("lines").alias("near")))  # four pages at most
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for first, lines, near in batch.itertuples(index=False):
+            for first, marked, lines, near in batch.itertuples(index=False):
                 times = np.zeros(len(lines), int)
                 for other in near:
                     shared = common_lines(lines, other)
                     if not are_copies(lines, other, shared):
                         times[shared[0]] += 1
-                if times.any():
-                    rows.append((first, np.flatnonzero(times)))
+                gone = np.flatnonzero(times >= (2 if marked else 1))
+                if len(gone):
+                    rows.append((first, gone))
             yield pd.DataFrame(rows, columns=["first", "shared"])
 
-    shared = (grouped.join(near, ["host", "group"]).select("first", "lines", "near")
+    shared = (grouped.join(near, ["host", "marked", "group"]).select("first", "marked", "lines", "near")
               .mapInPandas(align, "first long, shared array<int>"))
-    members = (measured.join(template.withColumnRenamed("path", "first_path"), ["host", "lines"])
+    members = (measured.join(template.withColumnRenamed("path", "first_path"), ["host", "marked", "lines"])
                .select("row", "first"))
     return members.join(shared, "first").select("row", "shared").distinct()
 

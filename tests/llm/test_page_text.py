@@ -101,3 +101,12 @@ def test_short_articles_in_a_long_template_and_copies_of_articles(spark):
     for k in (10, 11, 12):
         assert text[k] == f"{long[3:].strip()}\nRead {k} times"
     assert text[13] == "Another story"
+
+
+def test_a_notice_in_every_article_goes(spark):
+    long = "A story that stands on this page and on its copy, word for word and from the start to the end. " * 2
+    own = ["First", "Second", long, long, "Fifth", "Sixth"]
+    rows = [(k, f"http://a.net/{k}", f"<article><p>{text}<p>Page {k}<p>Support us today</article>") for k, text in enumerate(own)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {
+        k: f"{text.strip()}\nPage {k}" for k, text in enumerate(own)}
