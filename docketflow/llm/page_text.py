@@ -202,6 +202,8 @@ def main_lines(html: str | None) -> tuple[list[str], bool]:
 
 def common_lines(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
     """Positions in ``a`` and in ``b`` of one longest common subsequence."""
+    if set(a.tolist()).isdisjoint(b.tolist()):
+        return [], []
     # Lines that only one side has can be in no common subsequence.
     left, right = np.flatnonzero(np.isin(a, b)), np.flatnonzero(np.isin(b, a))
     x, y = a[left], b[right]
@@ -296,7 +298,7 @@ def shared_lines(pages: DataFrame) -> DataFrame:
                 times = np.zeros(len(lines), int)
                 for other in near:
                     shared = common_lines(lines, other)
-                    if not are_copies(lines, other, shared):
+                    if shared[0] and not are_copies(lines, other, shared):
                         times[shared[0]] += 1
                 gone = np.flatnonzero(times >= (2 if marked else 1))
                 if len(gone):
