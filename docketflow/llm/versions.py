@@ -2,14 +2,15 @@
 
 A text is taken as the set of its paragraphs' digests.  Its fingerprint is an
 invertible Bloom lookup sketch: every digest is added to one cell in each of three
-rows, and a cell keeps only the number of its digests and the exclusive or of them and
-of their check sums.
+rows, and a cell keeps only the exclusive or of its digests.  A digest carries a check
+sum of itself, so a cell that holds a single one can be told.
 
 Subtracting two fingerprints cell by cell cancels the common paragraphs, however
 many there are.  A cell left with a single digest shows it; taking that digest out
 of its other cells uncovers more, until all cells are empty.  If some stay
 full, the sketch was too small for the difference: it is replaced by two of the
 same size, each for the digests with one value of a further bit, and so on.
+Large sets start with as many sketches as a difference of all their digests may need.
 
 Everything is computed within the row, by SQL functions.
 """
@@ -21,104 +22,102 @@ from pyspark.sql import functions as F
 
 from docketflow.llm.text import once
 
-#: A paragraph is a line or, where lines are long, a sentence or 200 characters.
-PARAGRAPH = r"[^\n.!?。]{1,200}[\n.!?。]{0,200}|[\n.!?。]{1,200}"
+#: A paragraph is a line; a long one is cut at sentence ends, or else at 400 characters.
+PARAGRAPH = r"[^\n]{100,400}?[.!?。]|[^\n]{1,400}|\n"
 ROWS, PER_ROW = 3, 4
-#: The highest bits of a digest choose its cells, the others split large sets.
-CELL_BITS = 2
-SPLITS = 64 - ROWS * CELL_BITS
-
+#: A digest's lowest bits are its check sum, its highest choose its cells, and
+#: those between split large sets.
+CHECK_BITS, CELL_BITS = 24, 2
+SPLITS = 64 - CHECK_BITS - ROWS * CELL_BITS
+#: Digests of both versions that a first sketch is expected to hold.
+EXPECTED = 6
+
+_CHECK = (1 << CHECK_BITS) - 1
 _DIGESTS = "array<bigint>"
 
 
 def paragraphs(text: Column) -> Column:
-    """The paragraphs of a text, which joined give the text; none for null."""
+    """The paragraphs of a text without its line breaks; none for null."""
     return F.filter(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0)),
-                    lambda p: p != "")
+                    lambda p: p != "\n")
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct paragraphs."""
-    return F.array_distinct(F.transform(paragraphs(text), lambda p: F.xxhash64(p)))
+def _check_sum(digest: Column) -> Column:
+    return F.hash(F.shiftright(digest, CHECK_BITS)).bitwiseAND(F.lit(_CHECK)).cast("long")
 
 
-def _xor(values: Column, use=lambda v: v) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, v: total.bitwiseXOR(use(v)))
+def paragraph_digest(paragraph: Column) -> Column:
+    upper = F.xxhash64(paragraph).bitwiseAND(F.lit(~_CHECK))
+    return upper.bitwiseOR(_check_sum(upper))
+
+
+def paragraph_digests(text: Column) -> Column:
+    """Digests of the distinct paragraphs."""
+    return F.array_distinct(F.transform(paragraphs(text), paragraph_digest))
 
 
 def sketch(digests: Column) -> Column:
-    """The cells of a set of digests: number, digests and check sums."""
-    def row(number: int) -> Column:
-        place = lambda d: F.shiftrightunsigned(d, 64 - CELL_BITS * (number + 1)).bitwiseAND(F.lit(PER_ROW - 1))
-        return F.transform(F.sequence(F.lit(0), F.lit(PER_ROW - 1)), lambda cell: once(
-            F.filter(digests, lambda d: place(d) == cell),
-            lambda own: F.struct(F.size(own).alias("n"), _xor(own).alias("digests"),
-                                 _xor(own, lambda d: F.hash(d).cast("long")).alias("checks"))))
-    return F.concat(*[row(number) for number in range(ROWS)])
+    """The cells of a set of digests."""
+    def place(digest: Column, row: int) -> Column:
+        return F.shiftrightunsigned(digest, 64 - CELL_BITS * (row + 1)).bitwiseAND(F.lit(PER_ROW - 1))
+
+    return F.array(*[F.aggregate(digests, F.lit(0).cast("long"), lambda total, d: F.when(
+        place(d, row) == cell, total.bitwiseXOR(d)).otherwise(total))
+        for row in range(ROWS) for cell in range(PER_ROW)])
 
 
 def subtract(a: Column, b: Column) -> Column:
-    """The sketch of what is only in ``a`` (counted up) or only in ``b`` (down)."""
-    return F.zip_with(a, b, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["digests"].bitwiseXOR(y["digests"]).alias("digests"),
-        x["checks"].bitwiseXOR(y["checks"]).alias("checks")))
+    """The sketch of the digests that only one of two sketches holds."""
+    return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
 
 
 def peel(cells: Column) -> Column:
-    """only_a and only_b: the digests in a difference of sketches; null if it holds
-    too many to tell."""
-    def single(cells: Column, n: int) -> Column:
-        alone = F.filter(cells, lambda c: (c["n"] == n) & (c["checks"] == F.hash(c["digests"]).cast("long")))
-        return F.array_distinct(F.transform(alone, lambda c: c["digests"]))
-
-    state = lambda cells, a, b, more: F.struct(cells.alias("cells"), a.alias("only_a"), b.alias("only_b"),
-                                               more.alias("more"))
-
-    def step(found: Column) -> Column:
-        return once(F.struct(single(found["cells"], 1).alias("a"), single(found["cells"], -1).alias("b")), lambda new: state(
-            subtract(found["cells"], subtract(sketch(new["a"]), sketch(new["b"]))),
-            F.concat(found["only_a"], new["a"]), F.concat(found["only_b"], new["b"]),
-            F.size(new["a"]) + F.size(new["b"]) > 0))
-
-    none = F.array().cast(_DIGESTS)
-    return once(
+    """The digests in a difference of sketches; null if it holds too many to tell."""
+    def state(cells: Column, found: Column, new: Column) -> Column:
+        return F.struct(cells.alias("cells"), found.alias("found"), new.alias("new"))
+
+    def single(cells: Column) -> Column:
+        return F.array_distinct(F.filter(cells, lambda x: x.bitwiseAND(F.lit(_CHECK)) == _check_sum(x)))
+
+    def step(at: Column) -> Column:
+        return once(subtract(at["cells"], sketch(at["new"])), lambda left: state(
+            left, F.concat(at["found"], at["new"]), single(left)))
+
+    return once(cells, lambda cells: F.aggregate(
         # Each round but the last empties a cell.
-        F.aggregate(F.sequence(F.lit(0), F.lit(ROWS * PER_ROW)), state(cells, none, none, F.lit(True)),
-                    lambda found, _: F.when(found["more"], step(found)).otherwise(found)),
-        lambda end: F.when(F.forall(end["cells"], lambda c: (c["n"] == 0) & (c["digests"] == 0)),
-                           F.struct(end["only_a"].alias("only_a"), end["only_b"].alias("only_b"))))
+        F.sequence(F.lit(0), F.lit(ROWS * PER_ROW)), state(cells, F.array().cast(_DIGESTS), single(cells)),
+        lambda at, _: F.when(F.size(at["new"]) > 0, step(at)).otherwise(at),
+        lambda end: F.when(F.forall(end["cells"], lambda x: x == 0), end["found"])))
 
 
 def difference(a: Column, b: Column) -> Column:
-    """only_a and only_b: the digests that only one of two sets holds, recovered
-    from their sketches."""
+    """The digests that only one of two sets holds, recovered from their sketches."""
     pair = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
 
     def halves(part: Column, bit: Column) -> Column:
-        having = lambda digests, value: F.filter(
-            digests, lambda d: F.getbit(d, bit) == value)
+        having = lambda digests, value: F.filter(digests, lambda d: F.getbit(d, bit) == value)
         return F.array(*[pair(having(part["a"], value), having(part["b"], value)) for value in (0, 1)])
 
-    def step(state: Column, bit: Column) -> Column:
-        tried = F.transform(state["open"], lambda part: F.struct(
-            part.alias("part"), peel(subtract(sketch(part["a"]), sketch(part["b"]))).alias("found")))
-        return once(tried, lambda tried: once(F.filter(tried, lambda t: t["found"].isNotNull()), lambda done: F.struct(
+    def step(state: Column, number: Column) -> Column:
+        large = F.size(a) + F.size(b) > EXPECTED * F.pow(F.lit(2), number)
+        tried = F.transform(state["open"], lambda part: F.struct(part.alias("part"), F.when(
+            ~large, peel(subtract(sketch(part["a"]), sketch(part["b"])))).alias("found")))
+        return once(tried, lambda tried: F.struct(
             F.flatten(F.transform(F.filter(tried, lambda t: t["found"].isNull()),
-                                  lambda t: halves(t["part"], bit))).alias("open"),
-            F.concat(state["only_a"], F.flatten(F.transform(done, lambda t: t["found"]["only_a"]))).alias("only_a"),
-            F.concat(state["only_b"], F.flatten(F.transform(done, lambda t: t["found"]["only_b"]))).alias("only_b"))))
+                                  lambda t: halves(t["part"], number + CHECK_BITS))).alias("open"),
+            F.concat(state["found"], F.flatten(F.transform(
+                tried, lambda t: F.coalesce(t["found"], F.array().cast(_DIGESTS))))).alias("found")))
 
-    none = F.array().cast(_DIGESTS)
-    start = F.struct(F.array(pair(a, b)).alias("open"), none.alias("only_a"), none.alias("only_b"))
+    start = F.struct(F.array(pair(a, b)).alias("open"), F.array().cast(_DIGESTS).alias("found"))
     return F.aggregate(F.sequence(F.lit(0), F.lit(SPLITS - 1)), start,
-                       lambda state, bit: F.when(F.size(state["open"]) > 0, step(state, bit)).otherwise(state),
-                       lambda state: F.struct(state["only_a"], state["only_b"]))
+                       lambda state, number: F.when(F.size(state["open"]) > 0, step(state, number)).otherwise(state),
+                       lambda state: state["found"])
 
 
 def likeness(a: Column, b: Column, differing: Column) -> Column:
     """Common paragraphs as a share of all distinct ones of two versions; 1 if
     neither has any."""
-    lone = F.size(differing["only_a"]) + F.size(differing["only_b"])
+    lone = F.size(differing)
     every = (F.size(a) + F.size(b) + lone) / 2
     return F.when(every > 0, 1 - lone / every).otherwise(F.lit(1.0))
 
@@ -130,16 +129,13 @@ def _compared(a: Column, b: Column) -> Column:
 
 def fingerprint(digests: Column) -> Column:
     """The sketch of a whole text as hexadecimal digits, cell by cell."""
-    return F.array_join(F.transform(sketch(digests), lambda c: F.concat(
-        F.hex(c["n"]), F.lit("-"), F.lpad(F.hex(c["digests"]), 16, "0"),
-        F.lpad(F.hex(c["checks"].bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))), ".")
+    return F.array_join(F.transform(sketch(digests), lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
 def compare(versions: DataFrame, text: str, *others: str) -> DataFrame:
     """``versions`` with ``<column>_print`` for the text and each other version of it,
     and for each other version ``<column>_likeness`` and ``<column>_changes``: the
-    digests of the paragraphs that only the text (only_a) or only that version (only_b)
-    holds.  Existing columns of these names are replaced.
+    digests of the paragraphs that only one of the two holds.  Existing columns of these names are replaced.
 
     Null counts as empty; an empty text has no paragraphs.  Order and
     repeats of paragraphs don't count, so texts that differ only in them have equal
@@ -162,4 +158,4 @@ def compare(versions: DataFrame, text: str, *others: str) -> DataFrame:
 
 def changed_paragraphs(text: Column, digests: Column) -> Column:
     """The paragraphs of a text whose digests are listed, in order."""
-    return F.filter(paragraphs(text), lambda p: F.array_contains(digests, F.xxhash64(p)))
+    return F.filter(paragraphs(text), lambda p: F.array_contains(digests, paragraph_digest(p)))
