@@ -35,6 +35,7 @@ from docketflow.operators import search as search_op
 from docketflow.operators import sweeps as sweeps_op
 from docketflow.plans import outbox as outbox_plan
 from docketflow.plans import requests as requests_plan
+from docketflow.plans import service as service_plan
 from docketflow.plans import sweeps as sweep_plan
 from docketflow.session import work_root
 from docketflow.sources import tables
@@ -395,6 +396,17 @@ def queue_requests_append(spark: SparkSession, root: str, feed_file: str | None
                                          "queued_id")
 
 
+def service_replay(spark: SparkSession, root: str, passphrase: str | None = None,
+                   store: str | None = None) -> DataFrame:
+    """Run the whole service over all landed days (into a fresh store unless one is
+    given): load the files, answer the texts, keep the requests they make, and notify
+    old and new subscribers.  Returns the notices."""
+    return service_plan.run_service(
+        spark, tables.feed_lines(spark, root), tables.messages(spark, root), tables.reminders(spark, root),
+        tables.queued(spark, root), tables.reply_templates(spark, root), _passphrase(spark, passphrase),
+        store or f"{work_root(spark)}/service/{uuid.uuid4().hex}")
+
+
 # ---------------------------------------------------------------- streams
 # Each stream job reads the messages table as a stream, runs to the end of
 # the available input into a fresh folder of the work root (or the folders

@@ -43,12 +43,13 @@ def message_text(body: Column) -> Column:
     return F.upper(F.coalesce(body, F.lit("")))
 
 
-def classify(messages: DataFrame, stats: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, stats: DataFrame, *per: str) -> DataFrame:
     """Add text, class, n_matches and case_id to deduplicated messages.
 
     ``stats`` is ``index.citation_stats`` of the current cases.  Answers are
     never looked up; only the other messages join the citation statistics,
     so the many identical answer texts never meet in one join partition.
+    Columns named in ``per``, which both sides hold, tell several snapshots apart.
     """
     msgs = messages.withColumn("text", message_text(F.col("body")))
     answer = F.col("text").isin(*YES_WORDS, *NO_WORDS)
@@ -59,8 +60,8 @@ def classify(messages: DataFrame, stats: DataFrame) -> DataFrame:
                .withColumn("case_id", F.lit(None).cast("string")))
     lookups = (msgs.filter(~answer)
                .join(stats.filter("citation_id != ''")  # an empty message names no citation
-                     .select(F.col("citation_id").alias("text"), "n_matches",
-                             "first_case_id", "first_payable"), "text", "left")
+                     .select(*per, F.col("citation_id").alias("text"), "n_matches",
+                             "first_case_id", "first_payable"), [*per, "text"], "left")
                .withColumn("n_matches", F.coalesce("n_matches", F.lit(0).cast("bigint"))))
     one = F.col("n_matches") == 1
     queue_len = F.length("text").between(QUEUE_ID_MIN_CHARS, QUEUE_ID_MAX_CHARS)
@@ -74,22 +75,54 @@ def classify(messages: DataFrame, stats: DataFrame) -> DataFrame:
     return answers.unionByName(lookups)
 
 
-def replay(classified: DataFrame, order_col: str = "ts", bucket_seconds: int = 3600) -> DataFrame:
+def _marks(order_col: str) -> tuple[Column, Column, Column]:
+    """A message's position if it is an answer, an offered case or an offered id;
+    offers with their value."""
+    at = [F.col(order_col).alias("o"), F.col("msg_id").alias("m")]
+    return (F.when(F.col("class").isin("yes", "no"), F.struct(*at)),
+            F.when(F.col("class") == "offer_reminder", F.struct(*at, F.col("case_id").alias("v"))),
+            F.when(F.col("class") == "offer_queue", F.struct(*at, F.col("text").alias("v"))))
+
+
+def _earlier(value: Column) -> Column:
+    """An offer from before the log, in the form of ``_marks``."""
+    return F.when(value.isNotNull(), F.struct(F.timestamp_micros(F.lit(0)).alias("o"),
+                                              F.lit(-1).cast("bigint").alias("m"), value.alias("v")))
+
+
+def _pending(offer: Column, last_answer: Column) -> Column:
+    since = F.struct(offer["o"].alias("o"), offer["m"].alias("m"))
+    return offer.isNotNull() & (last_answer.isNull() | (since > last_answer))
+
+
+OFFERS = "phone string, offered_case string, offered_text string"
+
+
+def open_offers(classified: DataFrame, order_col: str = "ts", offers: DataFrame | None = None) -> DataFrame:
+    """The offers (see ``OFFERS``) that each sender of a classified log has open at
+    its end; both are null for senders without.  ``offers`` holds those from before it."""
+    answer, case, text = _marks(order_col)
+    last = classified.groupBy("phone").agg(F.max(answer).alias("a"), F.max(case).alias("r"), F.max(text).alias("q"))
+    r, q = F.col("r"), F.col("q")
+    if offers is not None:
+        last = last.join(offers, "phone", "left")
+        r, q = F.coalesce(r, _earlier(F.col("offered_case"))), F.coalesce(q, _earlier(F.col("offered_text")))
+    return last.select("phone", F.when(_pending(r, F.col("a")), r["v"]).alias("offered_case"),
+                       F.when(_pending(q, F.col("a")), q["v"]).alias("offered_text"))
+
+
+def replay(classified: DataFrame, order_col: str = "ts", bucket_seconds: int = 3600,
+           offers: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Replies and subscriptions for a whole classified log.
 
     Messages are processed per phone in (order_col, msg_id) order.  Output:
     msg_id, phone, ts, reply_kind, reminder_case_id, watch_citation_id, plus
-    case_id, the case a lookup message found (for rendering its reply).
+    case_id, the case a lookup message found (for rendering its reply), offered_at,
+    when an accepted case was offered, and the columns named in ``keep``.  ``offers`` holds the senders' offers that are open when
+    the log begins (see ``open_offers``), one row per phone.
     """
-    pos = F.struct(F.col(order_col).alias("o"), F.col("msg_id").alias("m"))
     is_answer = F.col("class").isin("yes", "no")
-    answer_pos = F.when(is_answer, pos)
-    offer_r = F.when(F.col("class") == "offer_reminder",
-                     F.struct(F.col(order_col).alias("o"), F.col("msg_id").alias("m"),
-                              F.col("case_id").alias("v")))
-    offer_q = F.when(F.col("class") == "offer_queue",
-                     F.struct(F.col(order_col).alias("o"), F.col("msg_id").alias("m"),
-                              F.col("text").alias("v")))
+    answer_pos, offer_r, offer_q = _marks(order_col)
 
     width = F.lit(bucket_seconds * 1_000_000)
     msgs = classified.withColumn(
@@ -109,16 +142,17 @@ def replay(classified: DataFrame, order_col: str = "ts", bucket_seconds: int = 3
                            F.max("r_b").over(earlier).alias("r_c"),
                            F.max("q_b").over(earlier).alias("q_c"))
 
+    if offers is not None:
+        carry = (carry.join(offers, "phone", "left")
+                 .withColumn("r_c", F.coalesce("r_c", _earlier(F.col("offered_case"))))
+                 .withColumn("q_c", F.coalesce("q_c", _earlier(F.col("offered_text"))))
+                 .drop("offered_case", "offered_text"))
     state = msgs.join(carry, ["phone", "bucket"])
     last_answer = F.greatest("ans_in", "ans_c")
     r = F.greatest("r_in", "r_c")
     q = F.greatest("q_in", "q_c")
 
-    def pending(offer: Column) -> Column:
-        since = F.struct(offer["o"].alias("o"), offer["m"].alias("m"))
-        return offer.isNotNull() & (last_answer.isNull() | (since > last_answer))
-
-    state = (state.withColumn("r_set", pending(r)).withColumn("q_set", pending(q))
+    state = (state.withColumn("r_set", _pending(r, last_answer)).withColumn("q_set", _pending(q, last_answer))
              .withColumn("r_val", r["v"]).withColumn("q_val", q["v"]))
     yes = F.col("class") == "yes"
     kind = (F.when(is_answer & F.col("r_set"),
@@ -130,7 +164,7 @@ def replay(classified: DataFrame, order_col: str = "ts", bucket_seconds: int = 3
     return state.select("msg_id", "phone", "ts", kind.alias("reply_kind"),
                         F.when(yes & F.col("r_set"), F.col("r_val")).alias("reminder_case_id"),
                         F.when(yes & F.col("q_set"), F.col("q_val")).alias("watch_citation_id"),
-                        "case_id")
+                        "case_id", F.when(yes & F.col("r_set"), r["o"]).alias("offered_at"), *keep)
 
 
 def subscriptions(replies: DataFrame) -> DataFrame:

@@ -25,18 +25,19 @@ def citation_index(cases: DataFrame, *per: str) -> DataFrame:
     return pairs.join(counts, [*per, "citation_id"])
 
 
-def citation_stats(cases: DataFrame) -> DataFrame:
+def citation_stats(cases: DataFrame, *per: str) -> DataFrame:
     """Per kept citation id: n_matches (distinct cases) and the first case
     (lowest first_line_no) with its payable flag.  Built with one partially
-    aggregated shuffle, so a hot id costs one row per map task."""
-    pairs = cases.select(F.explode(F.array_distinct(F.col("citations.id"))).alias("citation_id"),
+    aggregated shuffle, so a hot id costs one row per map task.  ``per`` is as in
+    ``citation_index``."""
+    pairs = cases.select(*per, F.explode(F.array_distinct(F.col("citations.id"))).alias("citation_id"),
                          F.col("id").alias("case_id"), "first_line_no",
                          payable(F.col("citations")).alias("payable"))
     first = F.min_by(F.struct("case_id", "payable", "first_line_no"),
                      F.struct("first_line_no", "case_id"))
-    return (pairs.groupBy("citation_id")
+    return (pairs.groupBy(*per, "citation_id")
             .agg(F.count(F.lit(1)).alias("n_matches"), first.alias("first"))
-            .select("citation_id", "n_matches", F.col("first.case_id").alias("first_case_id"),
+            .select(*per, "citation_id", "n_matches", F.col("first.case_id").alias("first_case_id"),
                     F.col("first.payable").alias("first_payable"),
                     F.col("first.first_line_no").alias("first_case_line_no")))
 

@@ -37,28 +37,32 @@ def load_landed(spark: SparkSession, landing: str, store: str) -> DataFrame:
     # One row per landed day.
     fresh = files.join(loads(spark, store), "feed_file", "left_anti").select("path", "feed_file").collect()
     if fresh:
-        folder = f"{store}/runs/run={uuid.uuid4().hex}"
-        lines = read_landed(spark, [row["path"] for row in fresh])
-        (rejected_lines(parse_feed(lines)).select("feed_file", "line_no", "reject_reason", "text")
-         .write.parquet(f"{folder}/quarantine"))
-        cases_from_lines(lines).sortWithinPartitions("feed_file").write.parquet(f"{folder}/cases")
-        cases = spark.read.parquet(f"{folder}/cases")
-        (citation_index(cases, "feed_file").repartitionByRange("feed_file", "citation_id")
-         .sortWithinPartitions("feed_file", "citation_id", "case_id").write.parquet(f"{folder}/citation_index"))
-        counts = [
-            lines.groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_lines")),
-            spark.read.parquet(f"{folder}/quarantine").groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_rejected")),
-            cases.groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_cases"),
-                                           F.sum(F.size("citations")).alias("n_citations"))]
-        log = spark.createDataFrame([(row["feed_file"],) for row in fresh], "feed_file string")
-        for count in counts:
-            log = log.join(count, "feed_file", "left")
-        (log.fillna(0).select("feed_file", feed_file_date(F.col("feed_file")).alias("file_date"), "n_lines",
-                              "n_rejected", "n_cases", "n_citations", F.lit(folder).alias("folder"))
-         .coalesce(1).write.mode("append").parquet(f"{store}/loads"))
+        load_lines(spark, read_landed(spark, [row["path"] for row in fresh]), [row["feed_file"] for row in fresh], store)
     return loads(spark, store)
 
 
+def load_lines(spark: SparkSession, lines: DataFrame, names: list[str], store: str) -> None:
+    """Load the named files, all of whose lines ``lines`` holds, in one run."""
+    folder = f"{store}/runs/run={uuid.uuid4().hex}"
+    (rejected_lines(parse_feed(lines)).select("feed_file", "line_no", "reject_reason", "text")
+     .write.parquet(f"{folder}/quarantine"))
+    cases_from_lines(lines).sortWithinPartitions("feed_file").write.parquet(f"{folder}/cases")
+    cases = spark.read.parquet(f"{folder}/cases")
+    (citation_index(cases, "feed_file").repartitionByRange("feed_file", "citation_id")
+     .sortWithinPartitions("feed_file", "citation_id", "case_id").write.parquet(f"{folder}/citation_index"))
+    counts = [
+        lines.groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_lines")),
+        spark.read.parquet(f"{folder}/quarantine").groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_rejected")),
+        cases.groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_cases"),
+                                       F.sum(F.size("citations")).alias("n_citations"))]
+    log = spark.createDataFrame([(name,) for name in names], "feed_file string")
+    for count in counts:
+        log = log.join(count, "feed_file", "left")
+    (log.fillna(0).select("feed_file", feed_file_date(F.col("feed_file")).alias("file_date"), "n_lines",
+                          "n_rejected", "n_cases", "n_citations", F.lit(folder).alias("folder"))
+     .coalesce(1).write.mode("append").parquet(f"{store}/loads"))
+
+
 def loads(spark: SparkSession, store: str) -> DataFrame:
     """One row per loaded file with its counts, its run's folder and is_current,
     which is true for the newest file."""
@@ -70,6 +74,12 @@ def loads(spark: SparkSession, store: str) -> DataFrame:
             .drop("newest"))
 
 
+def read_all(spark: SparkSession, store: str, table: str = "cases") -> DataFrame:
+    """``cases`` or ``citation_index`` of every loaded file, told apart by feed_file."""
+    folders = [row["folder"] for row in loads(spark, store).select("folder").distinct().collect()]
+    return spark.read.parquet(*[f"{folder}/{table}" for folder in folders])
+
+
 def read_latest(spark: SparkSession, store: str, table: str = "cases") -> DataFrame:
     """``cases`` or ``citation_index`` of the newest loaded file."""
     row = loads(spark, store).filter("is_current").first()

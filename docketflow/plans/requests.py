@@ -19,17 +19,18 @@ from docketflow.plans.outbox import _exists
 from docketflow.session import work_root
 
 
-def render_replies(replies: DataFrame, cases: DataFrame, templates: DataFrame) -> DataFrame:
+def render_replies(replies: DataFrame, cases: DataFrame, templates: DataFrame, *per: str) -> DataFrame:
     """msg_id, kind, body: each reply's template filled with the looked-up
-    case's display name, readable date, time and room."""
-    shown = cases.select(F.col("id").alias("case_id"),
+    case's display name, readable date, time and room.  Columns named in ``per``,
+    which replies and cases hold, tell several snapshots apart."""
+    shown = cases.select(*per, F.col("id").alias("case_id"),
                          display_name(F.col("defendant")).alias("_name"),
                          readable_date(F.col("date")).alias("_date"),
                          F.col("time").alias("_time"), F.col("room").alias("_room"))
     filled = render(F.col("template"), {"name": F.col("_name"), "date": F.col("_date"),
                                         "time": F.col("_time"), "room": F.col("_room")})
-    return (replies.select("msg_id", F.col("reply_kind").alias("kind"), "case_id")
-            .join(shown, "case_id", "left")
+    return (replies.select("msg_id", F.col("reply_kind").alias("kind"), "case_id", *per)
+            .join(shown, [*per, "case_id"], "left")
             .join(wording(templates), "kind", "left")
             .select("msg_id", "kind", filled.alias("body")))
 
@@ -40,14 +41,15 @@ def seal_phones(spark: SparkSession, replies: DataFrame, passphrase: str) -> Dat
     return replies.withColumn("phone", crypto.legacy_encrypt(F.col("phone"), passphrase, spark))
 
 
-def new_reminder_rows(replies: DataFrame, cases: DataFrame) -> DataFrame:
-    """Reminder rows for the accepted offers among replies with sealed phones."""
-    snapshot = cases.select(F.col("id").alias("reminder_case_id"),
+def new_reminder_rows(replies: DataFrame, cases: DataFrame, *per: str) -> DataFrame:
+    """Reminder rows for the accepted offers among replies with sealed phones.
+    ``per`` is as in ``render_replies``."""
+    snapshot = cases.select(*per, F.col("id").alias("reminder_case_id"),
                             case_json(F.col("id"), F.col("defendant"), F.col("date"),
                                       F.col("time"), F.col("room"), F.col("citations"))
                             .alias("original_case"))
     return (replies.filter(F.col("reminder_case_id").isNotNull())
-            .join(snapshot, "reminder_case_id", "left")
+            .join(snapshot, [*per, "reminder_case_id"], "left")
             .select(F.col("msg_id").alias("reminder_id"), F.col("msg_id").alias("source_msg_id"),
                     F.col("ts").alias("created_at"), F.col("reminder_case_id").alias("case_id"), "phone",
                     F.lit(False).alias("sent"), "original_case"))
