@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow import params
+from docketflow.functions import crypto
 from docketflow.functions import json as json_fn
 from docketflow.operators import approx as approx_op
 from docketflow.operators import audit as audit_op
@@ -33,6 +34,8 @@ from docketflow.operators import privacy as privacy_op
 from docketflow.operators import quality as quality_op
 from docketflow.operators import search as search_op
 from docketflow.operators import sweeps as sweeps_op
+from docketflow.plans import commits as commits_plan
+from docketflow.plans import nightly as nightly_plan
 from docketflow.plans import outbox as outbox_plan
 from docketflow.plans import requests as requests_plan
 from docketflow.plans import service as service_plan
@@ -438,43 +441,50 @@ def message_dedup_stream(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.parquet(f"{base}/table")
 
 
+def _current_snapshot(spark: SparkSession, root: str, feed_file: str | None, snapshots: str | None, base: str):
+    """Reads a table of the case snapshot last published under ``snapshots``, anew
+    at every call.  Without such a folder the feed file's cases are published first."""
+    folder = snapshots or f"{base}/snapshots"
+    if nightly_plan.current_folder(spark, folder) is None:
+        lines, name = _lines_of(spark, root, feed_file)
+        nightly_plan.publish_snapshot(spark, lines, params.as_of_for_file(name), folder)
+    return lambda table: nightly_plan.read_current(spark, folder, table)
+
+
 def sms_lookup_stream(spark: SparkSession, root: str, feed_file: str | None = None,
-                      out: str | None = None, landing: str | None = None) -> DataFrame:
+                      out: str | None = None, landing: str | None = None, snapshots: str | None = None) -> DataFrame:
     base, checkpoint = _stream_folders(spark, "sms_lookup", out)
-    stats = index_op.citation_stats(_file_cases(spark, root, feed_file))
-    frame = stream_msgs.lookup_stream(_message_stream(spark, root, landing), stats).select(
-        "msg_id", "phone", "ts", "class", "n_matches", "case_id")
-    stream_msgs.run_to_table(frame, f"{base}/table", checkpoint).awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    writer = stream_msgs.batch_classifier(f"{base}/store", _current_snapshot(spark, root, feed_file, snapshots, base),
+                                          checkpoint)
+    stream_dialog.run_with_batches(stream_msgs.dedup_stream(_message_stream(spark, root, landing)), writer,
+                                   checkpoint).awaitTermination()
+    return commits_plan.read_table(spark, f"{base}/store", "classes", stream_msgs.CLASSES)
 
 
-def sms_dialog_stream(spark: SparkSession, root: str, feed_file: str | None = None,
-                      out: str | None = None, landing: str | None = None) -> DataFrame:
+def _run_dialog(spark: SparkSession, root: str, feed_file: str | None, out: str | None, landing: str | None,
+                snapshots: str | None, passphrase: str) -> str:
+    """Answer all landed messages that are new to the stream; returns the store."""
     base, checkpoint = _stream_folders(spark, "sms_dialog", out)
-    stats = index_op.citation_stats(_file_cases(spark, root, feed_file))
-    replies = stream_dialog.dialog_stream(
-        stream_msgs.lookup_stream(_message_stream(spark, root, landing), stats))
-    stream_msgs.run_to_table(replies, f"{base}/table", checkpoint).awaitTermination()
-    return spark.read.parquet(f"{base}/table").select(*REPLY_COLUMNS)
+    writer = stream_dialog.batch_answerer(f"{base}/store", _current_snapshot(spark, root, feed_file, snapshots, base),
+                                          tables.reply_templates(spark, root), passphrase, checkpoint)
+    stream_dialog.run_with_batches(stream_msgs.dedup_stream(_message_stream(spark, root, landing)), writer,
+                                   checkpoint).awaitTermination()
+    return f"{base}/store"
+
+
+def sms_dialog_stream(spark: SparkSession, root: str, feed_file: str | None = None, out: str | None = None,
+                      landing: str | None = None, snapshots: str | None = None, passphrase: str | None = None) -> DataFrame:
+    key = _passphrase(spark, passphrase)
+    replies = commits_plan.read_table(spark, _run_dialog(spark, root, feed_file, out, landing, snapshots, key),
+                                      "replies", stream_dialog.REPLIES)
+    return replies.withColumn("phone", crypto.legacy_decrypt(F.col("phone"), key, spark)).select(*REPLY_COLUMNS)
 
 
 def subscriptions_stream_sink(spark: SparkSession, root: str, feed_file: str | None = None,
                               passphrase: str | None = None, out: str | None = None,
-                              landing: str | None = None) -> DataFrame:
-    base, checkpoint = _stream_folders(spark, "subscriptions", out)
-    cases = _file_cases(spark, root, feed_file)
-    replies = stream_dialog.dialog_stream(
-        stream_msgs.lookup_stream(_message_stream(spark, root, landing),
-                                  index_op.citation_stats(cases)))
-    writer = stream_dialog.subscription_batch_writer(spark, base, _passphrase(spark, passphrase),
-                                                     cases, tables.reply_templates(spark, root))
-    stream_dialog.run_with_batches(replies, writer, checkpoint).awaitTermination()
-    path = f"{base}/subscriptions"
-    if not outbox_plan._exists(spark, path):
-        return spark.createDataFrame([], "kind string, source_msg_id bigint, created_at timestamp, "
-                                         "target string, phone string, sent boolean")
-    return spark.read.parquet(path).select("kind", "source_msg_id", "created_at", "target",
-                                           "phone", "sent")
+                              landing: str | None = None, snapshots: str | None = None) -> DataFrame:
+    return stream_dialog.stored_subscriptions(
+        spark, _run_dialog(spark, root, feed_file, out, landing, snapshots, _passphrase(spark, passphrase)))
 
 
 def message_volume_stream(spark: SparkSession, root: str, out: str | None = None,

@@ -25,7 +25,7 @@ REJECT_REASONS = ["too_few_fields", "bad_date", "defendant_too_long",
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -35,18 +35,17 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     tenth field and beyond are ignored and missing fields are null.  Adds
     ``text`` (the line without its carriage return) and ``n_fields``.
 
-    The fields leave a one-row generator.  Filters on them (validation) then
-    stay above the split: otherwise the optimizer substitutes each field with
-    its split expression and evaluates the filter at the scan, splitting every
-    line once per field reference.
+    The split line leaves a one-row generator.  The fields are then taken from
+    it, and filters on them stay above the split: otherwise the optimizer
+    substitutes each field with its split expression and splits every line once per
+    field.
     """
     text = strip_cr(F.col("line"))
-    parts = F.split(text, r"\|", -1)
-    parsed = F.struct(text.alias("text"), F.size(parts).alias("n_fields"),
-                      *[F.get(parts, i).alias(name) for i, name in enumerate(FIELDS)])
+    parts = F.inline(F.array(F.struct(text.alias("text"), F.split(text, r"\|", -1).alias("parts"))))
     keep = [c for c in lines.columns if c != "line"]
-    return (lines.select(*keep, F.inline(F.array(parsed)))
-            .filter(F.col("text") != ""))
+    return (lines.select(*keep, parts).filter(F.col("text") != "")
+            .select(*keep, "text", F.size("parts").alias("n_fields"),
+                    *[F.get("parts", F.lit(i)).alias(name) for i, name in enumerate(FIELDS)]))
 
 
 def is_iso_date(value: Column) -> Column:

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from docketflow.sources.tables import feed_file_for, latest_feed_date
+from docketflow.sources.tables import FEED_FILE_PREFIX, feed_file_for, latest_feed_date
 
 NOON = dt.time(12, 0)
 
@@ -27,6 +27,12 @@ def as_of_for_day(day: dt.date) -> dt.datetime:
     return dt.datetime.combine(day, NOON, tzinfo=dt.timezone.utc)
 
 
+def as_of_for_file(feed_file: str) -> dt.datetime:
+    """The moment at which the nightly load reads this landing file."""
+    stamp = feed_file.removeprefix(FEED_FILE_PREFIX)[:8]
+    return as_of_for_day(dt.datetime.strptime(stamp, "%m%d%Y").date() + dt.timedelta(days=1))
+
+
 def default_feed_file(lines: DataFrame) -> str:
     return feed_file_for(latest_feed_date(lines))
 

@@ -27,6 +27,11 @@ def _log(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(LOG).parquet(f"{store}/commits")
 
 
+def latest_version(spark: SparkSession, store: str) -> int:
+    """Number of commits so far."""
+    return _log(spark, store).agg(F.max("version")).first()[0] or 0
+
+
 def stage(df: DataFrame, store: str, table: str) -> tuple[str, DataFrame]:
     """Write rows for a later commit; returns their folder and the written rows."""
     folder = f"{store}/data/{uuid.uuid4().hex}/{table}"
@@ -38,7 +43,7 @@ def commit(spark: SparkSession, store: str, added: dict[str, str] | None = None,
            replaced: dict[str, str] | None = None, mark: str | None = None) -> None:
     """Put staged folders into service, by table, all at once.  ``mark`` names the
     commit for ``is_committed``."""
-    version = (_log(spark, store).agg(F.max("version")).first()[0] or 0) + 1
+    version = latest_version(spark, store) + 1
     rows = [(version, mark, table, folder, replaces) for changes, replaces in ((added, False), (replaced, True))
             for table, folder in (changes or {}).items()]
     spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{store}/commits")
@@ -48,6 +53,12 @@ def is_committed(spark: SparkSession, store: str, mark: str) -> bool:
     return not _log(spark, store).filter(F.col("mark") == mark).isEmpty()
 
 
+def consume(batch: DataFrame) -> None:
+    """Run a streaming batch that needs no further work: the state of its query, such
+    as the ids seen so far, only moves on if the batch is read."""
+    batch.write.format("noop").mode("append").save()
+
+
 def has_other_marks(spark: SparkSession, store: str, prefix: str) -> bool:
     """Whether any commit's mark does not begin with ``prefix``."""
     return not _log(spark, store).filter(~F.coalesce(F.startswith("mark", F.lit(prefix)), F.lit(False))).isEmpty()

@@ -3,7 +3,8 @@
 Store layout under ``store``:
 
 * ``quarantine/file_date=D/``        rejected lines of D's file, with reasons;
-* ``snapshots/file_date=D/run=R/``   ``cases`` and ``citation_index`` of run R;
+* ``snapshots/file_date=D/run=R/``   ``cases``, ``citation_index`` and ``citation_stats`` of
+                                     run R;
 * ``published/``                     one row per publish (append-only).
 
 A run writes its snapshot into a folder no reader knows yet, then appends
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from docketflow import params
 from docketflow.operators.cases import build_cases
 from docketflow.operators.feed import key_docket, parse_feed, validate_feed
-from docketflow.operators.index import citation_index
+from docketflow.operators.index import citation_index, citation_stats
 from docketflow.plans.outbox import _exists
 
 
@@ -50,8 +51,10 @@ def publish_snapshot(spark: SparkSession, lines: DataFrame, as_of: dt.datetime,
     folder = f"{store}/snapshots/file_date={file_date}/run={uuid.uuid4().hex}"
     build_cases(key_docket(valid)).drop("feed_file").write.parquet(f"{folder}/cases")
     cases = spark.read.parquet(f"{folder}/cases")
-    (citation_index(cases).repartitionByRange("citation_id")
-     .sortWithinPartitions("citation_id", "case_id").write.parquet(f"{folder}/citation_index"))
+    for name, lookup in (("citation_index", citation_index(cases)), ("citation_stats", citation_stats(cases))):
+        # Sorted files with Bloom filters let a lookup of a few ids skip most row groups.
+        (lookup.repartitionByRange("citation_id").sortWithinPartitions("citation_id")
+         .write.option("parquet.bloom.filter.enabled#citation_id", "true").parquet(f"{folder}/{name}"))
     (spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), file_date, as_of, folder)],
                            "published_at timestamp, file_date date, as_of timestamp, folder string")
      .coalesce(1).write.mode("append").parquet(f"{store}/published"))

@@ -1,135 +1,111 @@
-"""The live text dialog: per-sender state across micro-batches and restarts.
-
-Messages apply in arrival order, per sender ordered by (received_at,
-msg_id), with the same rules as the batch replay.  State is grouped by a
-keyed digest of the phone, so checkpoints hold no plain numbers, and holds
-only the two offer slots; it is dropped when both are empty.
+"""The live text dialog: each micro-batch is answered and committed as a whole.
+
+A batch is answered like a piece of the log (``operators.dialog.replay``), in
+arrival order, beginning with the offers that earlier batches left open.  The
+cases are looked up anew for every batch, so answers follow the latest published
+snapshot.  Replies, accepted requests, outbox rows and the senders' open offers
+enter the store in one commit that names the batch (``plans.commits``); a batch that
+is run again after a stop finds its commit and adds nothing.
+
+A store may also begin with a log: ``answer`` takes the messages up to some moment,
+and a stream of the later ones goes on from there.  Phones are stored only
+as ciphertext.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from docketflow.functions import crypto
-from docketflow.operators.dialog import subscriptions
-from docketflow.plans.outbox import _exists
-from docketflow.plans.requests import render_replies
-from docketflow.session import work_root
-
-# The state function runs in Python workers.  Pickling this module's
-# functions by value ships them with the job, so executors need pandas but
-# not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-REPLY_SCHEMA = ("msg_id long, phone string, ts timestamp, reply_kind string, "
-                "reminder_case_id string, watch_citation_id string, case_id string")
-STATE_SCHEMA = "r_case string, q_text string"
-KEY_SALT = "docketflow-dialog"
-
-
-def _text(value):
-    return value if isinstance(value, str) else None
-
-
-def _step(rows: pd.DataFrame, r_case, q_text):
-    """Apply one sender's messages in order; returns output rows and slots."""
-    kinds, reminders, watches = [], [], []
-    for cls, text, case_id in zip(rows["class"].tolist(), rows["text"].tolist(),
-                                  rows["case_id"].tolist()):
-        reminder = watch = None
-        if cls in ("yes", "no"):
-            if r_case is not None:
-                kind = "reminder_confirmed" if cls == "yes" else "reminder_declined"
-                if cls == "yes":
-                    reminder, watch = r_case, q_text
-            elif q_text is not None:
-                kind = "queue_confirmed" if cls == "yes" else "queue_declined"
-                if cls == "yes":
-                    watch = q_text
-            else:
-                kind = "not_found"
-            r_case = q_text = None
-        else:
-            kind = cls
-            if cls == "offer_reminder":
-                r_case = _text(case_id)
-            elif cls == "offer_queue":
-                q_text = _text(text)
-        kinds.append(kind)
-        reminders.append(reminder)
-        watches.append(watch)
-    out = pd.DataFrame({"msg_id": rows["msg_id"].to_numpy(), "phone": rows["phone"].to_numpy(),
-                        "ts": rows["ts"].to_numpy(), "reply_kind": kinds,
-                        "reminder_case_id": reminders, "watch_citation_id": watches,
-                        "case_id": rows["case_id"].to_numpy()})
-    return out, r_case, q_text
-
-
-def _dialog_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    r_case, q_text = state.get if state.exists else (None, None)
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values(["received_at", "msg_id"], kind="stable")
-    out, r_case, q_text = _step(rows, r_case, q_text)
-    if r_case is None and q_text is None:
-        if state.exists:
-            state.remove()
-    else:
-        state.update((r_case, q_text))
-    yield out
 
+from docketflow.operators.dialog import OFFERS, classify, open_offers, replay
+from docketflow.plans.commits import commit, consume, has_other_marks, is_committed, latest_version, read_table, stage
+from docketflow.plans.outbox import OUTBOX_SCHEMA
+from docketflow.plans.requests import new_queue_rows, new_reminder_rows, render_replies, seal_phones
+
+REPLIES = ("msg_id bigint, phone string, ts timestamp, reply_kind string, reminder_case_id string, "
+           "watch_citation_id string")
+REMINDERS = ("reminder_id bigint, source_msg_id bigint, created_at timestamp, case_id string, phone string, "
+             "sent boolean, original_case string")
+QUEUED = ("queued_id bigint, source_msg_id bigint, created_at timestamp, citation_id string, phone string, "
+          "sent boolean")
+OFFER_CHANGES = OFFERS + ", turn bigint"
+#: Commits between two rewrites of all open offers; in between only changes are added.
+OFFERS_REWRITTEN_EVERY = 50
+
+#: A table of the current case snapshot by name: ``cases`` or ``citation_stats``.
+Snapshot = Callable[[str], DataFrame]
+
+
+def stored_offers(spark: SparkSession, store: str) -> DataFrame:
+    """The offers open after the last commit (see ``OFFERS``)."""
+    last = F.max_by(F.struct("offered_case", "offered_text"), "turn").alias("last")
+    return (read_table(spark, store, "offers", OFFER_CHANGES).groupBy("phone").agg(last).select("phone", "last.*")
+            .filter("offered_case IS NOT NULL OR offered_text IS NOT NULL"))
+
+
+def answer(messages: DataFrame, store: str, current: Snapshot, templates: DataFrame, passphrase: str,
+           stream: str, batch: int = 0) -> None:
+    """Answer distinct messages as batch number ``batch`` of the named stream."""
+    spark, mark = messages.sparkSession, f"{stream}/{batch}"
+    if is_committed(spark, store, mark):
+        consume(messages)
+        return
+    texts = seal_phones(spark, messages, passphrase)
+    if has_other_marks(spark, store, f"{stream}/"):
+        # Another stream may have brought the same messages.
+        texts = texts.join(read_table(spark, store, "replies", REPLIES).select("msg_id"), "msg_id", "left_anti")
+    offers = stored_offers(spark, store)
+    _, classified = stage(classify(texts, current("citation_stats")), store, "work")
+    written = {}
+    _, replies = stage(replay(classified, "received_at", offers=offers), store, "work")
+    written["replies"], _ = stage(_columns(replies, REPLIES), store, "replies")
+    written["reminders"], _ = stage(_columns(new_reminder_rows(replies, current("cases")), REMINDERS), store, "reminders")
+    written["queued"], _ = stage(_columns(new_queue_rows(replies), QUEUED), store, "queued")
+    notes = (render_replies(replies, current("cases"), templates).join(replies.select("msg_id", "phone", "ts"), "msg_id")
+             .select(F.lit("dialog").alias("source"), F.col("msg_id").alias("source_id"), "kind", "phone", "body",
+                     F.col("ts").alias("created_at")))
+    written["outbox"], _ = stage(notes, store, "outbox")
+
+    turn = latest_version(spark, store) + 1
+    changes = open_offers(classified, "received_at", offers)
+    if turn % OFFERS_REWRITTEN_EVERY:
+        written["offers"], _ = stage(changes.withColumn("turn", F.lit(turn).cast("bigint")), store, "offers")
+        commit(spark, store, added=written, mark=mark)
+    else:
+        kept = offers.join(changes.select("phone"), "phone", "left_anti").unionByName(
+            changes.filter("offered_case IS NOT NULL OR offered_text IS NOT NULL"))
+        folder, _ = stage(kept.withColumn("turn", F.lit(turn).cast("bigint")), store, "offers")
+        commit(spark, store, added=written, replaced={"offers": folder}, mark=mark)
 
-def dialog_stream(classified: DataFrame) -> DataFrame:
-    """Replies for a classified, deduplicated message stream."""
-    keyed = classified.withColumn("sender_key", crypto.keyed_digest(F.col("phone"), KEY_SALT))
-    return (keyed.select("sender_key", "msg_id", "phone", "ts", "received_at", "class", "text",
-                         "case_id")
-            .groupBy("sender_key")
-            .applyInPandasWithState(_dialog_state, REPLY_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
 
+def _columns(rows: DataFrame, schema: str) -> DataFrame:
+    return rows.select(*[column.split()[0] for column in schema.split(", ")])
 
-def subscription_batch_writer(spark: SparkSession, out_root: str, passphrase: str,
-                              cases: DataFrame, templates: DataFrame):
-    """foreachBatch: append accepted subscriptions to the request folders and
-    replies to the dialog outbox, each keyed so that a replayed batch adds
-    nothing."""
-    requests_path = f"{out_root}/subscriptions"
-    outbox_path = f"{out_root}/outbox/source=dialog"
 
+def batch_answerer(store: str, current: Snapshot, templates: DataFrame, passphrase: str, stream: str):
+    """``answer`` as a foreachBatch function."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        replies = batch.persist()
-        subs = (subscriptions(replies)
-                .select("kind", "source_msg_id", F.col("ts").alias("created_at"), "target",
-                        crypto.legacy_encrypt(F.col("phone"), passphrase, spark).alias("phone"),
-                        F.lit(False).alias("sent")))
-        notes = (render_replies(replies, cases, templates)
-                 .join(replies.select("msg_id", "phone", "ts"), "msg_id")
-                 .select(F.col("msg_id").alias("source_id"), "kind",
-                         crypto.legacy_encrypt(F.col("phone"), passphrase, spark).alias("phone"),
-                         "body", F.col("ts").alias("created_at")))
-        if _exists(spark, requests_path):
-            subs = subs.join(spark.read.parquet(requests_path).select("kind", "source_msg_id"),
-                             ["kind", "source_msg_id"], "left_anti")
-        if _exists(spark, outbox_path):
-            notes = notes.join(spark.read.parquet(outbox_path).select("source_id"), "source_id",
-                               "left_anti")
-        work_root(spark)
-        subs.checkpoint(eager=True).write.mode("append").partitionBy("kind").parquet(requests_path)
-        notes.checkpoint(eager=True).write.mode("append").parquet(outbox_path)
-        replies.unpersist()
+        answer(batch, store, current, templates, passphrase, stream, batch_id)
 
     return write
 
 
+def stored_subscriptions(spark: SparkSession, store: str) -> DataFrame:
+    """The requests that the dialog has added to both request tables."""
+    def rows(table: str, schema: str, kind: str, target: str) -> DataFrame:
+        return read_table(spark, store, table, schema).select(
+            F.lit(kind).alias("kind"), "source_msg_id", "created_at", F.col(target).alias("target"), "phone", "sent")
+
+    return rows("reminders", REMINDERS, "reminder", "case_id").unionByName(
+        rows("queued", QUEUED, "watch", "citation_id"))
+
+
+def stored_outbox(spark: SparkSession, store: str) -> DataFrame:
+    return read_table(spark, store, "outbox", OUTBOX_SCHEMA)
+
+
 def run_with_batches(frame: DataFrame, writer, checkpoint: str, available_now: bool = True):
     stream = frame.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 minute")

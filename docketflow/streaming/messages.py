@@ -6,12 +6,15 @@ has no time limit: files may land in any order and late messages are kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketflow.functions.time import utc_hour
 from docketflow.operators.dialog import classify
+from docketflow.plans.commits import commit, consume, is_committed, stage
 from docketflow.plans.outbox import _exists
 
 LATE_AFTER_SECONDS = 3600
@@ -33,10 +36,22 @@ def dedup_stream(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["msg_id"])
 
 
-def lookup_stream(stream: DataFrame, stats: DataFrame) -> DataFrame:
-    """Classify each distinct message against the current citation statistics
-    (a stream-static join; restart the query after a snapshot refresh)."""
-    return classify(dedup_stream(stream), stats)
+CLASSES = "msg_id bigint, phone string, ts timestamp, class string, n_matches bigint, case_id string"
+
+
+def batch_classifier(store: str, current: Callable[[str], DataFrame], stream: str):
+    """A foreachBatch function that classifies each batch's distinct messages against
+    the case snapshot current at that moment, and commits it once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, mark = batch.sparkSession, f"{stream}/{batch_id}"
+        if is_committed(spark, store, mark):
+            consume(batch)
+        else:
+            classes = classify(batch, current("citation_stats")).select("msg_id", "phone", "ts", "class", "n_matches", "case_id")
+            folder, _ = stage(classes, store, "classes")
+            commit(spark, store, added={"classes": folder}, mark=mark)
+
+    return write
 
 
 def run_to_table(frame: DataFrame, path: str, checkpoint: str, available_now: bool = True,

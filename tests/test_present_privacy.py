@@ -151,7 +151,7 @@ def test_rotation_round_trip_and_tamper(spark, root):
     assert tampered.filter(F.col("p").isNotNull()).count() == 0
 
 
-def test_key_is_redacted_from_plans(spark, root):
+def test_no_key_in_plans(spark, root):
     key = bytes(range(100, 132))
     df = jobs.phone_key_rotation(spark, root, new_key=key)
     text = df._jdf.queryExecution().toString()
@@ -160,6 +160,37 @@ def test_key_is_redacted_from_plans(spark, root):
     assert legacy_key.hex() not in text.lower()
 
 
+EVENT_LOG_RUN = """
+import sys
+from docketflow import jobs
+from docketflow.session import build_session
+log, work, root = sys.argv[1:]
+spark = build_session("event-log", "local[4]", {
+    "spark.eventLog.enabled": "true", "spark.eventLog.dir": log, "spark.eventLog.compress": "false",
+    "spark.checkpoint.dir": work, "spark.sql.shuffle.partitions": "4"})
+secret = dict(passphrase="made-up-passphrase")
+for job in (jobs.phone_decrypt, jobs.phone_encrypt, jobs.undecryptable_phones, jobs.outbox_export,
+            jobs.reminder_requests_append, jobs.subscriptions_stream_sink, jobs.phone_data_erasure):
+    job(spark, root, **secret).write.format("noop").mode("overwrite").save()
+rotated = jobs.phone_key_rotation(spark, root, new_key=bytes(range(100, 132)))
+rotated.write.format("noop").mode("overwrite").save()
+spark.stop()
+"""
+
+
+def test_no_key_or_erased_number_in_the_event_log(scratch):
+    log, work, root = f"{scratch}/log", f"{scratch}/work", data_dir("sf0.001")
+    os.makedirs(log)
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", EVENT_LOG_RUN, log, work, root], check=True, env=env)
+    text = "".join(open(path, encoding="utf-8").read() for path in glob.glob(f"{log}/**/*", recursive=True)
+                   if os.path.isfile(path)).lower()
+    keys = [k.hex() for p in ("made-up-passphrase", jobs.SAMPLE_PASSPHRASE) for k in crypto.legacy_key_iv(p)]
+    assert "aes_encrypt" in text or "aesencrypt" in text
+    for secret in [bytes(range(100, 132)).hex(), *keys, "made-up-passphrase", "+15559999999"]:
+        assert secret not in text
+
+
 def test_sql_json_function(spark):
     from docketflow.functions.json import register_sql_functions
     register_sql_functions(spark)

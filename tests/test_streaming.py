@@ -3,11 +3,17 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from docketflow import jobs
+from docketflow import jobs, params
 from docketflow.functions.time import utc_hour
 from docketflow.operators import dialog
+from docketflow.operators.cases import cases_from_lines
+from docketflow.operators.index import citation_stats
+from docketflow.plans import commits, nightly
+from docketflow.sources import tables
+from docketflow.streaming import dialog as stream_dialog
 from tests.conftest import normalized_rows
 
 N_FILES = 5
@@ -66,6 +72,68 @@ def test_subscription_sink_exactly_once(spark, root, scratch):
         {(r.kind, r.source_msg_id, r.target) for r in want.collect()}
 
 
+def _publish(spark, root, day, folder):
+    """Publish the cases of the day-th landed file (0 is the oldest, -1 the newest)."""
+    lines = tables.feed_lines(spark, root)
+    names = sorted((r[0] for r in lines.select("feed_file").distinct().collect()), key=params.as_of_for_file)
+    nightly.publish_snapshot(spark, lines, params.as_of_for_file(names[day]), folder)
+    return citation_stats(cases_from_lines(lines.filter(F.col("feed_file") == names[day])))
+
+
+def test_answers_follow_the_snapshot_published_last(spark, root, scratch):
+    landing, kw = f"{scratch}/landing", {"out": f"{scratch}/out", "landing": f"{scratch}/landing",
+                                         "snapshots": f"{scratch}/snapshots"}
+    parts = []
+    for first, last, day in ((0, 2, 0), (2, 4, 20), (4, N_FILES, -1)):
+        _landing(spark, root, landing, first, last)
+        stats = _publish(spark, root, day, kw["snapshots"])
+        seen = spark.read.parquet(*[f"{landing}/part-{i:03d}.parquet" for i in range(first, last)])
+        parts.append(dialog.classify(dialog.dedup_messages(seen), stats))
+        got = jobs.sms_dialog_stream(spark, root, **kw)
+    known = parts[0]
+    for part in parts[1:]:
+        known = known.unionByName(part.join(known.select("msg_id"), "msg_id", "left_anti"))
+    _same(got, dialog.replay(known, order_col="received_at").select(*jobs.REPLY_COLUMNS))
+
+
+def test_a_stream_goes_on_from_the_log(spark, root, scratch):
+    whole = _run_in_two_parts(spark, root, f"{scratch}/whole", "sms_dialog_stream")
+    current = jobs._current_snapshot(spark, root, None, None, f"{scratch}/later")
+    _landing(spark, root, f"{scratch}/earlier", 0, 3)
+    stream_dialog.answer(dialog.dedup_messages(spark.read.parquet(f"{scratch}/earlier")), f"{scratch}/later/store", current,
+                         tables.reply_templates(spark, root), jobs.SAMPLE_PASSPHRASE, "log")
+    _landing(spark, root, f"{scratch}/landing", 2, N_FILES)  # one file twice
+    _same(jobs.sms_dialog_stream(spark, root, out=f"{scratch}/later", landing=f"{scratch}/landing"), whole)
+
+
+def test_a_stop_before_the_commit_loses_and_repeats_nothing(spark, root, scratch, monkeypatch):
+    want = jobs.subscriptions_stream_sink(spark, root).collect()
+    _landing(spark, root, f"{scratch}/landing", 0, N_FILES)
+    kw = {"out": f"{scratch}/out", "landing": f"{scratch}/landing"}
+    commit, calls = stream_dialog.commit, []
+
+    def stopping(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped before the commit")
+        commit(*args, **kwargs)
+        if len(calls) == 4:
+            raise RuntimeError("stopped after the commit")
+
+    monkeypatch.setattr(stream_dialog, "commit", stopping)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            jobs.subscriptions_stream_sink(spark, root, **kw)
+    got = jobs.subscriptions_stream_sink(spark, root, **kw)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want)) and want
+    store = f"{scratch}/out/store"
+    reminders = commits.read_table(spark, store, "reminders", stream_dialog.REMINDERS)
+    assert reminders.filter("original_case IS NULL").isEmpty() and not reminders.isEmpty()
+    n_messages = jobs.message_dedup(spark, root).count()
+    assert stream_dialog.stored_outbox(spark, store).select("source_id").distinct().count() == n_messages
+    assert stream_dialog.stored_outbox(spark, store).count() == n_messages
+
+
 def test_volume_stream(spark, root, scratch):
     msgs = jobs.message_dedup(spark, root)
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(3_600_000_000)
