@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from docketflow.operators import quality as quality_op
 from docketflow.operators import search as search_op
 from docketflow.operators import sweeps as sweeps_op
 from docketflow.plans import commits as commits_plan
+from docketflow.plans import erasure as erasure_plan
 from docketflow.plans import nightly as nightly_plan
 from docketflow.plans import outbox as outbox_plan
 from docketflow.plans import requests as requests_plan
@@ -196,14 +198,18 @@ def citation_ids_from_json(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- phone protection
 
-# Passphrase of the sample request tables; set ``docketflow.phone.passphrase``
+# Passphrases of the sample request tables; set ``docketflow.phone.passphrase``
 # on the session to use another.
 SAMPLE_PASSPHRASE = "sample-phone-key"
+RETIRED_SAMPLE_PASSPHRASE = "retired-phone-key"
 PASSPHRASE_CONF = "docketflow.phone.passphrase"
 
 
 def _passphrase(spark: SparkSession, given: str | None) -> str:
-    return given or spark.conf.get(PASSPHRASE_CONF, None) or SAMPLE_PASSPHRASE
+    key = given or spark.conf.get(PASSPHRASE_CONF, None)
+    if not key:
+        warnings.warn(f"{PASSPHRASE_CONF} is not set: using the passphrase of the sample tables", stacklevel=3)
+    return key or SAMPLE_PASSPHRASE
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
@@ -225,6 +231,28 @@ def undecryptable_phones(spark: SparkSession, root: str, passphrase: str | None
     return privacy_op.undecryptable(_requests(spark, root), _passphrase(spark, passphrase), spark)
 
 
+def _busiest_phone(messages: DataFrame) -> list[str]:
+    """The number with the most messages: a gateway's test number, as a rule."""
+    row = messages.groupBy("phone").count().orderBy(F.desc("count"), "phone").first()
+    return [row["phone"]] if row else []
+
+
+def phone_data_erasure(spark: SparkSession, root: str, phones: list[str] | None = None,
+                       passphrases: list[str] | None = None, outbox_root: str | None = None,
+                       store: str | None = None) -> DataFrame:
+    """Erase the given numbers (the busiest sender unless given) from messages, requests and
+    outbox, and publish what remains (into a fresh store unless one is given).
+    Returns what was erased."""
+    messages = tables.messages(spark, root)
+    target = store or f"{work_root(spark)}/erasure/{uuid.uuid4().hex}"
+    outbox = (outbox_plan.read_outbox(spark, outbox_root) if outbox_root
+              else spark.createDataFrame([], outbox_plan.OUTBOX_SCHEMA))
+    return erasure_plan.erase_phones(
+        spark, messages, tables.reminders(spark, root), tables.queued(spark, root), outbox,
+        _busiest_phone(messages) if phones is None else phones,
+        passphrases or [_passphrase(spark, None), RETIRED_SAMPLE_PASSPHRASE], target)
+
+
 def phone_key_rotation(spark: SparkSession, root: str, old_passphrase: str | None = None,
                        new_key: bytes | None = None) -> DataFrame:
     """Rows re-encrypted under ``new_key`` (a fresh random key when none is given)."""
@@ -311,10 +339,13 @@ def outbox_export(spark: SparkSession, root: str, as_of: dt.datetime | None = No
 
 
 def request_sent_marking(spark: SparkSession, root: str, as_of: dt.datetime | None = None,
-                         outbox_root: str | None = None) -> DataFrame:
+                         outbox_root: str | None = None, store: str | None = None) -> DataFrame:
+    """Close every request that the day's sweeps notified, and publish both request
+    tables (into a fresh store unless one is given); returns each one's state before and after."""
     outbox = outbox_append(spark, root, as_of, outbox_root)
-    requests = privacy_op.request_phones(tables.reminders(spark, root), tables.queued(spark, root))
-    return sweeps_op.sent_state(requests, outbox)
+    reminders, queued = tables.reminders(spark, root), tables.queued(spark, root)
+    sweep_plan.publish_sent(spark, reminders, queued, outbox, store or f"{work_root(spark)}/requests/{uuid.uuid4().hex}")
+    return sweeps_op.sent_state(privacy_op.request_phones(reminders, queued), outbox)
 
 
 def reminder_sweep_backfill(spark: SparkSession, root: str, first_day: dt.date | None = None,
@@ -609,9 +640,10 @@ def duplicate_subscriptions(spark: SparkSession, root: str) -> DataFrame:
 
 def queue_found_likelihood(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Open (waiting) watches scored by how likely their id is to appear in
-    time, learned from past watches over every landed file."""
-    lines = tables.feed_lines(spark, root)
+    time, learned from past watches over every file landed by then."""
     when = _as_of(spark, root, as_of)
+    lines = tables.feed_lines(spark, root).filter(
+        tables.feed_file_date(F.col("feed_file")) < F.lit(params.utc_date(when)))
     history = likelihood_op.outcomes(tables.queued(spark, root), history_op.daily_snapshots(lines),
                                      tables.latest_feed_date(lines))
     open_watches = _watches(spark, root, when, sweeps_op.MAX_WAIT_DAYS).filter(

@@ -1,9 +1,9 @@
 """Resumable reminder backfill over a range of days.
 
-Notices are written partitioned by day, and a ``done`` row per finished
-range records progress.  A restarted run begins after the last finished
-day and skips reminders already notified, so every reminder is notified at
-most once however often the job is stopped and resumed.
+Each run's notices and the last day it covered enter the folder in one commit
+(see ``plans.commits``).  A restarted run begins after that day and skips reminders
+already notified, so every reminder is notified at most once, and no notice
+is lost, however often the job is stopped and resumed.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.operators.sweeps import backfill_notices
-from docketflow.plans.outbox import _exists
+from docketflow.plans.commits import commit, read_table, stage
+
+NOTICES = "day date, reminder_id bigint, case_id string, time string, room string"
+DONE = "through date"
 
 
 def completed_through(spark: SparkSession, folder: str) -> dt.date | None:
-    if not _exists(spark, f"{folder}/done"):
-        return None
-    return spark.read.parquet(f"{folder}/done").agg(F.max("through")).first()[0]
+    return read_table(spark, folder, "done", DONE).agg(F.max("through")).first()[0]
 
 
 def run_backfill(spark: SparkSession, reminders: DataFrame, snapshots: DataFrame,
@@ -29,20 +30,12 @@ def run_backfill(spark: SparkSession, reminders: DataFrame, snapshots: DataFrame
     done = completed_through(spark, folder)
     start = max(first_day, done + dt.timedelta(days=1)) if done else first_day
     if start <= last_day:
-        todo = reminders
-        if _exists(spark, f"{folder}/notices"):
-            notified = spark.read.parquet(f"{folder}/notices").select("reminder_id")
-            todo = reminders.join(notified, "reminder_id", "left_anti")
-        notes = backfill_notices(todo, snapshots, start, last_day)
-        (notes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{folder}/notices"))
-        (spark.createDataFrame([(last_day,)], "through date").write.mode("append")
-         .parquet(f"{folder}/done"))
-    if not _exists(spark, f"{folder}/notices"):
-        return spark.createDataFrame([], "day date, reminder_id bigint, case_id string, "
-                                         "time string, room string")
-    return spark.read.parquet(f"{folder}/notices").select("day", "reminder_id", "case_id",
-                                                          "time", "room")
+        notified = read_table(spark, folder, "notices", NOTICES).select("reminder_id")
+        notes = backfill_notices(reminders.join(notified, "reminder_id", "left_anti"), snapshots, start, last_day)
+        through = spark.createDataFrame([(last_day,)], DONE)
+        commit(spark, folder, added={"notices": stage(notes, folder, "notices")[0],
+                                     "done": stage(through, folder, "done")[0]})
+    return read_table(spark, folder, "notices", NOTICES)
 
 
 def sent_after_backfill(reminders: DataFrame, notices: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docketflow.plans.outbox import _exists
 
@@ -64,7 +65,7 @@ def has_other_marks(spark: SparkSession, store: str, prefix: str) -> bool:
     return not _log(spark, store).filter(~F.coalesce(F.startswith("mark", F.lit(prefix)), F.lit(False))).isEmpty()
 
 
-def read_table(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, store: str, table: str, schema: str | StructType) -> DataFrame:
     """The table as of the latest commit; empty if none wrote it."""
     # One small row per commit of this table.
     rows = _log(spark, store).filter(F.col("table") == table).orderBy("version").collect()

@@ -19,6 +19,7 @@ from docketflow.functions.time import utc_date
 from docketflow.operators.sweeps import new_outbox_rows
 from docketflow.params import utc_date as utc_day
 from docketflow.session import work_root
+from docketflow.sources.work import store
 
 OUTBOX_SCHEMA = ("source string, source_id bigint, kind string, phone string, body string, "
                  "created_at timestamp")
@@ -63,6 +64,7 @@ def append_outbox(spark: SparkSession, rows: DataFrame, outbox_root: str) -> Dat
     new.  The new rows are materialized once so the anti-join and the write
     see the same set."""
     written = []
+    rows = store(rows, "notices")
     for source in [r["source"] for r in rows.select("source").distinct().collect()]:
         existing = read_outbox(spark, outbox_root, source)
         fresh = new_outbox_rows(rows.filter(F.col("source") == source), existing)

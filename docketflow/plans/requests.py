@@ -66,14 +66,15 @@ def new_queue_rows(replies: DataFrame) -> DataFrame:
 def append_requests(spark: SparkSession, rows: DataFrame, folder: str, base: DataFrame,
                     id_col: str) -> DataFrame:
     """Append rows whose source_msg_id is not in ``folder`` yet; returns the
-    folder's content.  Fails when a new id is already used in ``base``."""
+    folder's content.  An id that ``base`` already uses gives way to a negative one,
+    which stays the same in every run."""
     if _exists(spark, folder):
         rows = rows.join(spark.read.parquet(folder).select("source_msg_id"), "source_msg_id",
                          "left_anti")
+    taken = base.select(id_col).distinct().withColumn("_taken", F.lit(True))
+    free = F.when(F.col("_taken"), -1 - F.col(id_col)).otherwise(F.col(id_col))
+    columns = rows.columns
     work_root(spark)
-    staged = rows.checkpoint(eager=True)
-    clashes = staged.join(base.select(id_col), id_col, "left_semi").limit(1).count()
-    if clashes:
-        raise ValueError(f"new {id_col} values collide with existing rows")
+    staged = rows.join(taken, id_col, "left").withColumn(id_col, free).select(*columns).checkpoint(eager=True)
     staged.write.mode("append").parquet(folder)
     return spark.read.parquet(folder)

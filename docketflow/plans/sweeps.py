@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketflow.operators import sweeps
+from docketflow.plans.commits import commit, stage
 from docketflow.plans.outbox import append_outbox, read_outbox
 
 
@@ -34,3 +35,12 @@ def run_daily_sweeps(spark: SparkSession, reminders: DataFrame, queued: DataFram
     rows = sweeps.outbox_rows(sweeps.reminder_notices(rem, cases, templates, as_of),
                               sweeps.queue_notices(que, cases, templates, as_of), as_of)
     return append_outbox(spark, rows, outbox_root)
+
+
+def publish_sent(spark: SparkSession, reminders: DataFrame, queued: DataFrame, outbox: DataFrame,
+                 store: str) -> None:
+    """Put both request tables into service under ``store`` with every notified request
+    closed, in one commit (see ``plans.commits``).  Doing so again gives equal tables."""
+    closed = {"reminders": with_outbox_sent(reminders, outbox, "reminders", "reminder_id"),
+              "queued": with_outbox_sent(queued, outbox, "queued", "queued_id")}
+    commit(spark, store, replaced={name: stage(rows, store, name)[0] for name, rows in closed.items()})

@@ -5,16 +5,16 @@ import glob
 import json
 
 import pyarrow.parquet as pq
-
+import pytest
 from pyspark.sql import functions as F
 
 from docketflow import jobs, params
 from docketflow.functions import crypto
 from docketflow.operators import history
-from docketflow.plans import backfill, dialog, nightly, rotation
-from docketflow.plans.outbox import read_outbox
+from docketflow.plans import backfill, commits, dialog, erasure, nightly, requests, rotation
+from docketflow.plans.outbox import OUTBOX_SCHEMA, read_outbox
 from docketflow.sources import tables
-from tests.conftest import normalized_rows
+from tests.conftest import data_dir, normalized_rows
 
 
 def test_nightly_publish_and_switch(spark, root, scratch):
@@ -99,6 +99,71 @@ def test_backfill_resumes(spark, root, scratch):
     assert marked.filter(F.col("sent")).count() >= reminders.filter(F.col("sent")).count() + 0
 
 
+def test_an_interrupted_backfill_keeps_every_notice(spark, root, scratch, monkeypatch):
+    snaps = spark.createDataFrame([("a", dt.date(2024, 3, 1), dt.date(2024, 3, 3), "9:00", "1")],
+                                  "id string, file_date date, date date, time string, room string")
+    reminders = lambda *ids: spark.createDataFrame([(i, "a", False) for i in ids],
+                                                   "reminder_id bigint, case_id string, sent boolean")
+    day, folder = dt.date(2024, 3, 2), f"{scratch}/backfill"
+
+    def stopping(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(backfill, "commit", stopping)
+        with pytest.raises(RuntimeError):
+            backfill.run_backfill(spark, reminders(1), snaps, day, day, folder)
+    got = backfill.run_backfill(spark, reminders(1, 2), snaps, day, day, folder)
+    assert sorted(r.reminder_id for r in got.collect()) == [1, 2]
+    later = backfill.run_backfill(spark, reminders(1, 2, 3), snaps, day, day + dt.timedelta(days=1), folder)
+    assert sorted(r.reminder_id for r in later.collect()) == [1, 2]
+
+
+def test_new_requests_avoid_ids_in_use(spark, scratch):
+    new = spark.createDataFrame([(7, 7), (8, 8)], "reminder_id bigint, source_msg_id bigint")
+    base = spark.createDataFrame([(7,), (7,), (9,)], "reminder_id bigint")
+    for _ in range(2):
+        got = requests.append_requests(spark, new, f"{scratch}/requests", base, "reminder_id")
+        assert sorted(map(tuple, got.collect())) == [(-8, 7), (8, 8)]
+
+
+def test_sent_state_is_published_for_both_tables(spark, root, scratch):
+    marked = jobs.request_sent_marking(spark, root, store=f"{scratch}/store").collect()
+    for source, key in (("reminders", "reminder_id"), ("queued", "queued_id")):
+        stored = getattr(tables, source)(spark, root)
+        now = commits.read_table(spark, f"{scratch}/store", source, stored.schema)
+        assert {r[key]: r.sent for r in now.collect()} == {r.id: r.sent_after for r in marked if r.source == source}
+        assert normalized_rows(now.drop("sent").collect()) == normalized_rows(stored.drop("sent").collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_erasure_removes_a_number_from_every_table(spark, scratch, scale):
+    root = data_dir(scale)
+    phones = [r.phone for r in jobs.phone_decrypt(spark, root).filter("phone IS NOT NULL").orderBy("id").limit(3).collect()]
+    phones += phones[:1] + ["+15559999999", "+15550000000"]
+    opened = [jobs.phone_decrypt(spark, root, passphrase=p) for p in (jobs.SAMPLE_PASSPHRASE, "retired-phone-key")]
+    want = {(r.source, r.id) for rows in opened for r in rows.collect() if r.phone in phones}
+    want |= {("messages", r.msg_id) for r in tables.messages(spark, root).collect() if r.phone in phones}
+    noted = spark.createDataFrame([(s, i, "k", None, "b", None) for s, i in
+                                   [("reminders", 1), ("queued", 1), ("dialog", -1), *(("dialog" if s == "messages" else s, i)
+                                                                                    for s, i in list(want)[:50])]], OUTBOX_SCHEMA)
+    noted.write.partitionBy("source").parquet(f"{scratch}/outbox")
+    got = jobs.phone_data_erasure(spark, root, phones, outbox_root=f"{scratch}/outbox", store=f"{scratch}/store").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+    left = {}
+    for name, key in (("messages", "msg_id"), ("reminders", "reminder_id"), ("queued", "queued_id")):
+        old = tables.read_table(spark, root, name)
+        left[name] = commits.read_table(spark, f"{scratch}/store", name, old.schema)
+        kept = [r for r in old.collect() if (name, r[key]) not in want]
+        assert normalized_rows(left[name].collect()) == normalized_rows(kept)
+    outbox = commits.read_table(spark, f"{scratch}/store", "outbox", OUTBOX_SCHEMA)
+    noted_left = {("messages" if r.source == "dialog" else r.source, r.source_id) for r in outbox.collect()}
+    assert ("messages", -1) in noted_left and not noted_left & want
+    again = erasure.erase_phones(spark, *left.values(), outbox, phones, ["retired-phone-key", jobs.SAMPLE_PASSPHRASE],
+                                 f"{scratch}/store")
+    assert again.count() == 0
+
+
 def test_replay_side_effects_are_idempotent(spark, root, scratch):
     cases = jobs._file_cases(spark, root)
     args = (tables.messages(spark, root), cases, tables.reply_templates(spark, root),

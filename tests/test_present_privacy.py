@@ -1,7 +1,11 @@
 """Display names, dates, JSON documents and phone ciphers."""
 
 import datetime as dt
+import glob
+import os
 import re
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from docketflow import jobs
 from docketflow.functions import crypto
 from docketflow.functions.text import display_name, normal_name, readable_date
 from docketflow.operators import present, privacy
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, data_dir
 
 
 def _display_name_model(name):
@@ -170,8 +174,9 @@ spark = build_session("event-log", "local[4]", {
     "spark.checkpoint.dir": work, "spark.sql.shuffle.partitions": "4"})
 secret = dict(passphrase="made-up-passphrase")
 for job in (jobs.phone_decrypt, jobs.phone_encrypt, jobs.undecryptable_phones, jobs.outbox_export,
-            jobs.reminder_requests_append, jobs.subscriptions_stream_sink, jobs.phone_data_erasure):
+            jobs.reminder_requests_append, jobs.subscriptions_stream_sink, jobs.service_replay):
     job(spark, root, **secret).write.format("noop").mode("overwrite").save()
+assert jobs.phone_data_erasure(spark, root, phones=["+15559999999"]).count()
 rotated = jobs.phone_key_rotation(spark, root, new_key=bytes(range(100, 132)))
 rotated.write.format("noop").mode("overwrite").save()
 spark.stop()
