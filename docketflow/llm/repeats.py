@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +40,27 @@ LENGTH = 200
 ANCHOR = 50
 #: Stretches around one substring that are compared in one piece.
 PART = 4096
+#: Bytes of a text, and windows of stretches, that are hashed at once; both bound
+#: the memory of a task.
+PIECE = 1 << 20
+WINDOWS = 100_000
 
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
-def stretches(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> np.ndarray:
+def stretches(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR, piece: int = PIECE) -> np.ndarray:
     """The stretches of a text, a row each for gram (hash of the anchor), span
-    (hash of the stretch), start and end.  Each window lies in exactly one, by its start."""
-    if len(data) < length:
-        return np.zeros((4, 0), np.int64)
+    (hash of the stretch), start and end.  Each window lies in exactly one, by its start.
+    A long text is cut into pieces, and stretches end there."""
+    found = [np.zeros((4, 0), np.int64)]
+    for begin in range(0, len(data) - length + 1, piece):
+        part = _stretches(data[begin:begin + piece + length - 1], length, anchor)
+        part[2:] += begin
+        found.append(part)
+    return np.concatenate(found, axis=1)
+
+
+def _stretches(data: np.ndarray, length: int, anchor: int) -> np.ndarray:
     prefixes = prefix_hashes(data)
     grams = window_hashes(prefixes, anchor)
     width = length - anchor + 1
@@ -123,14 +136,14 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> D
     Null, empty and shorter texts lose nothing.  Of repeated texts none is
     spared.  Every row of ``docs`` gives one row.
     """
-    anchor = min(ANCHOR, length)
+    anchor, piece = min(ANCHOR, length), PIECE
     others = [c for c in docs.columns if c not in (text, "n_bytes", "spans", "kept")]
     keyed = docs.select(F.struct(*[f"`{c}`" for c in others], F.lit(0).alias("_")).alias("row"),
                         F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [stretches(_bytes(value), length, anchor) for value in batch["text"]]
+            found = [stretches(_bytes(value), length, anchor, piece) for value in batch["text"]]
             gram, span, _, _ = np.concatenate((np.zeros((4, 0), np.int64), *found), axis=1)
             rows = pd.DataFrame({"gram": gram, "span": span,
                                  "text_key": np.repeat(batch["text_key"].to_numpy(), [f.shape[1] for f in found])})
@@ -156,7 +169,7 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> D
                     rows.append(([], []))
                     continue
                 raw = zstandard.decompress(packed)
-                found = stretches(np.frombuffer(raw, np.uint8), length, anchor)
+                found = stretches(np.frombuffer(raw, np.uint8), length, anchor, piece)
                 done, edge = found[:, np.isin(found[1], whole)], found[:, np.isin(found[1], open_)]
                 rows.append((merged(done[2:].T.tolist()),
                              [{"gram": g, "span": s, "start": a, "data": raw[a:b]} for g, s, a, b in edge.T.tolist()]))
@@ -218,23 +231,31 @@ def _resolve(edges: DataFrame, length: int) -> DataFrame:
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _whole_groups(batches, ["gram", "part"]):
             group = batch.groupby(["gram", "part"], sort=False).ngroup().to_numpy()
-            owner, offset, occurs = repeated_windows(group, batch["n"].to_numpy(), list(batch["data"]), length)
-            hit = pd.DataFrame({"owner": owner, "offset": offset})[occurs > 1].groupby("owner")["offset"]
-            hit = hit.agg(["min", "max"]).reset_index()
-            yield pd.DataFrame({"span": batch["span"].to_numpy()[hit["owner"]], "first": hit["min"], "last": hit["max"],
-                                "window": None})
-            cut = np.flatnonzero(batch["parts"].to_numpy()[owner] > 1)
-            if len(cut):
-                data = batch["data"].to_numpy()
-                windows = pd.DataFrame({"span": batch["span"].to_numpy()[owner[cut]], "first": offset[cut],
-                                        "last": offset[cut], "group": group[owner[cut]],
-                                        "window": [data[o][k:k + length] for o, k in zip(owner[cut], offset[cut])]})
-                yield windows.drop_duplicates(["group", "window"]).drop(columns="group")
+            windows = np.bincount(group, weights=batch["data"].map(len) - length + 1)
+            turn = (np.cumsum(windows) // WINDOWS)[group]
+            for _, some in batch.groupby(turn, sort=False):
+                yield from compare(some)
+
+    def compare(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        group = batch.groupby(["gram", "part"], sort=False).ngroup().to_numpy()
+        owner, offset, occurs = repeated_windows(group, batch["n"].to_numpy(), list(batch["data"]), length)
+        hit = pd.DataFrame({"owner": owner, "offset": offset})[occurs > 1].groupby("owner")["offset"]
+        hit = hit.agg(["min", "max"]).reset_index()
+        yield pd.DataFrame({"span": batch["span"].to_numpy()[hit["owner"]], "first": hit["min"], "last": hit["max"],
+                            "window": None})
+        cut = np.flatnonzero(batch["parts"].to_numpy()[owner] > 1)
+        if len(cut):
+            data = batch["data"].to_numpy()
+            # 128 bits tell windows of different parts apart as safely as their bytes.
+            windows = pd.DataFrame({"span": batch["span"].to_numpy()[owner[cut]], "first": offset[cut],
+                                    "last": offset[cut], "group": group[owner[cut]],
+                                    "window": [xxhash.xxh3_128_digest(data[o][k:k + length])
+                                               for o, k in zip(owner[cut], offset[cut])]})
+            yield windows.drop_duplicates(["group", "window"]).drop(columns="group")
 
     matched = store(placed.mapInPandas(match, "span long, first int, last int, window binary"), "matched")
-    windows = (matched.filter("window IS NOT NULL")
-               .select("span", "first", "last", F.xxhash64("window").alias("a"), F.hash("window").alias("b")))
-    across = windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("parts")).filter("parts > 1")
+    windows = matched.filter("window IS NOT NULL")
+    across = windows.groupBy("window").agg(F.count(F.lit(1)).alias("parts")).filter("parts > 1")
     return (matched.filter("window IS NULL").select("span", "first", "last")
-            .union(windows.join(across, ["a", "b"]).select("span", "first", "last"))
+            .union(windows.join(across, "window").select("span", "first", "last"))
             .groupBy("span").agg(F.min("first").alias("first"), F.max("last").alias("last")))

@@ -39,9 +39,10 @@ def corpus():
     return texts + texts[:4] + ["", None, "x" * 199, "y" * 200, "z" * 201, "ab" * 400, shared[1], some(5000) * 2]
 
 
-@pytest.mark.parametrize("part", [4096, 3])
-def test_removed_bytes_match_direct_search(spark, monkeypatch, part):
-    monkeypatch.setattr(repeats, "PART", part)
+@pytest.mark.parametrize("part, piece, windows", [(4096, 1 << 20, 100_000), (3, 300, 500)])
+def test_removed_bytes_match_direct_search(spark, monkeypatch, part, piece, windows):
+    for name, value in (("PART", part), ("PIECE", piece), ("WINDOWS", windows)):
+        monkeypatch.setattr(repeats, name, value)
     texts = corpus()
     docs = spark.createDataFrame([(k, t, "old") for k, t in enumerate(texts)], "doc_id long, text string, kept string")
     rows = {r.doc_id: r for r in repeats.find_repeats(docs).collect()}
@@ -65,3 +66,9 @@ def test_hashes_of_equal_substrings_agree():
         by_bytes.setdefault(data[k:k + 7].tobytes(), set()).add(k)
     assert sorted(by_hash.values(), key=min) == sorted(by_bytes.values(), key=min)
     assert substring_hashes(prefixes, np.array([3]), np.array([10]))[0] == window_hashes(prefixes, 7)[3]
+
+
+def test_long_texts_are_hashed_in_pieces():
+    data = np.random.default_rng(6).integers(0, 256, 3 * repeats.PIECE + 77, dtype=np.uint8)
+    _, _, start, end = repeats.stretches(data)
+    assert start[0] == 0 and end[-1] == len(data) and (end[:-1] - repeats.LENGTH + 1 == start[1:]).all()
