@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.llm.rolling import mixed, prefix_hashes, substring_hashes
-from docketflow.llm.text import row_hash
+from docketflow.llm.text import row_hash, whole_row
 from docketflow.sources.work import store
 
 MIN_OVERLAP = 0.8
@@ -404,5 +404,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
     leaked = store(find_leaks(docs, benchmark).select("row_hash").distinct(), "leaked")
-    return (docs.withColumn("row_hash", row_hash(docs)).join(leaked, "row_hash", "left_anti")
-            .select(*[f"`{c}`" for c in docs.columns]))
+    return (docs.select(whole_row(docs), row_hash(docs).alias("row_hash")).join(leaked, "row_hash", "left_anti")
+            .select("kept.*"))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketflow.llm.text import n_words, row_hash
+from docketflow.llm.text import n_words, row_hash, whole_row
 from docketflow.sources.work import store
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -129,6 +129,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as ``mix_sources`` takes them."""
     copies = (mix_sources(docs, **options).filter("copies > 0")
               .select("row_hash", "copies").distinct())
-    return (docs.withColumn("row_hash", row_hash(docs)).join(copies, "row_hash")
+    return (docs.select(whole_row(docs), row_hash(docs).alias("row_hash")).join(copies, "row_hash")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*[f"`{c}`" for c in docs.columns]))
+            .select("kept.*"))

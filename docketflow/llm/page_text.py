@@ -27,11 +27,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketflow.llm.text import whole_row
 from docketflow.llm.url_filter import url_host, url_path
 from docketflow.sources.work import store
 
 #: A copy shares more than this part of the text that is in long lines or its own.
 COPY_SHARE = 0.8
+#: Pairs of lines that are aligned in one table; longer pages are halved until they fit.
+MAX_CELLS = 1 << 22
 #: Characters from which a line is long: a sentence or more, seldom a menu entry.
 LONG_LINE = 80
 #: A line's number ends in its length, up to this.
@@ -200,6 +203,15 @@ def main_lines(html: str | None) -> tuple[list[str], bool]:
     return [text for zone, text in lines if zone == (ARTICLE if marked else OPEN)], marked
 
 
+def _common_lengths(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Length of the longest common subsequence of ``x`` and every end of ``y``."""
+    best = np.zeros(len(y) + 1, np.int32)
+    for value in x[::-1]:
+        step = np.maximum(best[:-1], best[1:] + (y == value))
+        best[:-1] = np.maximum.accumulate(step[::-1])[::-1]
+    return best
+
+
 def common_lines(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
     """Positions in ``a`` and in ``b`` of one longest common subsequence."""
     if set(a.tolist()).isdisjoint(b.tolist()):
@@ -207,6 +219,13 @@ def common_lines(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
     # Lines that only one side has can be in no common subsequence.
     left, right = np.flatnonzero(np.isin(a, b)), np.flatnonzero(np.isin(b, a))
     x, y = a[left], b[right]
+    if len(x) * len(y) > MAX_CELLS and len(x) > 1:
+        # Where the halves of one side meet on the other follows from lengths alone.
+        half = len(x) // 2
+        meet = int((_common_lengths(x[:half][::-1], y[::-1])[::-1] + _common_lengths(x[half:], y)).argmax())
+        first, second = common_lines(x[:half], y[:meet]), common_lines(x[half:], y[meet:])
+        return (left[first[0] + [k + half for k in second[0]]].tolist(),
+                right[first[1] + [k + meet for k in second[1]]].tolist())
     best = np.zeros((len(x) + 1, len(y) + 1), np.int32)
     for k in range(len(x) - 1, -1, -1):
         step = np.maximum(best[k + 1, :-1], best[k + 1, 1:] + (y == x[k]))
@@ -244,8 +263,8 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     a neighbour, for pages that have any.
 
     ``pages`` has row (a hash of url and html), url and html.  Pages with a marked
-    article have each other for neighbours, two on either side, and two of these
-    must have a line.  Repeated pages of a host stand behind the first of them.
+    article have each other for neighbours, two on either side; two of these
+    must have a line, and only lines at the article's start or end count.  Repeated pages of a host stand behind the first of them.
     """
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -300,7 +319,11 @@ def shared_lines(pages: DataFrame) -> DataFrame:
                     shared = common_lines(lines, other)
                     if shared[0] and not are_copies(lines, other, shared):
                         times[shared[0]] += 1
-                gone = np.flatnonzero(times >= (2 if marked else 1))
+                common = times >= (2 if marked else 1)
+                if marked:
+                    # Inside an article, standing headings belong to it; notices stand before or after it.
+                    common &= np.logical_and.accumulate(common) | np.logical_and.accumulate(common[::-1])[::-1]
+                gone = np.flatnonzero(common)
                 if len(gone):
                     rows.append((first, gone))
             yield pd.DataFrame(rows, columns=["first", "shared"])
@@ -325,10 +348,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pd.Series(["\n".join(_without(main_lines(page)[0], gone)) for page, gone in zip(html, shared)],
                             dtype=object)
 
-    keyed = pages.withColumn("row", F.xxhash64("url", "html"))
-    shared = store(shared_lines(keyed), "shared-lines")
-    return (keyed.join(shared, "row", "left").withColumn("text", text("html", "shared"))
-            .select(*[f"`{c}`" for c in pages.columns if c != "text"], "text"))
+    keyed = pages.select(whole_row(pages.drop("text")), F.xxhash64("url", "html").alias("row"))
+    shared = store(shared_lines(keyed.select("row", "kept.url", "kept.html")), "shared-lines")
+    return keyed.join(shared, "row", "left").select("kept.*", text("kept.html", "shared").alias("text"))
 
 
 def _without(lines: list[str], gone: np.ndarray | None) -> list[str]:

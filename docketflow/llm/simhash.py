@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.llm.text import row_hash
+from docketflow.llm.text import row_hash, whole_row
 from docketflow.operators.components import connected_components
 from docketflow.sources.work import store
 
@@ -133,5 +133,5 @@ def one_per_group(docs: DataFrame, **options) -> DataFrame:
     first = (near_duplicates(docs, **options).groupBy("group")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash")).getField("row_hash").alias("row_hash")))
     # Equal rows share a hash; the join has sorted them next to each other.
-    return (docs.withColumn("row_hash", row_hash(docs)).join(first, "row_hash", "left_semi")
-            .dropDuplicates(["row_hash"]).select(*[f"`{c}`" for c in docs.columns]))
+    return (docs.select(whole_row(docs), row_hash(docs).alias("row_hash")).join(first, "row_hash", "left_semi")
+            .dropDuplicates(["row_hash"]).select("kept.*"))

@@ -30,6 +30,12 @@ def once(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """Every column as one value named ``kept``.  Helper columns beside it can't clash with
+    any of them, and ``kept.*`` gives them back."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("kept")
+
+
 def row_hash(docs: DataFrame) -> Column:
     """A hash of every column, equal for repeated rows."""
     return F.xxhash64(*[F.col(f"`{c}`").cast("string") for c in docs.columns])

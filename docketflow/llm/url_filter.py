@@ -66,10 +66,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
     found = (wide.alias("u").join(rules.alias("r"), _short("u.digest") == _short("r.digest"))
              .filter("u.digest = r.digest")
              .groupBy("u.host", "u.path").agg(F.max(best).alias("best")))
-    return (pages.join(found, ["host", "path"], "left")
-            .withColumns({"rule": F.col("best.rule"),
-                          "verdict": F.coalesce("best.verdict", F.lit(default))})
-            .drop("best"))
+    same = (F.col("p.host") == F.col("f.host")) & (F.col("p.path") == F.col("f.path"))
+    return (pages.alias("p").join(found.alias("f"), same, "left")
+            .select("p.*", F.col("f.best.rule").alias("rule"),
+                    F.coalesce("f.best.verdict", F.lit(default)).alias("verdict")))
 
 
 def _digest(host: Column, path: Column) -> Column:

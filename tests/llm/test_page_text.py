@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from docketflow.llm import page_text
 from docketflow.llm.page_text import common_lines, extract_text, main_lines
 
 
@@ -42,7 +44,9 @@ def test_wrappers_named_like_boilerplate_keep_the_content():
     assert main_lines(f"<div>{text}</div>{teaser}")[0][:2] == want
 
 
-def test_common_lines_is_a_longest_common_subsequence():
+@pytest.mark.parametrize("cells", [1 << 22, 6])
+def test_common_lines_is_a_longest_common_subsequence(monkeypatch, cells):
+    monkeypatch.setattr(page_text, "MAX_CELLS", cells)
     rng = random.Random(4)
 
     def length(a, b):
@@ -110,3 +114,13 @@ def test_a_notice_in_every_article_goes(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {
         k: f"{text.strip()}\nPage {k}" for k, text in enumerate(own)}
+
+
+def test_standing_headings_inside_articles_stay(spark):
+    rows = [(k, f"http://a.net/{k}", f"<article><p>Dish {k}<h2>Ingredients</h2><p>Take {k} eggs<h2>Method</h2>"
+                                     f"<p>Boil them {k} times<p>Support us today</article>", 1, 2) for k in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, shared int, row int")
+    got = extract_text(pages).collect()
+    assert {r.page_id: r.text for r in got} == {
+        k: f"Dish {k}\nIngredients\nTake {k} eggs\nMethod\nBoil them {k} times" for k in range(6)}
+    assert {(r.shared, r.row) for r in got} == {(1, 2)}
