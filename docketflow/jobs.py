@@ -133,10 +133,14 @@ def citation_index(spark: SparkSession, root: str, feed_file: str | None = None)
 
 
 def citation_lookup(spark: SparkSession, root: str, citation: str | None = None,
-                    feed_file: str | None = None) -> DataFrame:
-    cases = _file_cases(spark, root, feed_file)
+                    feed_file: str | None = None, snapshots: str | None = None) -> DataFrame:
+    """The cases that hold a citation id, in the snapshot published last under ``snapshots``
+    or, without that folder, in the feed file."""
+    cases = nightly_plan.read_current(spark, snapshots) if snapshots else _file_cases(spark, root, feed_file)
     wanted = citation if citation is not None else _first_citation_id(cases).lower()
-    return (cases_op.flag_payable(index_op.lookup_cases(cases, wanted))
+    found = (nightly_plan.lookup_current(spark, snapshots, wanted) if snapshots
+             else index_op.lookup_cases(cases, wanted))
+    return (cases_op.flag_payable(found)
             .select("id", "defendant", "date", "time", "room", "payable", "first_line_no"))
 
 

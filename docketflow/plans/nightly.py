@@ -49,18 +49,32 @@ def publish_snapshot(spark: SparkSession, lines: DataFrame, as_of: dt.datetime,
     valid = (checked.filter(F.col("reject_reason").isNull()).drop("reject_reason")
              .withColumn("date", F.to_date(F.col("date"), "yyyy-MM-dd")))
     folder = f"{store}/snapshots/file_date={file_date}/run={uuid.uuid4().hex}"
-    build_cases(key_docket(valid)).drop("feed_file").write.parquet(f"{folder}/cases")
+    _write_sorted(build_cases(key_docket(valid)).drop("feed_file"), "id", f"{folder}/cases")
     cases = spark.read.parquet(f"{folder}/cases")
     for name, lookup in (("citation_index", citation_index(cases)), ("citation_stats", citation_stats(cases))):
-        # Sorted files with Bloom filters let a lookup of a few ids skip most row groups.
-        (lookup.repartitionByRange("citation_id").sortWithinPartitions("citation_id")
-         .write.option("parquet.bloom.filter.enabled#citation_id", "true").parquet(f"{folder}/{name}"))
+        _write_sorted(lookup, "citation_id", f"{folder}/{name}")
     (spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), file_date, as_of, folder)],
                            "published_at timestamp, file_date date, as_of timestamp, folder string")
      .coalesce(1).write.mode("append").parquet(f"{store}/published"))
     return folder
 
 
+def _write_sorted(rows: DataFrame, key: str, folder: str) -> None:
+    """Sorted files with Bloom filters let a lookup of a few keys skip most row groups."""
+    (rows.repartitionByRange(key).sortWithinPartitions(key)
+     .write.option(f"parquet.bloom.filter.enabled#{key}", "true").parquet(folder))
+
+
+def lookup_current(spark: SparkSession, store: str, citation: str) -> DataFrame:
+    """The published cases that hold a citation id (in any case of letters), found through
+    the published index: only the parts of both tables that may hold them are read."""
+    hits = read_current(spark, store, "citation_index").filter(
+        (F.col("citation_id") == citation.upper()) & (F.col("citation_id") != ""))
+    # As few as the cases that are returned.
+    ids = [row["case_id"] for row in hits.select("case_id").collect()]
+    return read_current(spark, store).filter(F.col("id").isin(ids))
+
+
 def current_folder(spark: SparkSession, store: str) -> str | None:
     if not _exists(spark, f"{store}/published"):
         return None

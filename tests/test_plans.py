@@ -46,6 +46,17 @@ def test_nightly_publish_and_switch(spark, root, scratch):
         normalized_rows(spark.read.parquet(f"{first}/cases").collect())
 
 
+def test_lookups_in_the_published_snapshot(spark, root, scratch):
+    nightly.publish_snapshot(spark, tables.feed_lines(spark, root), params.default_as_of(tables.feed_lines(spark, root)),
+                             f"{scratch}/store")
+    shared = jobs.citation_index(spark, root).orderBy(F.desc("n_cases"), "citation_id").first()["citation_id"]
+    for citation in (None, shared, "", "no such id"):
+        got = jobs.citation_lookup(spark, root, citation, snapshots=f"{scratch}/store")
+        assert normalized_rows(got.collect()) == normalized_rows(jobs.citation_lookup(spark, root, citation).collect())
+    plan = nightly.lookup_current(spark, f"{scratch}/store", shared)._jdf.queryExecution().toString()
+    assert "PushedFilters: [In(id" in plan or "EqualTo(id" in plan
+
+
 def test_strict_load_refuses_rejected_lines(spark, scratch):
     from tests.golden import golden_lines
     lines = golden_lines(spark, ["TBD|X, Y|1 A ST|1|T|Q1|V|D|1"])
