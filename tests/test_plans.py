@@ -151,6 +151,7 @@ def test_sent_state_is_published_for_both_tables(spark, root, scratch):
 def test_erasure_removes_a_number_from_every_table(spark, scratch, scale):
     root = data_dir(scale)
     phones = [r.phone for r in jobs.phone_decrypt(spark, root).filter("phone IS NOT NULL").orderBy("id").limit(3).collect()]
+    # The last number is made up for the test and occurs nowhere.
     phones += phones[:1] + ["+15559999999", "+15550000000"]
     opened = [jobs.phone_decrypt(spark, root, passphrase=p) for p in (jobs.SAMPLE_PASSPHRASE, "retired-phone-key")]
     want = {(r.source, r.id) for rows in opened for r in rows.collect() if r.phone in phones}
