@@ -12,6 +12,9 @@ candidates through an n-gram equi-join (the names holding the pattern's
 rarest literal n-gram) and then checks the exact LIKE on candidates only.
 Patterns with no literal character at all constrain only the name length
 and join on it.
+
+Only the first ten cases in file order are shown, so the batch form looks at
+cases in growing slices of the file, and a pattern leaves with its tenth match.
 """
 
 from __future__ import annotations
@@ -23,9 +26,13 @@ from docketflow.functions.text import readable_date
 from docketflow.operators.cases import payable
 from docketflow.operators import feed as feed_sql
 from docketflow.operators.feed import MAX_FIELD_CHARS
+from docketflow.sources.work import store
 
 RESULT_LIMIT = 10
 GRAM = 3
+#: Cases in the first slice of a batch search, and how much larger each later slice is.
+FIRST_SLICE = 256
+SLICE_GROWTH = 64
 
 
 def search_terms(q: Column) -> tuple[Column, Column]:
@@ -148,6 +155,39 @@ def limit_results(matches: DataFrame, k: int = RESULT_LIMIT, per: list[str] | No
     return ranked.filter(F.col("rank") <= k)
 
 
+def _slices(cases: DataFrame) -> list[DataFrame]:
+    """The cases in file order, in slices of about ``FIRST_SLICE`` cases and then
+    ``SLICE_GROWTH`` times as many each.  Cases of one first line stay together."""
+    span = cases.agg(F.min("first_line_no").alias("first"), F.max("first_line_no").alias("last"),
+                     F.count(F.lit(1)).alias("n")).first()
+    line, parts, size = F.col("first_line_no"), [], FIRST_SLICE
+    start = span["first"]
+    while size < span["n"]:
+        end = span["first"] + size * (span["last"] - span["first"] + 1) // span["n"]
+        parts.append(cases.filter((line >= start) & (line < end)))
+        start, size = end, size * SLICE_GROWTH
+    return [*parts, cases.filter(line >= start) if parts else cases]
+
+
+def top_matches(patterns: DataFrame, cases: DataFrame, k: int = RESULT_LIMIT) -> DataFrame:
+    """The first k matches of each (t0, t1) pattern, ranked 1..k.
+
+    Patterns that many cases match are done after a small slice of the file; the
+    larger slices only meet patterns with few matches.  ``cases`` is read once per
+    slice, so it should be a stored table.
+    """
+    searching = store(patterns.select("t0", "t1").distinct(), "patterns")
+    *early, rest = _slices(cases)
+    found = None
+    for part in early:
+        hits = store(limit_results(match_patterns(searching, part), k, per=["t0", "t1"]).drop("rank"), "matches")
+        found = hits if found is None else found.unionByName(hits)
+        done = found.groupBy("t0", "t1").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k)
+        searching = store(searching.join(done, ["t0", "t1"], "left_anti"), "patterns")
+    last = match_patterns(searching, rest)
+    return limit_results(last if found is None else found.unionByName(last), k, per=["t0", "t1"])
+
+
 def display_fields(cases: DataFrame) -> DataFrame:
     return cases.select("id", "defendant", "date", "time", "room",
                         readable_date(F.col("date")).alias("readable_date"),
@@ -157,8 +197,8 @@ def display_fields(cases: DataFrame) -> DataFrame:
 def search_batch(searches: DataFrame, cases: DataFrame, k: int = RESULT_LIMIT) -> DataFrame:
     """Up to k cases per search, lowest first_line_no first, ranked 1..k."""
     queries = queries_to_patterns(searches)
-    matches = match_patterns(queries, cases)
-    top = limit_results(matches, k, per=["t0", "t1"]).join(display_fields(cases), "id")
+    cases = store(cases, "cases")
+    top = top_matches(queries, cases, k).join(display_fields(cases), "id")
     return (queries.select("query_id", "t0", "t1").join(top, ["t0", "t1"])
             .select("query_id", F.col("rank").cast("int"), "id", "defendant", "date", "time",
                     "room", "readable_date", "payable"))
