@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.functions.time import utc_date
@@ -11,42 +11,56 @@ from docketflow.operators import feed as feed_sql
 from docketflow.operators.dialog import dedup_messages
 
 
+def _counted(msgs: DataFrame, column: str, name: str, count: Column) -> DataFrame:
+    """Add ``name``, a count over the sender's messages of one UTC day in order of
+    ``column``, and that day as ``name``_day.  A busy sender is spread over many tasks."""
+    day = f"{name}_day"
+    return (msgs.withColumn(day, utc_date(F.col(column)))
+            .withColumn(name, count.over(Window.partitionBy("phone", day).orderBy(column))))
+
+
+def _carried(some: DataFrame, msgs: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the sender's messages of all earlier days to the ``name`` of ``_counted``."""
+    day = f"{name}_day"
+    earlier_days = Window.partitionBy("phone").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (msgs.groupBy("phone", utc_date(F.col(column)).alias(day)).agg(F.count(F.lit(1)).alias("n"))
+             .select("phone", day, F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("carry")))
+    return some.join(carry, ["phone", day]).withColumn(name, F.col(name) + F.col("carry")).drop(day, "carry")
+
+
 def late_messages(messages: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
-    """Messages received more than ``threshold_seconds`` after they were sent,
-    with n_overtaken: distinct messages of the same phone with a later ts that
+    """Messages received more than ``threshold_seconds`` (0 or more) after they were
+    sent, with n_overtaken: distinct messages of the same phone with a later ts that
     were received earlier.
 
-    A message that overtakes m was sent after m and received before it, so,
-    when it was received after it was sent, its ts lies in (m.ts, m.received_at).
-    Late messages expand to the UTC days of that interval and join the
-    sender's messages on (phone, day): a bounded range join, not all pairs of
-    a sender.  The rare messages received before they were sent are joined
-    on phone alone, outside that window, so the count stays exact.
+    The messages that overtake m are those received before m, without those that
+    were also sent by m's ts.  So their number is
+
+        (received before m) - (sent by m's ts) + (sent by m's ts, received no earlier than m).
+
+    The first two are positions in the sender's log.  A message of the third kind
+    was under way at least as long as m and is late itself: only late messages
+    are ever paired, on (phone, day).
     """
     msgs = dedup_messages(messages).select("msg_id", "phone", "ts", "received_at")
     delay_us = F.unix_micros("received_at") - F.unix_micros("ts")
-    late = (msgs.filter(delay_us > F.lit(threshold_seconds * 1_000_000))
-            .withColumn("delay_seconds", F.floor(delay_us / F.lit(1_000_000)).cast("bigint")))
-    others = msgs.select(F.col("msg_id").alias("o_id"), "phone", F.col("ts").alias("o_ts"),
-                         F.col("received_at").alias("o_recv"))
+    is_late = delay_us > F.lit(threshold_seconds * 1_000_000)
+    late = msgs.filter(is_late)
+    timed = msgs.filter("phone IS NOT NULL AND ts IS NOT NULL AND received_at IS NOT NULL")
+    placed = _counted(_counted(timed, "received_at", "n_received", F.rank()), "ts", "n_sent", F.count(F.lit(1)))
+    placed = _carried(_carried(placed.filter(is_late), timed, "received_at", "n_received"), timed, "ts", "n_sent")
 
-    window_days = late.select("msg_id", "phone", "ts", "received_at", F.explode(
+    under_way = late.select("phone", F.col("ts").alias("o_ts"), F.col("received_at").alias("o_recv"), F.explode(
         F.sequence(utc_date(F.col("ts")), utc_date(F.col("received_at")))).alias("day"))
-    in_window = (window_days.join(others.withColumn("day", utc_date(F.col("o_ts"))), ["phone", "day"])
-                 .filter((F.col("o_ts") > F.col("ts")) & (F.col("o_recv") < F.col("received_at")))
-                 .select("msg_id", "o_id"))
-    early_arrivals = others.filter(F.col("o_recv") < F.col("o_ts"))
-    outside = (late.select("msg_id", "phone", "ts", "received_at")
-               .join(early_arrivals, "phone")
-               .filter((utc_date(F.col("o_ts")) > utc_date(F.col("received_at")))
-                       & (F.col("o_ts") > F.col("ts"))
-                       & (F.col("o_recv") < F.col("received_at")))
-               .select("msg_id", "o_id"))
-    counts = (in_window.unionByName(outside).groupBy("msg_id")
-              .agg(F.countDistinct("o_id").alias("n_overtaken")))
+    slower = (late.withColumn("day", utc_date(F.col("ts"))).join(under_way, ["phone", "day"])
+              .filter((F.col("o_ts") <= F.col("ts")) & (F.col("o_recv") >= F.col("received_at")))
+              .groupBy("msg_id").agg(F.count(F.lit(1)).alias("n_slower")))
+    counts = (placed.join(slower, "msg_id")  # a rank is one more than the messages before it
+              .select("msg_id", (F.col("n_received") - 1 - F.col("n_sent") + F.col("n_slower")).alias("n_overtaken")))
     return (late.join(counts, "msg_id", "left")
-            .select("msg_id", "phone", "ts", "received_at", "delay_seconds",
-                    F.coalesce("n_overtaken", F.lit(0).cast("bigint")).alias("n_overtaken")))
+            .select("msg_id", "phone", "ts", "received_at",
+                    F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
+                    F.coalesce("n_overtaken", F.lit(0)).cast("bigint").alias("n_overtaken")))
 
 
 def sender_activity(messages: DataFrame, replies: DataFrame) -> DataFrame:

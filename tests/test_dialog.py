@@ -1,6 +1,8 @@
 """Dialog and message-log jobs: DuckDB statements and a sequential model."""
 
 import collections
+import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +124,17 @@ def test_request_appends_are_retry_safe(spark, root, scratch):
     assert jobs.queue_requests_append(spark, root, target=f"{scratch}/que").count() == n_watch
     row = rem.filter(F.col("original_case").isNotNull()).first()
     assert row is not None and row.sent is False and row.reminder_id == row.source_msg_id
+
+
+def test_overtaken_messages_are_counted_exactly(spark):
+    """Against all pairs, with ties, missing values and messages received before they were sent."""
+    rng, start = random.Random(5), dt.datetime(2026, 3, 1, 22, tzinfo=dt.timezone.utc)
+    at = lambda: rng.choice([None, *[start + dt.timedelta(minutes=20 * rng.randrange(400))] * 30])
+    rows = [(n, at(), at(), rng.choice(["+1", "+1", "+1", "+2", None]), "made up") for n in range(400)]
+    log = spark.createDataFrame(rows + rows[:50], "msg_id long, ts timestamp, received_at timestamp, phone string, body string")
+    want = {}
+    for n, ts, received, phone, _ in rows:
+        if ts and received and received - ts > dt.timedelta(hours=1):
+            want[n] = sum(bool(phone and phone == other and t and r and t > ts and r < received) for _, t, r, other, _ in rows)
+    got = {r.msg_id: r.n_overtaken for r in messages.late_messages(log).collect()}
+    assert got == want and max(want.values()) > 20
