@@ -79,6 +79,18 @@ def is_identifier(token: str) -> bool:
     return sum(map(len, parts)) >= PART_LENGTH * len(parts)
 
 
+def secret_samples(text: str, spans: list[tuple[str, int, int]]) -> Iterator[str]:
+    """The strings that the rules found; of an assignment its value, unless that
+    is an identifier without digits."""
+    for kind, start, end in spans:
+        if kind != "assign":
+            yield text[start:end]
+            continue
+        value = _ASSIGN.match(text, start).group(2)
+        if re.search("[0-9]", value) or not is_identifier(value):
+            yield value
+
+
 def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """token, secret: strings that the rules find in any text are samples of
     secrets; identifiers among its other long tokens are samples of ordinary ones."""
@@ -88,7 +100,7 @@ def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
             for value in batch[text]:
                 value = value or ""
                 spans = rule_spans(value)
-                rows += [(re.split(r"[:=\x20\"']", value[a:b])[-1], True) for _, a, b in spans]
+                rows += [(token, True) for token in secret_samples(value, spans)]
                 rows += [(token, False) for _, token in other_tokens(value, spans) if is_identifier(token)]
             yield pd.DataFrame(rows, columns=["token", "secret"])
     return docs.select(text).mapInPandas(label, "token string, secret boolean")
