@@ -34,8 +34,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
-    return (mixing.mix_sources(table(spark, folder, "documents").select("doc_id", "source", "text"))
+    """How many words of each document the training mix takes; good documents come first."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    quality = quality_model.quality_score(F.col("text"), quality_model.train(docs, table(spark, folder, "labels")))
+    return (mixing.mix_sources(docs, quality=quality)
             .select("doc_id", "size", "source_size", "target", "taken", "copies"))
 
 

@@ -68,21 +68,21 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGH
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
                 max_epochs: int = MAX_EPOCHS, budget: float | None = None,
-                quality: str | None = None) -> DataFrame:
+                quality: Column | str | None = None) -> DataFrame:
     """doc_id, row_hash, source, size, source_size, target, copies and taken
     (copies times size) for every row of ``docs``.
 
-    ``docs`` has doc_id, source and text; ``quality`` names a column with a
-    weight above 0 and up to 1 per row (default: ``prose_weight``).  Null and empty texts
-    have size 0 and are repeated as often as their source is in full.  A null
-    source is a source.  Rows that are equal in every column share one draw.
+    ``docs`` has doc_id, source and text; ``quality`` is, or names, a weight
+    from 0 to 1 per row, such as ``quality_model.quality_score`` (default:
+    ``prose_weight``).  Null and empty texts have size 0 and are repeated as often as
+    their source is in full.  A null source is a source.  Rows that are equal in every column share one draw.
     No rows give no rows.
     """
+    if quality is None:
+        quality = prose_weight(n_words(F.col("text")), F.length("text"))
+    weight = F.col(quality) if isinstance(quality, str) else quality
     sized = store(docs.select("doc_id", "source", row_hash(docs).alias("row_hash"),
-                              n_words(F.col("text")).alias("size"), F.length("text").alias("chars"),
-                              *([F.col(quality).alias("weight")] if quality else [])), "sizes")
-    if not quality:
-        sized = sized.withColumn("weight", prose_weight(F.col("size"), F.col("chars")))
+                              n_words(F.col("text")).alias("size"), weight.alias("weight")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                                          F.count(F.lit(1)).alias("n_docs")),
                              weights, max_epochs, budget)
