@@ -8,6 +8,7 @@ every stage's result to the shared work folder and hands it on from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketflow.llm import decontaminate, mixing, quality_model, sharding, simhash
 from docketflow.llm.jobs import table
@@ -30,8 +31,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the source mix takes them."""
-    return mixing.mixed_documents(docs)
+    """Documents as often as the source mix takes them; it prefers those that the
+    quality model, learned from all labelled documents, scores high."""
+    model = quality_model.train(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return mixing.mixed_documents(docs, quality=quality_model.quality_score(F.col("text"), model))
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
