@@ -18,10 +18,11 @@ each item.  Items of fewer than ``MIN_WORDS`` words are found only in this way.
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,8 +37,9 @@ MIN_OVERLAP = 0.8
 MIN_PARAPHRASE = 0.6
 #: Items with fewer words must occur word for word; a part of them says nothing.
 MIN_WORDS = 5
-#: Items that are sought in one pass over the corpus; bounds what tasks hold.
+#: Items, and their characters, that are sought in one pass over the corpus; bounds what tasks hold.
 BLOCK = 2_000
+BLOCK_CHARS = 4_000_000
 DIMENSIONS = 48
 PASSAGE_WORDS = 64
 MIN_COSINE = 0.6
@@ -45,8 +47,11 @@ MIN_COSINE = 0.6
 SLACK = 0.7
 #: Windows begin at every so-many-th word.
 STEP = 4
-#: Texts are handled in pieces of about so many bytes or words, which fit in a core's cache.
+#: Texts are handled in pieces of about so many characters or words, which fit in a core's cache.
+#: A multiple of ``PASSAGE_WORDS`` and ``STEP``, so that long texts are cut between passages.
 PIECE = 1 << 16
+#: Characters that are in no word; long texts may be cut before them.
+_BREAK = re.compile(r"[\x00-/:-@\[-`{-\x7f、。，！？]")
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -62,7 +67,7 @@ for _low, _high in ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x195
     _KIND[_low:_high + 1] *= _ALONE
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of several texts, and the number of the text of each.
     Words are runs of letters and digits; A-Z count as a-z.  In scripts without
     spaces, such as Chinese, Japanese and Thai, every character is a word."""
@@ -146,28 +151,46 @@ def _pieces(sizes: list[int]) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
+def cut_text(text: str) -> Iterator[str]:
+    """A text in parts of about ``PIECE`` characters that split no word."""
+    start = 0
+    while len(text) - start > PIECE and (gap := _BREAK.search(text, start + PIECE)):
+        yield text[start:gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
 def _numbered(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     """doc_id, row_hash and words (32-bit numbers) of every document."""
     @F.pandas_udf("binary")
     def number(texts: pd.Series) -> pd.Series:
-        out = []
-        for piece in _pieces([len(t or "") for t in texts]):
-            part = texts.iloc[piece].tolist()
+        out: list[list[bytes]] = [[] for _ in texts]
+        parts = [(row, part) for row, text in enumerate(texts) for part in cut_text(text or "")]
+        for piece in _pieces([len(part) for _, part in parts]):
+            rows, part = zip(*parts[piece])
             hashes, owner = word_hashes(part)
             numbers, cuts = number_words(hashes, vocabulary), np.searchsorted(owner, np.arange(len(part) + 1))
-            out += [numbers[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
-        return pd.Series(out, dtype=object)
+            for row, a, b in zip(rows, cuts, cuts[1:]):
+                out[row].append(numbers[a:b].tobytes())
+        return pd.Series([b"".join(row) for row in out], dtype=object)
 
     return docs.select("doc_id", row_hash(docs).alias("row_hash"), number("text").alias("words"))
 
 
-def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
-    """Pieces of rows with all their words in one array and each row's first place in it."""
-    for batch in batches:
-        for piece in _pieces([len(w) // 4 for w in batch["words"]]):
-            rows = batch.iloc[piece]
-            words = np.frombuffer(b"".join(rows["words"]), np.int32)
-            yield rows, words, np.concatenate(([0], np.cumsum([len(w) // 4 for w in rows["words"]])))
+def stretches(texts: Iterable[bytes], shared: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Numbered texts in pieces: the text that each stretch is from, the words of
+    all stretches in one array, and each stretch's first place in it.
+
+    A text is one stretch, or several of ``PIECE`` words if it is longer.  Each
+    of those also holds the first ``shared`` words of what follows.
+    """
+    texts = [memoryview(t).cast("i") for t in texts]
+    spans = [(k, at, min(at + PIECE + shared, len(words))) for k, words in enumerate(texts)
+             for at in range(0, max(len(words) - shared, 1), PIECE)]
+    for piece in _pieces([end - at for _, at, end in spans]):
+        words = np.frombuffer(b"".join(texts[k][at:end] for k, at, end in spans[piece]), np.int32)
+        yield (np.array([k for k, _, _ in spans[piece]]), words,
+               np.concatenate(([0], np.cumsum([end - at for _, at, end in spans[piece]]))))
 
 
 def _passages(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -182,7 +205,7 @@ def term_weights(numbered: DataFrame, n_terms: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # The first place counts the passages.
         seen = np.zeros(n_terms + 1, np.int64)
-        for _, words, first in _joined(batches):
+        for _, words, first in chain.from_iterable(stretches(b["words"]) for b in batches):
             if len(words):
                 passage = _passages(words, first)
                 known = words >= 0
@@ -213,7 +236,7 @@ def latent_terms(numbered: DataFrame, weights: np.ndarray, dimensions: int = DIM
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((n, dimensions))
-        for _, words, first in _joined(batches):
+        for _, words, first in chain.from_iterable(stretches(b["words"]) for b in batches):
             known = np.flatnonzero(words >= 0)
             if len(known):
                 terms, passage = words[known], _passages(words, first)[known]
@@ -309,6 +332,8 @@ def _search(numbered: DataFrame, items: Items, weights: np.ndarray, latent: np.n
     # by their weight beside the common words around them.
     length = np.linalg.norm(latent, axis=1, keepdims=True)
     vectors = (latent / np.where(length > 0, length, 1) * weights[:, None]).astype(np.float32)
+    # Every passage as long as an item, with what _confirm looks at behind it, is whole in one stretch.
+    shared = 3 * max((len(words) for words in items.words), default=0)
     # Items of like length share their windows.
     classes: dict[int, list[int]] = {}
     for k, words in enumerate(items.words):
@@ -329,9 +354,8 @@ def _search(numbered: DataFrame, items: Items, weights: np.ndarray, latent: np.n
                            int(np.median([len(items.words[k]) for k in members])),
                            min(weight_of[items.words[k]].sum() for k in members)))
         copies = Copies(items.words, weights)
-        for rows, words, first in _joined(batches):
-            if not len(words):
-                continue
+
+        def leaks(words: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], float]:
             padded = np.append(words, np.full(-len(words) % STEP, -1, np.int32))
             blocks = sum(vector_of[padded[k::STEP]] for k in range(STEP))
             upto = np.zeros((len(blocks) + 1, blocks.shape[1]), np.float32)
@@ -353,10 +377,18 @@ def _search(numbered: DataFrame, items: Items, weights: np.ndarray, latent: np.n
                 likely = member[item[:, None], words[reach]].mean(axis=1) >= SLACK * MIN_PARAPHRASE
                 for k in np.flatnonzero(likely):
                     _confirm(items, int(item[k]), int(at[k]), words, first, found)
+            return found
+
+        for batch in batches:
+            found: dict[tuple[int, int], float] = {}
+            for texts, words, first in stretches(batch["words"], shared):
+                for (stretch, item), share in (leaks(words, first) if len(words) else {}).items():
+                    key = int(texts[stretch]), item
+                    found[key] = max(share, found.get(key, 0.0))
             if found:
                 where, item = zip(*found)
-                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[list(where)],
-                                    "row_hash": rows["row_hash"].to_numpy()[list(where)],
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[list(where)],
+                                    "row_hash": batch["row_hash"].to_numpy()[list(where)],
                                     "item": item, "overlap": list(found.values())})
 
     kind = numbered.schema["doc_id"].dataType.simpleString()
@@ -375,6 +407,19 @@ def _confirm(items: Items, item: int, at: int, words: np.ndarray, first: np.ndar
                 found[row, item] = share
 
 
+def _blocks(rows: Iterable) -> Iterator[list]:
+    """Benchmark rows in lists of at most ``BLOCK``, and of about ``BLOCK_CHARS`` characters."""
+    block, size = [], 0
+    for row in rows:
+        block.append(row)
+        size += len(row["text"]) + len(row["answer"] or "")
+        if len(block) == BLOCK or size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, row_hash, item_id and overlap of each benchmark item in each document.
 
@@ -388,7 +433,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kinds = {name: frame.schema[name].dataType.simpleString() for name, frame in
              (("doc_id", docs), ("item_id", benchmark))}
     leaks = spark.createDataFrame([], f"doc_id {kinds['doc_id']}, row_hash long, item_id {kinds['item_id']}, overlap double")
-    for block in batched(rows, BLOCK):
+    for block in _blocks(rows):
         items = Items.of(block)
         if len(items.vocabulary) == 0:
             continue

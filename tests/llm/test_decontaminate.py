@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from docketflow.llm.decontaminate import clean_documents, common_length, find_leaks, term_weights, word_hashes
+from docketflow.llm.decontaminate import (PIECE, clean_documents, common_length, cut_text, find_leaks, stretches,
+                                          term_weights, word_hashes)
 
 
 def test_words_ignore_case_and_marks():
@@ -109,3 +110,39 @@ def test_a_word_counts_once_in_a_passage(spark):
     rows = [(np.array(words, np.int32).tobytes(),) for words in texts]
     weights = term_weights(spark.createDataFrame(rows, "words binary"), 4)
     assert np.allclose(weights, np.log(7 / (np.array([1, 4, 1, 0]) + 1)))
+
+
+def test_long_texts_are_cut_between_words():
+    text = "Some words, 中文。 and more-of them " * (PIECE // 10)
+    parts = list(cut_text(text))
+    assert "".join(parts) == text and max(map(len, parts)) < PIECE + 10
+    assert np.array_equal(word_hashes(parts)[0], word_hashes([text])[0])
+    assert list(cut_text("")) == [""] and len(list(cut_text("x" * 3 * PIECE))) == 1
+
+
+def test_stretches_of_long_texts_share_words():
+    sizes = [3, 0, 2 * PIECE + 5, PIECE, 1]
+    texts = [np.arange(n, dtype=np.int32) for n in sizes]
+    for shared in (0, 7):
+        seen = [[] for _ in texts]
+        for owners, words, first in stretches([t.tobytes() for t in texts], shared):
+            assert len(words) <= 2 * PIECE + shared
+            for k, a, b in zip(owners, first, first[1:]):
+                seen[k].append(words[a:b])
+        for text, parts in zip(texts, seen):
+            assert all(len(p) <= PIECE + shared for p in parts)
+            assert np.array_equal(np.concatenate([p[shared * (n > 0):] for n, p in enumerate(parts)]), text)
+
+
+def test_items_at_the_cuts_of_a_long_text(spark):
+    rng = random.Random(9)
+    vocabulary = [f"w{k}" for k in range(5000)]
+    items = [rng.choices(vocabulary, k=30) for _ in range(8)]
+    text = [f"f{k % 9973}" for k in range(3 * PIECE)]
+    for k, item in enumerate(items[:-1]):  # around the first cut and the second; one word of each differs
+        at = PIECE * (1 + k % 2) - 35 + 17 * k
+        text[at:at + 30] = item[:20] + ["other"] + item[21:]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:500]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()]
+    assert sorted(found) == [(1, k) for k in range(len(items) - 1)]
