@@ -15,6 +15,15 @@ from docketflow.operators import feed as feed_sql
 from docketflow.operators.cases import payable
 
 
+def _held(cases: DataFrame, *columns: str) -> DataFrame:
+    """One row per case and distinct id among its kept citations: citation_id, the
+    case's payable flag and the named columns.  The flag is set before the ids are
+    listed, so no id's row carries the case's citations, of which a fleet owner's case
+    has as many as it has ids."""
+    flagged = cases.select(*columns, "citations", payable(F.col("citations")).alias("payable"))
+    return flagged.select(*columns, "payable", F.explode(F.array_distinct("citations.id")).alias("citation_id"))
+
+
 def citation_index(cases: DataFrame, *per: str) -> DataFrame:
     """One row per distinct (kept citation id, case): citation_id, case_id,
     first_line_no, n_cases (cases holding that id).  Columns named in ``per``,
@@ -52,8 +61,7 @@ def lookup_batch(cases: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     """``lookup_cases`` for a whole column of ids: one row per distinct
     upper-cased id and case that holds it.  Null and empty texts find nothing."""
     wanted = texts.select(F.upper(column).alias("citation_id")).filter("citation_id <> ''").distinct()
-    held = cases.select("id", "defendant", "date", "time", "room", payable(F.col("citations")).alias("payable"),
-                        "first_line_no", F.explode(F.array_distinct("citations.id")).alias("citation_id"))
+    held = _held(cases, "id", "defendant", "date", "time", "room", "first_line_no")
     return held.join(wanted, "citation_id").select(
         "citation_id", "id", "defendant", "date", "time", "room", "payable", "first_line_no")
 
