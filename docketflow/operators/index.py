@@ -39,9 +39,7 @@ def citation_stats(cases: DataFrame, *per: str) -> DataFrame:
     (lowest first_line_no) with its payable flag.  Built with one partially
     aggregated shuffle, so a hot id costs one row per map task.  ``per`` is as in
     ``citation_index``."""
-    pairs = cases.select(*per, F.explode(F.array_distinct(F.col("citations.id"))).alias("citation_id"),
-                         F.col("id").alias("case_id"), "first_line_no",
-                         payable(F.col("citations")).alias("payable"))
+    pairs = _held(cases, *per, "id", "first_line_no").withColumnRenamed("id", "case_id")
     first = F.min_by(F.struct("case_id", "payable", "first_line_no"),
                      F.struct("first_line_no", "case_id"))
     return (pairs.groupBy(*per, "citation_id")

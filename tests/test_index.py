@@ -7,6 +7,7 @@ from tests.golden import golden_cases
 
 LOOKUPS = {
     "batch": lambda cases: index.lookup_batch(cases, cases.selectExpr("citations[0].id AS body"), "body"),
+    "statistics": index.citation_stats,
 }
 
 
