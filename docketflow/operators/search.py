@@ -13,6 +13,10 @@ rarest literal n-gram) and then checks the exact LIKE on candidates only.
 Patterns with no literal character at all constrain only the name length
 and join on it.
 
+Searches, names and their n-grams all grow with the service, so these joins sort and
+merge.  Parquet files are small for the rows that they hold, more so once names are
+split into n-grams: left to choose, Spark may send such a side through its driver.
+
 Only the first ten cases in file order are shown, so the batch form looks at
 cases in growing slices of the file, and a pattern leaves with its tenth match.
 """
@@ -29,7 +33,7 @@ from docketflow.operators.feed import MAX_FIELD_CHARS
 from docketflow.sources.work import store
 
 RESULT_LIMIT = 10
-GRAM = 3
+GRAM = 5
 #: Cases in the first slice of a batch search, and how much larger each later slice is.
 FIRST_SLICE = 256
 SLICE_GROWTH = 64
@@ -73,7 +77,7 @@ def queries_to_patterns(searches: DataFrame) -> DataFrame:
 
 
 def _pattern_grams(patterns: DataFrame) -> DataFrame:
-    """Per pattern: gram size n (3, or shorter when no literal run is that
+    """Per pattern: gram size n (``GRAM``, or shorter when no literal run is that
     long, 0 when there is no literal character) and its literal grams."""
     segments = F.concat(F.split(F.col("t0"), "[%_]", -1), F.split(F.col("t1"), "[%_]", -1))
     longest = F.array_max(F.transform(segments, lambda s: F.length(s)))
@@ -83,7 +87,7 @@ def _pattern_grams(patterns: DataFrame) -> DataFrame:
 
 
 def name_gram_index(cases: DataFrame) -> DataFrame:
-    """(n, gram, defendant) for n = 1..3 over the distinct defendant names."""
+    """(n, gram, defendant) for n = 1..``GRAM`` over the distinct defendant names."""
     names = cases.select("defendant").distinct()
     return (names.select("defendant", F.explode(F.array(*[
         F.struct(F.lit(k).alias("n"), _grams(F.col("defendant"), k).alias("grams"))
@@ -105,13 +109,13 @@ def match_patterns(patterns: DataFrame, cases: DataFrame) -> DataFrame:
     frequency = postings.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("names"))
     rarest = (pats.filter(F.col("n") > 0)
               .select("t0", "t1", "n", F.explode("grams").alias("gram"))
-              .join(frequency, ["n", "gram"], "left")
+              .join(frequency.hint("merge"), ["n", "gram"], "left")
               .groupBy("t0", "t1", "n")
               .agg(F.min_by(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "gram"),
                             F.coalesce("names", F.lit(0))).alias("r"))
               .filter(F.col("r.names") > 0)
               .select("t0", "t1", "n", F.col("r.gram").alias("gram")))
-    gram_hits = rarest.join(postings, ["n", "gram"]).select("t0", "t1", "defendant")
+    gram_hits = rarest.join(postings.hint("merge"), ["n", "gram"]).select("t0", "t1", "defendant")
 
     # Name arm, patterns of wildcards only: LIKE '%...%' then only bounds the
     # length from below by the count of '_'.  Names are at most
@@ -124,18 +128,18 @@ def match_patterns(patterns: DataFrame, cases: DataFrame) -> DataFrame:
                      F.sequence(F.col("min_len"), F.lit(MAX_FIELD_CHARS))))
                      .alias("name_len")))
     length_hits = (by_length.join(
-        cases.select("defendant").distinct().withColumn("name_len", F.length("defendant")),
-        "name_len").select("t0", "t1", "defendant"))
+        cases.select("defendant").distinct().withColumn("name_len", F.length("defendant"))
+        .hint("merge"), "name_len").select("t0", "t1", "defendant"))
 
     name_arm = (gram_hits.unionByName(length_hits)
-                .join(names, "defendant")
+                .join(names.hint("merge"), "defendant")
                 .filter(name_matches(F.col("defendant"), F.col("t0"), F.col("t1")))
                 .select("t0", "t1", "id", "first_line_no", F.lit(False).alias("by_citation")))
 
     # Citation arm: t0 equals a kept citation id.
     ids = cases.select(F.explode(F.array_distinct(F.col("citations.id"))).alias("t0"),
                        "id", "first_line_no")
-    cit_arm = (pats.select("t0", "t1").join(ids, "t0")
+    cit_arm = (pats.select("t0", "t1").join(ids.hint("merge"), "t0")
                .select("t0", "t1", "id", "first_line_no", F.lit(True).alias("by_citation")))
 
     return (name_arm.unionByName(cit_arm)
@@ -183,7 +187,7 @@ def top_matches(patterns: DataFrame, cases: DataFrame, k: int = RESULT_LIMIT) ->
         hits = store(limit_results(match_patterns(searching, part), k, per=["t0", "t1"]).drop("rank"), "matches")
         found = hits if found is None else found.unionByName(hits)
         done = found.groupBy("t0", "t1").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k)
-        searching = store(searching.join(done, ["t0", "t1"], "left_anti"), "patterns")
+        searching = store(searching.join(done.hint("merge"), ["t0", "t1"], "left_anti"), "patterns")
     last = match_patterns(searching, rest)
     return limit_results(last if found is None else found.unionByName(last), k, per=["t0", "t1"])
 
@@ -198,8 +202,8 @@ def search_batch(searches: DataFrame, cases: DataFrame, k: int = RESULT_LIMIT) -
     """Up to k cases per search, lowest first_line_no first, ranked 1..k."""
     queries = queries_to_patterns(searches)
     cases = store(cases, "cases")
-    top = top_matches(queries, cases, k).join(display_fields(cases), "id")
-    return (queries.select("query_id", "t0", "t1").join(top, ["t0", "t1"])
+    top = top_matches(queries, cases, k).join(display_fields(cases).hint("merge"), "id")
+    return (queries.select("query_id", "t0", "t1").join(top.hint("merge"), ["t0", "t1"])
             .select("query_id", F.col("rank").cast("int"), "id", "defendant", "date", "time",
                     "room", "readable_date", "payable"))
 

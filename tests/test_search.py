@@ -1,11 +1,14 @@
 """Search and citation lookup jobs against DuckDB statements of the rules."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from docketflow import jobs
 from docketflow.operators import index, search
 from tests.conftest import assert_matches_sql, normalized_rows
+from tests.golden import golden_cases
 
 CASES = [
     ("citation_index", index.CITATION_INDEX_SQL),
@@ -47,3 +50,10 @@ def test_popular_patterns_stop_early(spark, monkeypatch):
     assert normalized_rows(got.select(*want[0].__fields__).collect()) == normalized_rows(want)
     assert len(met) == 3 and {r.t0: r["count"] for r in met[0]} == {"%": 256, "DOE": 256}
     assert {r.t0 for part in met[1:] for r in part} == {"N1999", "N19999"}
+
+
+@pytest.mark.parametrize("search", [search.search_batch])
+def test_no_growing_table_passes_through_the_driver(spark, search):
+    searches = spark.createDataFrame([(1, "doe", dt.datetime(2024, 2, 1))], "query_id bigint, q string, ts timestamp")
+    plan = search(searches, golden_cases(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
