@@ -225,11 +225,11 @@ def search_one(cases: DataFrame, q: str | None, k: int = RESULT_LIMIT) -> DataFr
 def match_counts(searches: DataFrame, cases: DataFrame, k: int = RESULT_LIMIT) -> DataFrame:
     """Per non-empty search: n_matches, n_by_citation, truncated (> k)."""
     queries = queries_to_patterns(searches)
-    per_pattern = (match_patterns(queries, cases).groupBy("t0", "t1")
+    per_pattern = (match_patterns(queries, store(cases, "cases")).groupBy("t0", "t1")
                    .agg(F.count(F.lit(1)).alias("n_matches"),
                         F.count(F.when(F.col("by_citation"), 1)).alias("n_by_citation")))
     zero = F.lit(0).cast("bigint")
-    return (queries.join(per_pattern, ["t0", "t1"], "left")
+    return (queries.join(per_pattern.hint("merge"), ["t0", "t1"], "left")
             .select("query_id", F.coalesce("n_matches", zero).alias("n_matches"),
                     F.coalesce("n_by_citation", zero).alias("n_by_citation"))
             .withColumn("truncated", F.col("n_matches") > k))
