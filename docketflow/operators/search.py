@@ -242,8 +242,8 @@ def zero_hits(searches: DataFrame, cases: DataFrame) -> DataFrame:
                                F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     t0, t1 = search_terms(F.col("q"))
     per_q = per_q.withColumn("t0", t0).withColumn("t1", t1)
-    matched = match_patterns(per_q, cases).select("t0", "t1").distinct()
-    return (per_q.join(matched, ["t0", "t1"], "left_anti")
+    matched = match_patterns(per_q, store(cases, "cases")).select("t0", "t1").distinct()
+    return (per_q.join(matched.hint("merge"), ["t0", "t1"], "left_anti")
             .select("q", "n_requests", "first_ts", "last_ts"))
 
 

@@ -52,7 +52,7 @@ def test_popular_patterns_stop_early(spark, monkeypatch):
     assert {r.t0 for part in met[1:] for r in part} == {"N1999", "N19999"}
 
 
-@pytest.mark.parametrize("search", [search.search_batch, search.match_counts])
+@pytest.mark.parametrize("search", [search.search_batch, search.match_counts, search.zero_hits])
 def test_no_growing_table_passes_through_the_driver(spark, search):
     searches = spark.createDataFrame([(1, "doe", dt.datetime(2024, 2, 1))], "query_id bigint, q string, ts timestamp")
     plan = search(searches, golden_cases(spark))._jdf.queryExecution().executedPlan().toString()
