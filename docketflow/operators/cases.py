@@ -14,39 +14,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow.operators import feed as feed_sql
-from docketflow.operators.feed import citation_struct, docket
+from docketflow.operators.feed import CITATION_FIELDS, citation_struct, docket
 
 CASE_COLUMNS = ["id", "defendant", "date", "time", "room", "citations", "first_line_no"]
 
 
 def case_headers(keyed: DataFrame) -> DataFrame:
     """Per file and case: latest date, first-line fields, first line, line count."""
-    return (firsts(keyed).filter(F.col("tag") == CASE_TAG)
-            .select("feed_file", F.col("key").alias("case_id"), "date", "f.defendant", "f.room",
-                    "f.time", F.col("f.line_no").alias("first_line_no"), "n_lines"))
+    return (firsts(keyed, fields=()).filter(F.col("tag") == CASE_TAG)
+            .select("feed_file", F.col("key").alias("case_id"), "date", "f.header.defendant", "f.header.room",
+                    "f.header.time", F.col("f.line_no").alias("first_line_no"), "n_lines"))
 
 
 CASE_TAG, KEY_TAG = 0, 1
 
-def firsts(keyed: DataFrame) -> DataFrame:
+def firsts(keyed: DataFrame, fields: tuple[str, ...] = CITATION_FIELDS) -> DataFrame:
     """First line of every case and of every citation key, in one pass.
 
     Each line is emitted twice, under (CASE_TAG, case_id) and (KEY_TAG,
     citation_key), and one group-by keeps the latest date and the first
     line's fields per (feed_file, tag, key).  The input is scanned once and
     combined map-side, so a hot case or key costs one row per map task.
+
+    Nearly every line is the first of its citation key, so these rows are kept
+    narrow: only a case's row has the date and the header, the case id of a line is
+    in binary, and a citation has only the named ``fields``.
     """
-    first_line = F.struct("line_no", "case_id", "defendant", "room", "time",
-                          citation_struct().alias("citation"))
+    header = F.struct("defendant", "room", "time")
     keys = F.array(F.struct(F.lit(CASE_TAG).alias("tag"), F.col("case_id").alias("key")),
                    F.struct(F.lit(KEY_TAG).alias("tag"), F.col("citation_key").alias("key")))
-    return (keyed.select("feed_file", "date", first_line.alias("f"), F.explode(keys).alias("k"))
+    is_case = F.col("k.tag") == CASE_TAG
+    first_line = F.struct("line_no", "case", F.when(is_case, header).alias("header"),
+                          *([citation_struct(fields).alias("citation")] if fields else []))
+    return (keyed.withColumn("case", F.unhex("case_id")).withColumn("k", F.explode(keys))
+            .select("feed_file", F.when(is_case, F.col("date")).alias("date"), first_line.alias("f"), "k")
             .groupBy("feed_file", F.col("k.tag").alias("tag"), F.col("k.key").alias("key"))
             .agg(F.max("date").alias("date"), F.min("f").alias("f"),
                  F.count(F.lit(1)).alias("n_lines")))
 
 
-def build_cases(keyed: DataFrame) -> DataFrame:
+def build_cases(keyed: DataFrame, fields: tuple[str, ...] = CITATION_FIELDS) -> DataFrame:
     """Whole consolidation of keyed valid lines, per feed_file.
 
     Columns: feed_file, id, defendant, date, time, room, citations
@@ -58,19 +65,25 @@ def build_cases(keyed: DataFrame) -> DataFrame:
     a case's group holds its own header row and the key-firsts that fell on
     its lines, which together are exactly its kept citations.  Two shuffles,
     one scan, no join.
+
+    ``fields`` names what the caller needs of each citation, so that no more is
+    moved; with none of them there is no citations column and one shuffle.
     """
+    if not fields:
+        return case_headers(keyed).withColumnRenamed("case_id", "id").select(
+            "feed_file", *[c for c in CASE_COLUMNS if c != "citations"])
     is_case = F.col("tag") == CASE_TAG
     ordered = F.struct(F.col("f.line_no").alias("line_no"), F.col("f.citation").alias("citation"))
-    per_case = (firsts(keyed)
-                .groupBy("feed_file", F.col("f.case_id").alias("id"))
-                .agg(F.max(F.when(is_case, F.col("date"))).alias("date"),
+    per_case = (firsts(keyed, fields)
+                .groupBy("feed_file", F.col("f.case").alias("case"))
+                .agg(F.max("date").alias("date"),
                      F.min(F.when(is_case, F.col("f"))).alias("h"),
                      F.collect_list(F.when(~is_case, ordered)).alias("kept")))
     # The case's first line may also be the first of its citation key: count it once.
     header = F.struct(F.col("h.line_no").alias("line_no"), F.col("h.citation").alias("citation"))
     kept = F.array_sort(F.concat(F.array(header), F.filter("kept", lambda x: x["line_no"] != F.col("h.line_no"))))
-    return per_case.select("feed_file", "id", F.col("h.defendant").alias("defendant"), "date",
-                           F.col("h.time").alias("time"), F.col("h.room").alias("room"),
+    return per_case.select("feed_file", F.lower(F.hex("case")).alias("id"), "h.header.defendant", "date",
+                           "h.header.time", "h.header.room",
                            F.transform(kept, lambda x: x["citation"]).alias("citations"),
                            F.col("h.line_no").alias("first_line_no"))
 
@@ -83,7 +96,7 @@ def keep_flags(keyed: DataFrame) -> DataFrame:
     so "seen" means "on an earlier line" and no sequential pass is needed.  The firsts come from one grouped minimum (see ``firsts``) joined back on the unique (feed_file, line_no), which
     is skew-free.
     """
-    first = firsts(keyed).select("feed_file", "tag", F.col("f.line_no").alias("line_no"))
+    first = firsts(keyed, fields=()).select("feed_file", "tag", F.col("f.line_no").alias("line_no"))
     flags = (first.groupBy("feed_file", "line_no")
              .agg(F.max((F.col("tag") == CASE_TAG).cast("int")).cast("boolean").alias("first_of_case"),
                   F.max((F.col("tag") == KEY_TAG).cast("int")).cast("boolean").alias("first_of_key")))
@@ -93,9 +106,10 @@ def keep_flags(keyed: DataFrame) -> DataFrame:
             .withColumn("keep", F.col("first_of_case") | F.col("first_of_key")))
 
 
-def cases_from_lines(lines: DataFrame) -> DataFrame:
-    """Raw feed lines (one or many files) to case rows per feed_file."""
-    return build_cases(docket(lines))
+def cases_from_lines(lines: DataFrame, fields: tuple[str, ...] = CITATION_FIELDS) -> DataFrame:
+    """Raw feed lines (one or many files) to case rows per feed_file; ``fields`` as
+    in ``build_cases``."""
+    return build_cases(docket(lines), fields)
 
 
 def payable(citations: Column) -> Column:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 FIELDS = ["date", "defendant", "location", "room", "time",
           "citation_id", "violation", "description", "payable"]
 
+# What the case table keeps of each citation.
+CITATION_FIELDS = ("id", "violation", "description", "location", "payable")
+
 # Longest value, in characters, that the case table stores for these fields.
 MAX_FIELD_CHARS = 100
 
@@ -119,10 +122,9 @@ def docket(lines: DataFrame) -> DataFrame:
     return key_docket(valid_lines(parse_feed(lines)))
 
 
-def citation_struct() -> Column:
-    """A line's citation as the case table nests it."""
-    return F.struct(F.col("citation_id").alias("id"), "violation", "description",
-                    "location", "payable")
+def citation_struct(fields: tuple[str, ...] = CITATION_FIELDS) -> Column:
+    """A line's citation as the case table nests it, or only some of its fields."""
+    return F.struct(*[F.col("citation_id").alias("id") if name == "id" else F.col(name) for name in fields])
 
 
 # DuckDB statement of the parse, validation, key and keep rules over the

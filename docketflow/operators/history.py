@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from docketflow.functions.time import utc_date
 from docketflow.operators import feed as feed_sql
 from docketflow.operators.cases import cases_from_lines
+from docketflow.operators.feed import CITATION_FIELDS
 from docketflow.sources.tables import feed_file_date
 
 ATTRS = ["date", "room", "time"]
 
 
-def daily_snapshots(lines: DataFrame) -> DataFrame:
-    return cases_from_lines(lines).withColumn("file_date", feed_file_date(F.col("feed_file")))
+def daily_snapshots(lines: DataFrame, fields: tuple[str, ...] = CITATION_FIELDS) -> DataFrame:
+    """Every file's cases; ``fields`` names what is needed of each citation."""
+    return cases_from_lines(lines, fields).withColumn("file_date", feed_file_date(F.col("feed_file")))
 
 
 def landed_dates(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from docketflow import jobs
 from docketflow.operators import cases, feed
 from tests.conftest import assert_matches_sql
+from tests.golden import golden_lines
 
 CASES = [
     ("feed_file_parse", feed.FEED_FILE_PARSE_SQL),
@@ -18,7 +19,30 @@ CASES = [
     ("all_days_case_snapshots", cases.ALL_DAYS_CASE_SNAPSHOTS_SQL),
 ]
 
+# What no job's plan may hold that has no use for it.
+UNUSED = [
+    ("all_days_case_snapshots", "description"),
+]
+
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_oracle(spark, duck, root, name, sql):
     assert_matches_sql(getattr(jobs, name)(spark, root), duck, sql)
+
+
+@pytest.mark.parametrize("fields", [(), ("id",), ("payable",)])
+def test_cases_with_some_fields_of_their_citations(spark, fields):
+    whole = {r.id: r for r in cases.cases_from_lines(golden_lines(spark)).collect()}
+    some = cases.cases_from_lines(golden_lines(spark), fields).collect()
+    assert {r.id for r in some} == set(whole) and len(some) == len(whole)
+    for row in some:
+        want = whole[row.id].asDict()
+        listed = [tuple(c[f] for f in fields) for c in want.pop("citations")]
+        got = row.asDict()
+        assert [tuple(c) for c in got.pop("citations", [])] == (listed if fields else [])
+        assert got == want
+
+
+@pytest.mark.parametrize("name,unused", UNUSED)
+def test_jobs_move_only_what_they_use(spark, root, name, unused):
+    assert unused not in getattr(jobs, name)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
