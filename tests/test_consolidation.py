@@ -21,6 +21,7 @@ CASES = [
 
 # What no job's plan may hold that has no use for it.
 UNUSED = [
+    ("reminder_sweep_backfill", "collect_list"),
     ("case_date_history_merge", "collect_list"),
     ("daily_snapshot_diff", "collect_list"),
     ("citation_arrival_delay", "description"),
