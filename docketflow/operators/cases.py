@@ -3,9 +3,9 @@
 Per case the hearing date is the latest over all its lines, defendant, room
 and time come from its first line, and the citations are the kept ones
 (first line of the case, or first line of a citation key in the file) in
-file order.  The lines are scanned once: one partially aggregated group-by
-finds the first line of every case and of every citation key, and a second
-gathers each case's header and kept citations.
+file order.  A partially aggregated group-by over keys and line numbers finds
+the first line of every citation key; only then are the lines' other fields
+moved, once, to gather each case's header and kept citations.
 """
 
 from __future__ import annotations
@@ -21,32 +21,34 @@ CASE_COLUMNS = ["id", "defendant", "date", "time", "room", "citations", "first_l
 
 def case_headers(keyed: DataFrame) -> DataFrame:
     """Per file and case: latest date, first-line fields, first line, line count."""
-    return (firsts(keyed, fields=()).filter(F.col("tag") == CASE_TAG)
+    return (firsts(keyed).filter(F.col("tag") == CASE_TAG)
             .select("feed_file", F.col("key").alias("case_id"), "date", "f.header.defendant", "f.header.room",
                     "f.header.time", F.col("f.line_no").alias("first_line_no"), "n_lines"))
 
 
 CASE_TAG, KEY_TAG = 0, 1
 
-def firsts(keyed: DataFrame, fields: tuple[str, ...] = CITATION_FIELDS) -> DataFrame:
+#: Groups of cases into which ``build_cases`` deals a file; many more than tasks.
+CASE_BUCKETS = 1 << 16
+
+
+def firsts(keyed: DataFrame) -> DataFrame:
     """First line of every case and of every citation key, in one pass.
 
     Each line is emitted twice, under (CASE_TAG, case_id) and (KEY_TAG,
     citation_key), and one group-by keeps the latest date and the first
-    line's fields per (feed_file, tag, key).  The input is scanned once and
+    line's number per (feed_file, tag, key).  The input is scanned once and
     combined map-side, so a hot case or key costs one row per map task.
 
     Nearly every line is the first of its citation key, so these rows are kept
-    narrow: only a case's row has the date and the header, the case id of a line is
-    in binary, and a citation has only the named ``fields``.
+    narrow: only a case's row has the date and the header.
     """
     header = F.struct("defendant", "room", "time")
     keys = F.array(F.struct(F.lit(CASE_TAG).alias("tag"), F.col("case_id").alias("key")),
                    F.struct(F.lit(KEY_TAG).alias("tag"), F.col("citation_key").alias("key")))
     is_case = F.col("k.tag") == CASE_TAG
-    first_line = F.struct("line_no", "case", F.when(is_case, header).alias("header"),
-                          *([citation_struct(fields).alias("citation")] if fields else []))
-    return (keyed.withColumn("case", F.unhex("case_id")).withColumn("k", F.explode(keys))
+    first_line = F.struct("line_no", F.when(is_case, header).alias("header"))
+    return (keyed.withColumn("k", F.explode(keys))
             .select("feed_file", F.when(is_case, F.col("date")).alias("date"), first_line.alias("f"), "k")
             .groupBy("feed_file", F.col("k.tag").alias("tag"), F.col("k.key").alias("key"))
             .agg(F.max("date").alias("date"), F.min("f").alias("f"),
@@ -61,10 +63,10 @@ def build_cases(keyed: DataFrame, fields: tuple[str, ...] = CITATION_FIELDS) ->
     A citation is kept when its line is the first of its case or the first of
     its citation key in the file; kept citations are listed in file order.
 
-    Every first (of a case or of a key) is grouped by the case of its line:
-    a case's group holds its own header row and the key-firsts that fell on
-    its lines, which together are exactly its kept citations.  Two shuffles,
-    one scan, no join.
+    The first line of every citation key is found from keys and line numbers
+    alone.  These numbers then meet the lines in the bucket of the line's case, where
+    lines are matched by number and grouped by case without moving again.  So each
+    line's fields are shuffled once, and a key costs two narrow rows.
 
     ``fields`` names what the caller needs of each citation, so that no more is
     moved; with none of them there is no citations column and one shuffle.
@@ -72,13 +74,22 @@ def build_cases(keyed: DataFrame, fields: tuple[str, ...] = CITATION_FIELDS) ->
     if not fields:
         return case_headers(keyed).withColumnRenamed("case_id", "id").select(
             "feed_file", *[c for c in CASE_COLUMNS if c != "citations"])
-    is_case = F.col("tag") == CASE_TAG
-    ordered = F.struct(F.col("f.line_no").alias("line_no"), F.col("f.citation").alias("citation"))
-    per_case = (firsts(keyed, fields)
-                .groupBy("feed_file", F.col("f.case").alias("case"))
-                .agg(F.max("date").alias("date"),
-                     F.min(F.when(is_case, F.col("f"))).alias("h"),
-                     F.collect_list(F.when(~is_case, ordered)).alias("kept")))
+    lines = keyed.withColumn("bucket", F.pmod(F.xxhash64("case_id"), F.lit(CASE_BUCKETS)).cast("int"))
+    key_firsts = (lines.groupBy("feed_file", "citation_key").agg(F.min(F.struct("line_no", "bucket")).alias("f"))
+                  .select("feed_file", "f.bucket", "f.line_no", F.lit(True).alias("new_key")))
+    line = F.struct("date", "defendant", "room", "time", F.unhex("case_id").alias("case"),
+                    citation_struct(fields).alias("citation"))
+    marked = (lines.select("feed_file", "bucket", "line_no", line.alias("line"))
+              .unionByName(key_firsts, allowMissingColumns=True)
+              .repartition("feed_file", "bucket")
+              .groupBy("feed_file", "bucket", "line_no")
+              .agg(F.max("line").alias("line"), F.max("new_key").alias("new_key")))
+    ordered = F.struct("line_no", F.col("line.citation").alias("citation"))
+    first = F.struct("line_no", F.struct("line.defendant", "line.room", "line.time").alias("header"),
+                     F.col("line.citation").alias("citation"))
+    per_case = (marked.groupBy("feed_file", "bucket", F.col("line.case").alias("case"))
+                .agg(F.max("line.date").alias("date"), F.min(first).alias("h"),
+                     F.collect_list(F.when(F.col("new_key"), ordered)).alias("kept")))
     # The case's first line may also be the first of its citation key: count it once.
     header = F.struct(F.col("h.line_no").alias("line_no"), F.col("h.citation").alias("citation"))
     kept = F.array_sort(F.concat(F.array(header), F.filter("kept", lambda x: x["line_no"] != F.col("h.line_no"))))
@@ -96,7 +107,7 @@ def keep_flags(keyed: DataFrame) -> DataFrame:
     so "seen" means "on an earlier line" and no sequential pass is needed.  The firsts come from one grouped minimum (see ``firsts``) joined back on the unique (feed_file, line_no), which
     is skew-free.
     """
-    first = firsts(keyed, fields=()).select("feed_file", "tag", F.col("f.line_no").alias("line_no"))
+    first = firsts(keyed).select("feed_file", "tag", F.col("f.line_no").alias("line_no"))
     flags = (first.groupBy("feed_file", "line_no")
              .agg(F.max((F.col("tag") == CASE_TAG).cast("int")).cast("boolean").alias("first_of_case"),
                   F.max((F.col("tag") == KEY_TAG).cast("int")).cast("boolean").alias("first_of_key")))

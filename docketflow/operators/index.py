@@ -8,7 +8,7 @@ whole table of requests resolves in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketflow.operators import feed as feed_sql
@@ -34,6 +34,20 @@ def citation_index(cases: DataFrame, *per: str) -> DataFrame:
     return pairs.join(counts, [*per, "citation_id"])
 
 
+def sorted_index(cases: DataFrame, *per: str) -> DataFrame:
+    """``citation_index`` in the order in which it is stored, by citation id and case.
+    The cases of an id are counted where its range puts them, so rows move only once,
+    with the case ids, which are hexadecimal, in binary."""
+    keys = [*per, "citation_id"]
+    pairs = (cases.select(*per, F.unhex("id").alias("case"), "first_line_no",
+                          F.explode(F.array_distinct(F.col("citations.id"))).alias("citation_id"))
+             .filter("citation_id IS NOT NULL").repartitionByRange(*keys))
+    held = (Window.partitionBy(*keys).orderBy("case")
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (pairs.withColumn("n_cases", F.count(F.lit(1)).over(held)).sortWithinPartitions(*keys, "case")
+            .select(*keys, F.lower(F.hex("case")).alias("case_id"), "first_line_no", "n_cases"))
+
+
 def citation_stats(cases: DataFrame, *per: str) -> DataFrame:
     """Per kept citation id: n_matches (distinct cases) and the first case
     (lowest first_line_no) with its payable flag.  Built with one partially

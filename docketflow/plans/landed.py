@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docketflow.operators.cases import cases_from_lines
 from docketflow.operators.feed import parse_feed, rejected_lines
-from docketflow.operators.index import citation_index
+from docketflow.operators.index import sorted_index
 from docketflow.plans.outbox import _exists
 from docketflow.sources.landing import read_landed
 from docketflow.sources.tables import feed_file_date
@@ -46,10 +46,10 @@ def load_lines(spark: SparkSession, lines: DataFrame, names: list[str], store: s
     folder = f"{store}/runs/run={uuid.uuid4().hex}"
     (rejected_lines(parse_feed(lines)).select("feed_file", "line_no", "reject_reason", "text")
      .write.parquet(f"{folder}/quarantine"))
-    cases_from_lines(lines).sortWithinPartitions("feed_file").write.parquet(f"{folder}/cases")
+    (cases_from_lines(lines).sortWithinPartitions("feed_file")
+     .write.option("compression", "zstd").parquet(f"{folder}/cases"))
     cases = spark.read.parquet(f"{folder}/cases")
-    (citation_index(cases, "feed_file").repartitionByRange("feed_file", "citation_id")
-     .sortWithinPartitions("feed_file", "citation_id", "case_id").write.parquet(f"{folder}/citation_index"))
+    sorted_index(cases, "feed_file").write.option("compression", "zstd").parquet(f"{folder}/citation_index")
     counts = [
         lines.groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_lines")),
         spark.read.parquet(f"{folder}/quarantine").groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_rejected")),

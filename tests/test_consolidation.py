@@ -1,5 +1,7 @@
 """Consolidation jobs against an independent DuckDB statement of the rules."""
 
+import re
+
 import pytest
 
 from docketflow import jobs
@@ -50,3 +52,9 @@ def test_cases_with_some_fields_of_their_citations(spark, fields):
 @pytest.mark.parametrize("name,unused", UNUSED)
 def test_jobs_move_only_what_they_use(spark, root, name, unused):
     assert unused not in getattr(jobs, name)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_citation_keys_are_compared_without_the_lines(spark):
+    plan = cases.cases_from_lines(golden_lines(spark))._jdf.queryExecution().optimizedPlan().toString()
+    by_key = [step for step in plan.splitlines() if re.search(r"Aggregate \[feed_file#\d+, citation_key#\d+\]", step)]
+    assert len(by_key) == 1 and "defendant" not in by_key[0] and "description" not in by_key[0]
