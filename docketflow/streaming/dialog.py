@@ -23,6 +23,7 @@ from docketflow.operators.dialog import OFFERS, classify, open_offers, replay
 from docketflow.plans.commits import commit, consume, has_other_marks, is_committed, latest_version, read_table, stage
 from docketflow.plans.outbox import OUTBOX_SCHEMA
 from docketflow.plans.requests import new_queue_rows, new_reminder_rows, render_replies, seal_phones
+from docketflow.streaming.messages import start
 
 REPLIES = ("msg_id bigint, phone string, ts timestamp, reply_kind string, reminder_case_id string, "
            "watch_citation_id string")
@@ -56,6 +57,8 @@ def answer(messages: DataFrame, store: str, current: Snapshot, templates: DataFr
     if has_other_marks(spark, store, f"{stream}/"):
         # Another stream may have brought the same messages.
         texts = texts.join(read_table(spark, store, "replies", REPLIES).select("msg_id"), "msg_id", "left_anti")
+    # Classifying reads its input twice; a batch read twice would look up every id twice in the state.
+    _, texts = stage(texts, store, "work")
     offers = stored_offers(spark, store)
     _, classified = stage(classify(texts, current("citation_stats")), store, "work")
     written = {}
@@ -109,4 +112,4 @@ def stored_outbox(spark: SparkSession, store: str) -> DataFrame:
 def run_with_batches(frame: DataFrame, writer, checkpoint: str, available_now: bool = True):
     stream = frame.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 minute")
-    return stream.start()
+    return start(frame, stream)

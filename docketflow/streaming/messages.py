@@ -10,12 +10,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from docketflow.functions.time import utc_hour
 from docketflow.operators.dialog import classify
 from docketflow.plans.commits import commit, consume, is_committed, stage
 from docketflow.plans.outbox import _exists
+from docketflow.session import STATE_CONF
 
 LATE_AFTER_SECONDS = 3600
 
@@ -32,10 +34,24 @@ def read_message_stream(spark: SparkSession, folder: str, schema: StructType,
 
 def dedup_stream(stream: DataFrame) -> DataFrame:
     """The first copy of every message, however late it lands.  All ids stay in
-    the state store, which keeps them on disk (``session.DEFAULT_CONF``)."""
+    the state store, which keeps them on disk (see ``start``)."""
     return stream.dropDuplicates(["msg_id"])
 
 
+def start(frame: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+    """Start the writer of a stream with its state on disk, whatever the session's own
+    setting.  A checkpoint from an earlier run keeps the kind of state it has."""
+    conf = frame.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_CONF}
+    try:
+        for key, value in STATE_CONF.items():
+            conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
+
+
 CLASSES = "msg_id bigint, phone string, ts timestamp, class string, n_matches bigint, case_id string"
 
 
@@ -47,7 +63,9 @@ def batch_classifier(store: str, current: Callable[[str], DataFrame], stream: st
         if is_committed(spark, store, mark):
             consume(batch)
         else:
-            classes = classify(batch, current("citation_stats")).select("msg_id", "phone", "ts", "class", "n_matches", "case_id")
+            # Classifying reads its input twice; a batch read twice would look up every id twice in the state.
+            _, texts = stage(batch.select("msg_id", "phone", "ts", "body"), store, "work")
+            classes = classify(texts, current("citation_stats")).select("msg_id", "phone", "ts", "class", "n_matches", "case_id")
             folder, _ = stage(classes, store, "classes")
             commit(spark, store, added={"classes": folder}, mark=mark)
 
@@ -61,7 +79,7 @@ def run_to_table(frame: DataFrame, path: str, checkpoint: str, available_now: bo
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+    return start(frame, writer)
 
 
 def volume_batch_writer(spark: SparkSession, out_root: str, late_after_seconds: int = LATE_AFTER_SECONDS):

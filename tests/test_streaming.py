@@ -14,6 +14,7 @@ from docketflow.operators.index import citation_stats
 from docketflow.plans import commits, nightly
 from docketflow.sources import tables
 from docketflow.streaming import dialog as stream_dialog
+from docketflow.streaming import messages as stream_msgs
 from tests.conftest import normalized_rows
 
 N_FILES = 5
@@ -56,6 +57,37 @@ def test_lookup_stream(spark, root, scratch):
     _same(_run_in_two_parts(spark, root, scratch, "sms_lookup_stream"), want)
 
 
+@pytest.mark.parametrize("answering", [True, False])
+def test_every_message_id_is_looked_up_once_in_the_state(spark, root, scratch, answering):
+    _landing(spark, root, f"{scratch}/landing", 0, 1)
+    current = jobs._current_snapshot(spark, root, None, None, f"{scratch}/base")
+    writer = stream_dialog.batch_answerer(f"{scratch}/store", current, tables.reply_templates(spark, root),
+                                          jobs.SAMPLE_PASSPHRASE, "texts") if answering else \
+        stream_msgs.batch_classifier(f"{scratch}/store", current, "texts")
+    stream = stream_msgs.dedup_stream(jobs._message_stream(spark, root, f"{scratch}/landing"))
+    query = stream_dialog.run_with_batches(stream, writer, f"{scratch}/checkpoint")
+    query.awaitTermination()
+    ids = spark.read.parquet(f"{scratch}/landing").select("msg_id").distinct().count()
+    assert [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["numInputRows"]] == [ids]
+
+
+def test_state_is_on_disk_in_any_session(spark, root, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    ours, heap = spark.conf.get(provider), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(provider, heap)
+    try:
+        jobs.message_dedup_stream(spark, root, out=f"{scratch}/out")
+        assert spark.conf.get(provider) == heap
+        spark.conf.unset(provider)
+        jobs.message_dedup_stream(spark, root, out=f"{scratch}/unset")
+        assert spark.conf.get(provider) == heap
+    finally:
+        spark.conf.set(provider, ours)
+    for out in ("out", "unset"):
+        files = [name for _, _, names in os.walk(f"{scratch}/{out}/_checkpoint/state") for name in names]
+        assert any(name.endswith(".zip") for name in files) and not any(name.endswith(".delta") for name in files)
+
+
 def test_dialog_stream_equals_arrival_order_replay(spark, root, scratch):
     classified = jobs._classified(spark, root)
     want = dialog.replay(classified, order_col="received_at").select(*jobs.REPLY_COLUMNS)
